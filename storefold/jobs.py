@@ -10,9 +10,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefold.plans import marts, staging, unify
+from storefold.operators import history, transforms
+from storefold.plans import (
+    approx,
+    audits,
+    identity,
+    inventory,
+    marts,
+    measures,
+    patterns,
+    quality,
+    reports,
+    shaping,
+    staging,
+    unify,
+)
+from storefold.plans import history as history_plans
+from storefold.session import new_work_dir
 from storefold.settings import DEFAULTS, Settings
-from storefold.sources.raw import RawTables
+from storefold.sources.landing import LANDING_TABLES, extract_load
+from storefold.sources.raw import SOURCE_TABLES, RawTables, list_tables, table_path
+from storefold.sources.sinks import bi_export as sinks_bi_export
+from storefold.sources.sinks import materialize, publish_tables
+from storefold.streaming import changelog
 
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
@@ -101,9 +121,6 @@ def daily_sales_fact(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Build the daily sales mart, write it clustered by sale_date and read it back."""
-    from storefold.session import new_work_dir
-    from storefold.sources.sinks import materialize
-
     fact = marts.daily_sales_fact(_transactions(_raw(spark, source_dir)))
     target = target or new_work_dir(spark, "daily_sales_fact")
     return materialize(fact, target, cluster_by=["sale_date"])
@@ -160,3 +177,446 @@ def clean_customer_dim(spark: SparkSession, source_dir: str, settings: Settings
 
 def clean_product_dim(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     return marts.clean_product_dim(_raw(spark, source_dir).erp_product, settings.as_of)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def customer_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_overview(_unified_customers(_raw(spark, source_dir)))
+
+
+def sales_performance(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return reports.sales_performance(_transactions(_raw(spark, source_dir)), settings.since)
+
+
+def inventory_status(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return reports.inventory_status(_unified_products(_raw(spark, source_dir)), settings)
+
+
+def business_summary(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return reports.business_summary(
+        _transactions(t), _unified_customers(t), _unified_products(t), settings
+    )
+
+
+# ---------------------------------------------------------------- audits
+
+
+def audit_sales_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return audits.audit_sales_customers(t.erp_sale, t.erp_customer)
+
+
+def audit_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_order_lines(_raw(spark, source_dir).erp_sale_line)
+
+
+def audit_customer_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_customer_completeness(_raw(spark, source_dir).erp_customer)
+
+
+def audit_product_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return audits.audit_product_stock(t.erp_product, t.erp_stock_movement)
+
+
+def audit_stock_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_stock_movements(_raw(spark, source_dir).erp_stock_movement)
+
+
+def audit_key_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return audits.audit_key_metrics(t.erp_sale, t.erp_customer, t.erp_product)
+
+
+def audit_table_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return audits.audit_table_freshness({n: t.table(n) for n in SOURCE_TABLES})
+
+
+def audit_bills_to_pay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.audit_bills_to_pay(_raw(spark, source_dir).ledger_invoices)
+
+
+# ---------------------------------------------------------------- inventory
+
+
+def stock_on_hand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.stock_on_hand(_raw(spark, source_dir).erp_stock_movement)
+
+
+def product_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return inventory.product_stock(t.erp_product, t.erp_stock_movement)
+
+
+def reconcile_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return inventory.reconcile_inventory(t.erp_product, t.erp_stock_movement, t.shop_variants)
+
+
+# ---------------------------------------------------------------- data tests
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return quality.quality_report(
+        t.erp_customer, t.erp_product, t.erp_sale, t.erp_sale_line,
+        t.shop_orders, t.shop_order_lines, t.ledger_invoices,
+    )
+
+
+def source_freshness(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return quality.source_freshness(
+        {n: t.table(n) for n in SOURCE_TABLES}, settings.as_of,
+        settings.freshness_warn_hours, settings.freshness_error_hours,
+    )
+
+
+def check_unique_sale_line_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_unique_sale_line_ids(_raw(spark, source_dir).erp_sale_line)
+
+
+def check_accepted_range_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_accepted_range_quantity(_raw(spark, source_dir).erp_sale_line)
+
+
+def check_at_least_one_email(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_at_least_one_email(_raw(spark, source_dir).erp_customer)
+
+
+def check_cardinality_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_cardinality_sale_lines(_raw(spark, source_dir).erp_sale_line)
+
+
+def check_equal_rowcount_shop_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_equal_rowcount_shop_lines(_raw(spark, source_dir).shop_order_lines)
+
+
+def check_sale_totals_expression(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_sale_totals_expression(_raw(spark, source_dir).erp_sale)
+
+
+def check_fewer_rows_than(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_fewer_rows_than(_raw(spark, source_dir).shop_orders)
+
+
+def check_exclusive_ranges_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    history = history_plans.order_status_history(_raw(spark, source_dir).shop_orders)
+    return quality.check_exclusive_ranges_history(history)
+
+
+def check_not_accepted_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_not_accepted_currency(_raw(spark, source_dir).erp_sale)
+
+
+def check_not_empty_string(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return quality.check_not_empty_string(t.erp_customer, t.shop_customers)
+
+
+def check_not_null_proportion(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return quality.check_not_null_proportion(t.erp_customer, t.shop_customers, t.ledger_contacts)
+
+
+def check_recency(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return quality.check_recency(t.erp_sale, t.shop_orders, t.ledger_invoices, settings.as_of)
+
+
+def check_relationships_where(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return quality.check_relationships_where(t.erp_sale_line, t.erp_sale, settings.as_of)
+
+
+def check_sequential_order_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_sequential_order_numbers(_raw(spark, source_dir).shop_orders)
+
+
+def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_unique_combination(_raw(spark, source_dir).erp_sale_line)
+
+
+def check_not_constant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_not_constant(_raw(spark, source_dir).erp_sale)
+
+
+def check_landing_equality(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Reload the landing copies, then compare the erp_customer copy with its source."""
+    t = _raw(spark, source_dir)
+    root = new_work_dir(spark, "landing")
+    extract_load({"erp_customer": t.erp_customer}, root, settings.as_of)
+    landing_copy = spark.read.parquet(f"{root}/erp_customer")
+    return quality.check_landing_equality(landing_copy, t.erp_customer)
+
+
+# ---------------------------------------------------------------- loads and sinks
+
+
+def landing_extract(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS,
+                    landing_root: str | None = None) -> DataFrame:
+    t = _raw(spark, source_dir)
+    root = landing_root or new_work_dir(spark, "landing")
+    return extract_load({n: t.table(n) for n in LANDING_TABLES}, root, settings.as_of)
+
+
+def _reporting_tables(t: RawTables, settings: Settings) -> dict[str, DataFrame]:
+    return {
+        "clean_sales_fact": marts.clean_sales_fact(t.erp_sale, settings.as_of),
+        "clean_customer_dim": marts.clean_customer_dim(t.erp_customer, settings.as_of),
+        "clean_product_dim": marts.clean_product_dim(t.erp_product, settings.as_of),
+    }
+
+
+def publish_bi_tables(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS,
+                      target_root: str | None = None) -> DataFrame:
+    root = target_root or new_work_dir(spark, "reporting")
+    return publish_tables(_reporting_tables(_raw(spark, source_dir), settings), root)
+
+
+# Export names of the reporting tables.
+BI_EXPORT_NAMES = {
+    "clean_sales_fact": "FactSales",
+    "clean_customer_dim": "DimCustomer",
+    "clean_product_dim": "DimProduct",
+}
+
+
+def bi_export(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS,
+              target_root: str | None = None) -> DataFrame:
+    root = target_root or new_work_dir(spark, "bi_export")
+    tables = _reporting_tables(_raw(spark, source_dir), settings)
+    return sinks_bi_export({BI_EXPORT_NAMES[k]: v for k, v in tables.items()}, root)
+
+
+def sale_incremental_merge(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS,
+                           target: str | None = None) -> DataFrame:
+    """One scheduled run: merge new ERP sales into the target and write the next state.
+
+    ``target`` is the folder of the current state (absent or empty on the first run);
+    the next state is written to a fresh folder and returned.
+    """
+    cols = ["id", "customer_id", "order_number", "order_date", "status", "order_total",
+            "last_modified_on", "_fivetran_synced", "_fivetran_deleted"]
+    source = _raw(spark, source_dir).erp_sale.select(*cols)
+    current = spark.read.parquet(target) if target else None
+    nxt = history.incremental_merge(
+        current, source, ["id"], "last_modified_on", f"{settings.merge_lookback_days} days"
+    )
+    out = new_work_dir(spark, "sale_merge")
+    nxt.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the order status history from the change log and write it."""
+    hist = history_plans.order_status_history(_raw(spark, source_dir).shop_orders)
+    return materialize(hist, new_work_dir(spark, "order_status_history"))
+
+
+# ---------------------------------------------------------------- shaping
+
+
+def union_relations(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return shaping.union_sale_lines(t.erp_sale_line, t.shop_order_lines)
+
+
+def union_by_pattern(spark: SparkSession, source_dir: str, pattern: str = "shop_%") -> DataFrame:
+    rels = transforms.relations_by_pattern(spark, list_tables(spark, source_dir), pattern)
+    return shaping.union_by_pattern_summary(transforms.union_relations(rels))
+
+
+def sale_line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shaping.sale_line_dedup(_raw(spark, source_dir).erp_sale_line)
+
+
+def pivot_channel_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shaping.pivot_channel_revenue(_raw(spark, source_dir).erp_sale)
+
+
+def sale_line_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shaping.sale_line_surrogate_keys(_raw(spark, source_dir).erp_sale_line)
+
+
+def unpivot_customer_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shaping.unpivot_customer_attributes(_raw(spark, source_dir).erp_customer)
+
+
+def top_column_values(spark: SparkSession, source_dir: str, max_records: int | None = None) -> DataFrame:
+    return shaping.top_column_values(_raw(spark, source_dir).erp_sale, max_records)
+
+
+def null_safe_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shaping.null_safe_measures(_raw(spark, source_dir).erp_sale)
+
+
+def order_value_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shaping.order_value_histogram(_raw(spark, source_dir).shop_orders)
+
+
+def url_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shaping.url_breakdown(_raw(spark, source_dir).pages)
+
+
+def nullcheck_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shaping.nullcheck_customers(_raw(spark, source_dir).erp_customer)
+
+
+def conform_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return shaping.conform_customers(t.erp_customer, t.shop_customers, t.ledger_contacts)
+
+
+def align_product_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shaping.align_product_schema(_raw(spark, source_dir).erp_product)
+
+
+# ---------------------------------------------------------------- report measures
+
+
+def sales_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.sales_kpis(_raw(spark, source_dir).erp_sale)
+
+
+def sales_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.sales_to_date(_raw(spark, source_dir).erp_sale)
+
+
+def sales_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.sales_month_over_month(_raw(spark, source_dir).erp_sale)
+
+
+def top_customers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return measures.top_customers(t.erp_sale, t.erp_customer, n)
+
+
+def sales_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.sales_drilldown(_raw(spark, source_dir).erp_sale)
+
+
+def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return measures.product_performance(t.erp_sale_line, t.erp_product, t.erp_sale)
+
+
+def sales_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.sales_heatmap(_raw(spark, source_dir).erp_sale)
+
+
+# ---------------------------------------------------------------- profiles and joins
+
+
+def customer_rfm(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return patterns.customer_rfm(t.erp_customer, t.erp_sale, settings.as_of)
+
+
+def sales_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patterns.sales_contribution(_raw(spark, source_dir).erp_sale)
+
+
+def daily_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return patterns.daily_anomalies(_raw(spark, source_dir).erp_sale)
+
+
+def sales_commission(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return patterns.sales_commission(t.erp_sale_line, t.erp_sale, t.sales_reps)
+
+
+def sales_with_shipping(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return patterns.sales_with_shipping(t.shop_order_lines, t.shop_orders)
+
+
+def extend_customer_dimension(spark: SparkSession, source_dir: str, extras: DataFrame | None = None) -> DataFrame:
+    return patterns.extend_customer_dimension(_raw(spark, source_dir).erp_customer, extras)
+
+
+def reconcile_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return patterns.reconcile_orders(t.erp_sale, t.shop_orders, t.ledger_invoices)
+
+
+def sales_with_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return patterns.sales_with_customer(t.erp_sale, t.erp_customer)
+
+
+def customer_purchase_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return patterns.customer_purchase_history(t.erp_customer, t.erp_sale)
+
+
+def sales_tax(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return patterns.sales_tax(_raw(spark, source_dir).erp_sale, settings)
+
+
+# ---------------------------------------------------------------- identity
+
+
+def customer_match_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return identity.customer_match_crosswalk(t.erp_customer, t.shop_customers, t.ledger_contacts)
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return identity.customer_identity_clusters(t.erp_customer, t.shop_customers, t.ledger_contacts)
+
+
+def match_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return identity.match_products(t.shop_variants, t.erp_product)
+
+
+# ---------------------------------------------------------------- approximate and sampled
+
+
+def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_daily_distinct_customers(_transactions(_raw(spark, source_dir)))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_raw(spark, source_dir).erp_sale)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_products(_raw(spark, source_dir).erp_sale_line)
+
+
+def sample_sales_for_audit(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    return approx.sample_sales_for_audit(_raw(spark, source_dir).erp_sale, seed=seed)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def shop_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "shop_order_upsert")
+    return changelog.shop_order_upsert(spark, table_path(source_dir, "shop_orders"),
+                                       f"{work}/orders", f"{work}/checkpoint")
+
+
+def stream_shop_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "shop_daily_revenue")
+    return changelog.shop_daily_revenue(spark, table_path(source_dir, "shop_orders"),
+                                        f"{work}/state", f"{work}/checkpoint")
+
+
+def stream_sale_line_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "sale_line_landing")
+    return changelog.sale_line_landing(spark, table_path(source_dir, "erp_sale_line"),
+                                       f"{work}/landing", f"{work}/checkpoint")
+
+
+def stream_late_row_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "late_row_monitor")
+    sources = {n: table_path(source_dir, n) for n in changelog.LATE_ROW_TABLES}
+    return changelog.late_row_monitor(spark, sources, f"{work}/result", f"{work}/checkpoint")

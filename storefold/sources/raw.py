@@ -99,3 +99,16 @@ class RawTables:
     @cached_property
     def pages(self) -> DataFrame:
         return self.table("pages")
+
+
+def list_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Tables stored under ``root`` as ``<name>.parquet`` (file or folder): name -> path."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = {}
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.endswith(".parquet"):
+            out[name[: -len(".parquet")]] = table_path(root, name[: -len(".parquet")])
+    return out

@@ -36,3 +36,52 @@ def materialize(
         w = w.partitionBy(*partition_by)
     w.save(path)
     return df.sparkSession.read.format(fmt).load(path)
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Replace each named table under ``root``; return (table_name, row_count).
+
+    Counts are read back from the written files, not from the inputs.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    out = None
+    for name, df in tables.items():
+        path = f"{root.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def to_bi_types(df: DataFrame) -> DataFrame:
+    """Coerce columns to BI types: money decimal(19,4), ratios double, flags boolean."""
+    cols = []
+    for f in df.schema.fields:
+        t = f.dataType.simpleString()
+        c = F.col(f.name)
+        if t.startswith("decimal"):
+            c = c.cast("decimal(19,4)")
+        elif t in ("float", "double"):
+            c = c.cast("double")
+        elif t == "boolean" or f.name.startswith(("is_", "has_")):
+            c = c.cast("boolean")
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
+def bi_export(tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write each table with BI types under ``root``; manifest (TableName, RowCount, Status)."""
+    spark = next(iter(tables.values())).sparkSession
+    out = None
+    for name, df in tables.items():
+        path = f"{root.rstrip('/')}/{name}"
+        to_bi_types(df).write.mode("overwrite").parquet(path)
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("RowCount")).select(
+            F.lit(name).alias("TableName"),
+            "RowCount",
+            F.when(F.col("RowCount") > 0, "Success").otherwise("Empty").alias("Status"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
