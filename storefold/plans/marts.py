@@ -473,3 +473,189 @@ def clean_product_dim(erp_product: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
         ts_lit(as_of).alias("last_refreshed"),
     )
 
+
+
+# Reference SQL (DuckDB dialect) for the marts; the test suite compares with it.
+def _st_sql() -> str:
+    from storefold.plans.unify import SALES_TRANSACTIONS_SQL
+
+    return SALES_TRANSACTIONS_SQL
+
+
+DAILY_SALES_FACT_SQL = f"""
+WITH t AS ({_st_sql()})
+SELECT transaction_date AS sale_date, source_system, currency_code,
+       year(transaction_date) AS sale_year, month(transaction_date) AS sale_month,
+       strftime(transaction_date, '%A') AS day_of_week, day(transaction_date) AS day_of_month,
+       CASE WHEN month(transaction_date) <= 6 THEN 'H1-' ELSE 'H2-' END || CAST(year(transaction_date) AS VARCHAR) AS fiscal_half,
+       count(DISTINCT transaction_id) AS total_transactions, count(DISTINCT customer_id) AS unique_customers,
+       sum(subtotal_amount) AS gross_revenue, sum(total_amount) AS net_revenue, sum(tax_amount) AS total_tax,
+       sum(shipping_amount) AS total_shipping, avg(total_amount) AS avg_transaction_value,
+       min(total_amount) AS min_transaction_value, max(total_amount) AS max_transaction_value,
+       count(*) FILTER (WHERE status IN ('PAID', 'paid', 'AUTHORISED')) AS paid_transactions,
+       count(*) FILTER (WHERE status IN ('pending', 'SUBMITTED', 'DRAFT')) AS pending_transactions,
+       count(*) FILTER (WHERE status IN ('PAID', 'paid', 'AUTHORISED')) * 100.0 / count(DISTINCT transaction_id) AS payment_completion_rate,
+       CASE WHEN sum(subtotal_amount) > 0 THEN sum(tax_amount) * 100.0 / sum(subtotal_amount) ELSE 0 END AS effective_tax_rate,
+       max(last_synced_at) AS last_updated_at
+FROM t GROUP BY transaction_date, source_system, currency_code
+"""
+
+CUSTOMER_ANALYTICS_SQL = """
+WITH s AS (
+  SELECT customer_id, count(DISTINCT id) AS n, sum(order_total) AS v, max(CAST(order_date AS DATE)) AS l
+  FROM erp_sale WHERE coalesce(_fivetran_deleted, false) = false GROUP BY customer_id
+), co AS (
+  SELECT c.id AS customer_id, coalesce(s.n, 0) AS total_orders, s.v AS total_value, s.l AS last_order_date
+  FROM erp_customer c LEFT JOIN s ON s.customer_id = c.id WHERE coalesce(c._fivetran_deleted, false) = false
+)
+SELECT customer_id, total_orders, total_value,
+       CASE WHEN total_value >= 10000 THEN 'VIP' WHEN total_value >= 5000 THEN 'High Value'
+            WHEN total_value >= 1000 THEN 'Medium Value' ELSE 'Low Value' END AS value_segment,
+       CAST(DATE '2025-09-01' - last_order_date AS INTEGER) AS days_since_last_order,
+       CASE WHEN DATE '2025-09-01' - last_order_date <= 30 THEN 'Active'
+            WHEN DATE '2025-09-01' - last_order_date <= 90 THEN 'At Risk'
+            WHEN DATE '2025-09-01' - last_order_date <= 180 THEN 'Dormant' ELSE 'Lost' END AS customer_status,
+       CASE WHEN total_orders > 0 AND total_value IS NOT NULL THEN round(CAST(total_value / total_orders AS DECIMAL(38,6)), 2) ELSE 0 END AS avg_order_value
+FROM co
+"""
+
+DAILY_REVENUE_SQL = """
+WITH d AS (
+  SELECT CAST(order_date AS DATE) AS order_day, count(DISTINCT id) AS total_orders,
+         count(DISTINCT customer_id) AS unique_customers, sum(order_total) AS total_revenue,
+         avg(order_total) AS avg_order_value, max(order_total) AS max_order_value, min(order_total) AS min_order_value
+  FROM erp_sale WHERE coalesce(_fivetran_deleted, false) = false AND order_date IS NOT NULL GROUP BY 1
+)
+SELECT *, sum(total_revenue) OVER (ORDER BY order_day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue,
+       avg(total_revenue) OVER (ORDER BY order_day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS revenue_7d_avg
+FROM d
+"""
+
+DIM_CUSTOMERS_SQL = """
+WITH uc AS ({uc}), t AS ({st}),
+agg AS (
+  SELECT source_system || '_' || customer_id AS customer_key, sum(total_amount) AS v,
+         count(DISTINCT transaction_id) AS n, min(transaction_date) AS f, max(transaction_date) AS l
+  FROM t WHERE customer_id IS NOT NULL GROUP BY 1
+), j AS (
+  SELECT uc.*, coalesce(uc.lifetime_value, agg.v, 0) AS tv, coalesce(uc.total_orders, agg.n, 0) AS tn,
+         agg.f, agg.l
+  FROM uc LEFT JOIN agg USING (customer_key)
+)
+SELECT customer_key, source_system, customer_name, email, tv AS total_value, tn AS total_orders,
+       CASE WHEN tv > 10000 THEN 'VIP' WHEN tv > 5000 THEN 'High Value' WHEN tv > 1000 THEN 'Medium Value'
+            WHEN tv > 0 THEN 'Low Value' ELSE 'No Purchase' END AS value_segment,
+       f AS first_order_date, l AS last_order_date,
+       CASE WHEN l IS NULL THEN 'Never Purchased'
+            WHEN l >= TIMESTAMP '2025-09-01' - INTERVAL 30 DAY THEN 'Active'
+            WHEN l >= TIMESTAMP '2025-09-01' - INTERVAL 90 DAY THEN 'At Risk'
+            WHEN l >= TIMESTAMP '2025-09-01' - INTERVAL 180 DAY THEN 'Dormant' ELSE 'Churned' END AS customer_status,
+       CASE WHEN tn > 0 THEN round(CAST(tv / tn AS DECIMAL(38,6)), 2) ELSE 0 END AS avg_order_value,
+       CAST(DATE '2025-09-01' - l AS INTEGER) AS days_since_last_order, CAST(l - f AS INTEGER) AS customer_lifetime_days,
+       CASE WHEN email IS NOT NULL THEN 1 ELSE 0 END AS has_email,
+       CASE WHEN phone IS NOT NULL THEN 1 ELSE 0 END AS has_phone
+FROM j
+"""
+
+
+def _dim_customers_sql() -> str:
+    from storefold.plans.unify import SALES_TRANSACTIONS_SQL, UNIFIED_CUSTOMERS_SQL
+
+    return DIM_CUSTOMERS_SQL.format(uc=UNIFIED_CUSTOMERS_SQL, st=SALES_TRANSACTIONS_SQL)
+
+
+def _dim_products_sql() -> str:
+    from storefold.plans.unify import UNIFIED_PRODUCTS_SQL
+
+    return f"""
+WITH up AS ({UNIFIED_PRODUCTS_SQL})
+SELECT product_key, product_name, coalesce(product_category, 'Uncategorized') AS product_category,
+       selling_price, coalesce(stock_quantity, 0) AS stock_quantity,
+       CASE WHEN selling_price >= 1000 THEN 'Premium' WHEN selling_price >= 100 THEN 'Mid-Range'
+            WHEN selling_price >= 20 THEN 'Standard' WHEN selling_price > 0 THEN 'Budget' ELSE 'No Price' END AS price_tier,
+       CASE WHEN stock_quantity > 100 THEN 'High Stock' WHEN stock_quantity > 20 THEN 'Normal Stock'
+            WHEN stock_quantity > 0 THEN 'Low Stock' WHEN stock_quantity = 0 THEN 'Out of Stock' ELSE 'Stock Unknown' END AS stock_status,
+       CASE WHEN margin_percent >= 50 THEN 'High Margin' WHEN margin_percent >= 30 THEN 'Medium Margin'
+            WHEN margin_percent >= 10 THEN 'Low Margin' WHEN margin_percent > 0 THEN 'Minimal Margin'
+            WHEN margin_percent IS NULL THEN 'Unknown Margin' ELSE 'Negative Margin' END AS margin_tier,
+       CASE WHEN sku IS NOT NULL THEN 1 ELSE 0 END AS has_sku,
+       CASE WHEN selling_price IS NOT NULL THEN 1 ELSE 0 END AS has_price,
+       CASE WHEN product_category IS NOT NULL THEN 1 ELSE 0 END AS has_category
+FROM up
+"""
+
+
+DIM_SALES_REP_SQL = """
+WITH reps AS (
+  SELECT rep_code, rep_name, territory, employment_type, start_date FROM sales_reps
+  UNION ALL SELECT 'MANUAL_UNKNOWN', 'Unknown', 'Unassigned', NULL, DATE '2020-01-01'
+  UNION ALL SELECT 'MANUAL_ONLINE', 'Online Sales', 'Online', 'Commission', DATE '2020-01-01'
+), fs AS (
+  SELECT lower(rtrim(sales_representative)) AS k, min(CAST(order_date AS DATE)) AS d
+  FROM erp_sale WHERE coalesce(_fivetran_deleted, false) = false GROUP BY 1
+)
+SELECT md5(rep_code) AS rep_key, rep_code, rep_name,
+       CASE WHEN territory IN ('Cape Town', 'Gauteng', 'KZN') THEN territory WHEN territory = 'Online' THEN 'Digital'
+            ELSE 'Regional Team' END AS team,
+       CASE WHEN territory = 'Online' THEN 'Digital Sales' WHEN employment_type = 'Commission' THEN 'Commission Sales'
+            WHEN territory = 'Unassigned' THEN 'Unassigned' ELSE 'Salary Sales' END AS rep_category,
+       start_date, fs.d AS first_sale_date,
+       CAST((2025 - year(start_date)) * 12 + (9 - month(start_date)) AS INTEGER) AS tenure_months
+FROM reps LEFT JOIN fs ON fs.k = lower(rtrim(rep_name))
+"""
+
+FCT_SALES_SQL = """
+SELECT id AS sale_id, customer_id, order_number, order_date, type AS sale_type, status AS sale_status,
+       order_status, source_channel, combined_payment_status AS payment_status,
+       combined_invoice_status AS invoice_status, combined_shipping_status AS shipping_status,
+       base_currency AS currency, coalesce(order_total, 0) AS order_total, coalesce(order_tax, 0) AS order_tax,
+       coalesce(order_total_before_tax, 0) AS subtotal, coalesce(cogs_amount, 0) AS cogs,
+       coalesce(order_total_before_tax - cogs_amount, 0) AS gross_profit,
+       CASE WHEN coalesce(order_total_before_tax, 0) > 0
+            THEN round(coalesce(order_total_before_tax - cogs_amount, 0) * 100.0 / order_total_before_tax, 2) ELSE 0 END AS gross_margin_percent,
+       strftime(order_date, '%Y%m%d') AS date_key, year(order_date) AS order_year, month(order_date) AS order_month,
+       quarter(order_date) AS order_quarter, strftime(order_date, '%A') AS order_weekday
+FROM erp_sale WHERE coalesce(_fivetran_deleted, false) = false
+"""
+
+FCT_SALES_SIMPLE_SQL = """
+SELECT id AS sale_id, customer_id, order_number, order_date, status, coalesce(order_total, 0) AS order_total,
+       coalesce(order_tax, 0) AS order_tax, coalesce(order_total_before_tax, 0) AS order_total_before_tax,
+       base_currency, year(order_date) AS order_year, month(order_date) AS order_month, quarter(order_date) AS order_quarter
+FROM erp_sale WHERE coalesce(_fivetran_deleted, false) = false AND order_date IS NOT NULL
+"""
+
+CLEAN_SALES_FACT_SQL = f"""
+SELECT *, strftime(order_date, '%B') AS month_name,
+       CAST(floor((dayofyear(order_date) + dayofweek(make_date(year(order_date), 1, 1)) - 1) / 7) + 1 AS INTEGER) AS order_week,
+       TIMESTAMP '2025-09-01 00:00:00' AS last_refreshed
+FROM ({FCT_SALES_SIMPLE_SQL})
+"""
+
+DIM_CUSTOMERS_V2_SQL = """
+SELECT id AS customer_id, name AS customer_name, email, phone, location, coalesce(credit_limit, 0) AS credit_limit,
+       coalesce(discount, 0) AS discount, price_tier, payment_term, currency, is_on_credit_hold, tax_rule,
+       tax_number, sales_representative
+FROM erp_customer WHERE coalesce(_fivetran_deleted, false) = false AND lower(trim(status)) = 'active'
+"""
+
+DIM_PRODUCTS_V2_SQL = """
+SELECT id AS product_id, sku, name AS product_name, barcode, category, brand, type AS product_type, status, uom,
+       coalesce(price_tier_1, 0) AS retail_price, coalesce(price_tier_2, 0) AS wholesale_price,
+       coalesce(price_tier_3, 0) AS tier3_price, coalesce(cost_price, 0) AS cost_price, coalesce(weight, 0) AS weight
+FROM erp_product WHERE coalesce(_fivetran_deleted, false) = false
+"""
+
+CLEAN_CUSTOMER_DIM_SQL = """
+SELECT id AS customer_id, name AS customer_name, email, phone, status, location,
+       coalesce(credit_limit, 0) AS credit_limit, coalesce(discount, 0) AS discount, payment_term,
+       is_on_credit_hold, last_modified_on, TIMESTAMP '2025-09-01 00:00:00' AS last_refreshed
+FROM erp_customer WHERE coalesce(_fivetran_deleted, false) = false
+"""
+
+CLEAN_PRODUCT_DIM_SQL = """
+SELECT id AS product_id, sku, name AS product_name, category, brand, status,
+       coalesce(price_tier_1, 0) AS retail_price, coalesce(price_tier_2, 0) AS wholesale_price,
+       coalesce(CAST(round(weight, 2) AS DECIMAL(10,2)), 0) AS weight, TIMESTAMP '2025-09-01 00:00:00' AS last_refreshed
+FROM erp_product WHERE coalesce(_fivetran_deleted, false) = false
+"""

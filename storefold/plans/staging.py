@@ -206,3 +206,92 @@ def stg_ledger_invoices(ledger_invoices: DataFrame) -> DataFrame:
         F.upper("currency_code").alias("currency_code"),
         F.col("_fivetran_synced").alias("last_synced_at"),
     )
+
+
+# Reference SQL (DuckDB dialect, raw tables as views by name) stating what each
+# staging view returns; the test suite compares the Spark jobs with it.
+LIVE_SQL = "coalesce(_fivetran_deleted, false) = false"
+
+STG_ERP_CUSTOMERS_SQL = f"""
+SELECT id AS customer_id, name AS customer_name, lower(email) AS email, phone, location,
+       credit_limit, currency, _fivetran_synced AS last_synced_at
+FROM erp_customer WHERE {LIVE_SQL}
+"""
+
+STG_ERP_PRODUCTS_SQL = f"""
+SELECT id AS product_id, sku, name AS product_name, category, cost_price,
+       price_tier_1 AS retail_price, price_tier_1 - cost_price AS gross_margin,
+       CASE WHEN price_tier_1 > 0 THEN
+              TRY_CAST(round((price_tier_1 - cost_price) * 100.0 / price_tier_1, 2) AS DECIMAL(5,2))
+            ELSE 0 END AS margin_percent,
+       _fivetran_synced AS last_synced_at
+FROM erp_product WHERE {LIVE_SQL}
+"""
+
+STG_ERP_SALES_SQL = f"""
+SELECT id AS sales_order_id, order_number, customer_id, CAST(order_date AS DATE) AS order_date,
+       order_status, order_total AS total_amount, order_total_before_tax AS subtotal,
+       order_tax AS tax_amount, upper(base_currency) AS currency, _fivetran_synced AS last_synced_at
+FROM erp_sale WHERE {LIVE_SQL}
+"""
+
+STG_ERP_SALE_LINES_SQL = """
+SELECT id AS line_id, sale_id AS sales_order_id, product_id, quantity, unit_price, line_total,
+       discount_amount,
+       CASE WHEN quantity <> 0 THEN CAST(round(line_total / quantity, 4) AS DECIMAL(18,4)) END
+         AS effective_unit_price,
+       _fivetran_synced AS last_synced_at
+FROM erp_sale_line
+"""
+
+STG_SHOP_CUSTOMERS_SQL = f"""
+SELECT id AS customer_id, lower(email) AS email, first_name, last_name,
+       coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS full_name, phone,
+       orders_count AS total_orders, total_spent AS lifetime_value, created_at,
+       _fivetran_synced AS last_synced_at
+FROM shop_customers WHERE {LIVE_SQL} AND state = 'enabled'
+"""
+
+CURRENT_SHOP_ORDERS_SQL = """
+SELECT * FROM shop_orders
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, _fivetran_synced DESC) = 1
+"""
+
+STG_SHOP_ORDERS_SQL = f"""
+SELECT id AS order_id, order_number, customer_id, created_at, processed_at, cancelled_at,
+       financial_status, fulfillment_status, total_price, subtotal_price, total_tax,
+       coalesce(total_shipping_price_set, 0) AS shipping, upper(currency) AS currency,
+       CASE WHEN cancelled_at IS NOT NULL THEN 1 ELSE 0 END AS is_cancelled,
+       _fivetran_synced AS last_synced_at
+FROM ({CURRENT_SHOP_ORDERS_SQL}) WHERE {LIVE_SQL}
+"""
+
+STG_SHOP_ORDER_LINES_SQL = """
+SELECT id AS line_id, order_id, product_id, variant_id, sku, quantity, price, total_discount,
+       CAST(quantity * price AS DECIMAL(18,2)) AS gross_amount,
+       CAST(quantity * price AS DECIMAL(18,2)) - total_discount AS net_amount,
+       _fivetran_synced AS last_synced_at
+FROM shop_order_lines
+"""
+
+STG_SHOP_PRODUCTS_SQL = f"""
+SELECT id AS variant_id, product_id, product_title AS product_name, handle AS url_handle, vendor,
+       product_type, sku, barcode, price,
+       CASE WHEN product_status = 'active' THEN 1 ELSE 0 END AS is_active,
+       _fivetran_synced AS last_synced_at
+FROM shop_variants WHERE {LIVE_SQL}
+"""
+
+STG_LEDGER_CONTACTS_SQL = f"""
+SELECT contact_id, name AS contact_name, lower(email_address) AS email, phone, is_customer,
+       is_supplier, _fivetran_synced AS last_synced_at
+FROM ledger_contacts WHERE {LIVE_SQL} AND contact_status = 'ACTIVE'
+"""
+
+STG_LEDGER_INVOICES_SQL = f"""
+SELECT invoice_id, invoice_number, contact_id, type AS invoice_type, status AS invoice_status,
+       date AS invoice_date, due_date, reference, total AS total_amount, sub_total AS subtotal,
+       total_tax AS tax_amount, amount_paid, upper(currency_code) AS currency_code,
+       _fivetran_synced AS last_synced_at
+FROM ledger_invoices WHERE {LIVE_SQL}
+"""

@@ -253,3 +253,93 @@ def customer_orders(erp_customer: DataFrame, erp_sale: DataFrame) -> DataFrame:
         "last_order_date",
         F.datediff("last_order_date", "first_order_date").alias("days_between"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the unified tables.
+_LIVE = "coalesce(_fivetran_deleted, false) = false"
+
+
+def _sunday_week_sql(d: str) -> str:
+    return (f"CAST(floor((dayofyear({d}) + dayofweek(make_date(year({d}), 1, 1)) - 1) / 7) + 1 AS INTEGER)")
+
+
+SALES_TRANSACTIONS_SQL = f"""
+WITH cur AS (
+  SELECT * FROM shop_orders
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, _fivetran_synced DESC) = 1
+), u AS (
+  SELECT 'ledger' AS source_system, invoice_id AS transaction_id, 'ACCREC' AS transaction_type,
+         contact_id AS customer_id, date AS transaction_date, status, total AS total_amount,
+         sub_total AS subtotal_amount, total_tax AS tax_amount, CAST(0 AS DECIMAL(18,2)) AS shipping_amount,
+         upper(currency_code) AS currency_code, _fivetran_synced AS last_synced_at
+  FROM ledger_invoices WHERE {_LIVE} AND type = 'ACCREC'
+  UNION ALL
+  SELECT 'erp', id, 'SALES_ORDER', customer_id, CAST(order_date AS DATE), order_status, order_total,
+         order_total_before_tax, order_tax, 0, upper(base_currency), _fivetran_synced
+  FROM erp_sale WHERE {_LIVE}
+  UNION ALL
+  SELECT 'shop', CAST(id AS VARCHAR), 'ECOMMERCE_ORDER', CAST(customer_id AS VARCHAR),
+         CAST(created_at AS DATE), financial_status, total_price, subtotal_price, total_tax,
+         coalesce(total_shipping_price_set, 0), upper(currency), _fivetran_synced
+  FROM cur WHERE {_LIVE} AND cancelled_at IS NULL
+)
+SELECT *, year(transaction_date) AS transaction_year, quarter(transaction_date) AS transaction_quarter,
+       month(transaction_date) AS transaction_month, {_sunday_week_sql("transaction_date")} AS transaction_week,
+       strftime(transaction_date, '%Y-%m') AS year_month
+FROM u
+"""
+
+UNIFIED_CUSTOMERS_SQL = f"""
+WITH allc AS (
+  SELECT 'shop' AS source_system, CAST(id AS VARCHAR) AS source_id,
+         coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS customer_name,
+         lower(email) AS email, phone, total_spent AS lifetime_value, orders_count AS total_orders, 1 AS prio
+  FROM shop_customers WHERE {_LIVE} AND state = 'enabled'
+  UNION ALL
+  SELECT 'erp', id, name, lower(email), phone, NULL, NULL, 2 FROM erp_customer WHERE {_LIVE}
+  UNION ALL
+  SELECT 'ledger', contact_id, name, lower(email_address), phone, NULL, NULL, 3
+  FROM ledger_contacts WHERE {_LIVE} AND contact_status = 'ACTIVE' AND is_customer
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY rtrim(lower(email)) ORDER BY prio, source_id) AS rn
+  FROM allc WHERE email IS NOT NULL
+)
+SELECT source_system || '_' || source_id AS customer_key, source_system, source_id, customer_name,
+       email, phone, lifetime_value, total_orders
+FROM (SELECT * FROM ranked WHERE rn = 1 UNION ALL SELECT *, 1 FROM allc WHERE email IS NULL)
+"""
+
+UNIFIED_PRODUCTS_SQL = f"""
+WITH mv AS (SELECT DISTINCT * FROM erp_stock_movement),
+stock AS (SELECT product_id, sum(quantity) AS q FROM mv GROUP BY product_id),
+u AS (
+  SELECT 'erp' AS source_system, p.id AS source_id, p.name AS product_name, p.sku,
+         p.category AS product_category, p.price_tier_1 AS selling_price, p.cost_price,
+         CAST(s.q AS DECIMAL(28,4)) AS stock_quantity
+  FROM erp_product p LEFT JOIN stock s ON s.product_id = p.id WHERE {_LIVE.replace('_fivetran', 'p._fivetran')}
+  UNION ALL
+  SELECT 'shop', CAST(id AS VARCHAR), product_title, sku, product_type, price, NULL,
+         CAST(inventory_quantity AS DECIMAL(28,4))
+  FROM shop_variants WHERE {_LIVE} AND product_status = 'active'
+)
+SELECT source_system || '_' || source_id AS product_key, source_system, product_name, sku,
+       product_category, selling_price, cost_price, stock_quantity,
+       CASE WHEN selling_price > 0 AND cost_price > 0 THEN selling_price - cost_price END AS margin_amount,
+       CASE WHEN selling_price > 0 AND cost_price > 0 THEN
+         TRY_CAST(round((selling_price - cost_price) * 100.0 / selling_price, 2) AS DECIMAL(5,2)) END
+         AS margin_percent
+FROM u
+"""
+
+CUSTOMER_ORDERS_SQL = f"""
+WITH s AS (
+  SELECT customer_id, count(DISTINCT id) AS n, sum(order_total) AS v,
+         min(CAST(order_date AS DATE)) AS f, max(CAST(order_date AS DATE)) AS l
+  FROM erp_sale WHERE {_LIVE} GROUP BY customer_id
+)
+SELECT c.id AS customer_id, c.name AS customer_name, coalesce(s.n, 0) AS total_orders,
+       s.v AS total_value, s.f AS first_order_date, s.l AS last_order_date,
+       CAST(s.l - s.f AS INTEGER) AS days_between
+FROM erp_customer c LEFT JOIN s ON s.customer_id = c.id
+WHERE coalesce(c._fivetran_deleted, false) = false
+"""
