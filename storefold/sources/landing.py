@@ -9,6 +9,7 @@ reads it once.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -43,16 +44,21 @@ def extract_load(
     A rerun overwrites each table in full, so running twice leaves the same tables.
     """
     spark = next(iter(tables.values())).sparkSession
-    counts = []
-    for table, raw in tables.items():
+
+    def load(table: str) -> tuple[str, int, int]:
         key, name = LANDING_TABLES[table]
         seen, loaded = Observation(f"{table}_seen"), Observation(f"{table}_loaded")
-        rows = landing_rows(raw.observe(seen, F.count(F.lit(1)).alias("n")), key, name, as_of)
+        rows = landing_rows(tables[table].observe(seen, F.count(F.lit(1)).alias("n")), key, name, as_of)
         rows.observe(loaded, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
             f"{landing_root.rstrip('/')}/{table}"
         )
         n_seen, n_loaded = seen.get["n"], loaded.get["n"]
-        counts.append((table, n_loaded, n_seen - n_loaded))
+        return table, n_loaded, n_seen - n_loaded
+
+    # The tables are independent, so their write jobs are submitted together and
+    # share the cluster instead of running one after another.
+    with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+        counts = list(pool.map(load, tables))
     return spark.createDataFrame(
         counts, "table_name string, rows_loaded bigint, rows_rejected bigint"
     )

@@ -7,6 +7,8 @@ storage, so row counts and later reads reflect what was actually written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,16 +40,27 @@ def materialize(
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def _write_all(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Overwrite ``<root>/<name>`` for every table, submitting the writes together."""
+    paths = {n: f"{root.rstrip('/')}/{n}" for n in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+        list(pool.map(write, tables))
+    return paths
+
+
 def publish_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Replace each named table under ``root``; return (table_name, row_count).
 
     Counts are read back from the written files, not from the inputs.
     """
     spark = next(iter(tables.values())).sparkSession
+    paths = _write_all({n: df for n, df in tables.items()}, root)
     out = None
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+    for name, path in paths.items():
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
@@ -74,10 +87,9 @@ def to_bi_types(df: DataFrame) -> DataFrame:
 def bi_export(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table with BI types under ``root``; manifest (TableName, RowCount, Status)."""
     spark = next(iter(tables.values())).sparkSession
+    paths = _write_all({n: to_bi_types(df) for n, df in tables.items()}, root)
     out = None
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        to_bi_types(df).write.mode("overwrite").parquet(path)
+    for name, path in paths.items():
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("RowCount")).select(
             F.lit(name).alias("TableName"),
             "RowCount",

@@ -103,3 +103,38 @@ def test_stream_jobs_equal_their_batch_definition(spark, data_dir):
     assert upsert.count() == cur.count() == cur.select("id").distinct().count()
     landed = jobs.stream_sale_line_landing(spark, sf)
     assert landed.count() == spark.read.parquet(f"{sf}/erp_sale_line.parquet").select("id").distinct().count()
+
+
+def test_landing_counts_add_up_and_reload_is_stable(spark, data_dir, scratch):
+    sf = os.path.join(data_dir, "sf0.001")
+    first = {r.table_name: (r.rows_loaded, r.rows_rejected)
+             for r in jobs.landing_extract(spark, sf, landing_root=scratch).collect()}
+    for table, (loaded, rejected) in first.items():
+        raw = spark.read.parquet(f"{sf}/{table}.parquet").count()
+        assert loaded + rejected == raw
+        assert spark.read.parquet(f"{scratch}/{table}").count() == loaded
+    again = {r.table_name: (r.rows_loaded, r.rows_rejected)
+             for r in jobs.landing_extract(spark, sf, landing_root=scratch).collect()}
+    assert again == first
+    stamped = spark.read.parquet(f"{scratch}/erp_customer").select("extracted_at").distinct().count()
+    assert stamped == 1
+
+
+def test_publish_and_export_count_what_was_written(spark, data_dir, scratch):
+    sf = os.path.join(data_dir, "sf0.001")
+    pub = {r.table_name: r.row_count for r in jobs.publish_bi_tables(spark, sf, target_root=scratch).collect()}
+    assert pub["clean_sales_fact"] == jobs.clean_sales_fact(spark, sf).count()
+    manifest = {r.TableName: (r.RowCount, r.Status) for r in
+                jobs.bi_export(spark, sf, target_root=f"{scratch}/bi").collect()}
+    assert manifest["DimProduct"] == (jobs.clean_product_dim(spark, sf).count(), "Success")
+    exported = spark.read.parquet(f"{scratch}/bi/FactSales")
+    assert dict(exported.dtypes)["order_total"] == "decimal(19,4)"
+
+
+def test_incremental_merge_runs_end_in_source_state(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.001")
+    first = jobs.sale_incremental_merge(spark, sf)
+    path = first.inputFiles()[0].rsplit("/", 1)[0]
+    second = jobs.sale_incremental_merge(spark, sf, target=path)
+    src = spark.read.parquet(f"{sf}/erp_sale.parquet").select(*first.columns)
+    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, src.collect()))
