@@ -147,3 +147,58 @@ def audit_bills_to_pay(ledger_invoices: DataFrame) -> DataFrame:
         F.sum("total").cast(DEC28).alias("value_billed"),
         F.sum("amount_paid").cast(DEC28).alias("value_paid"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the audits.
+_KEPT = "coalesce(_fivetran_deleted = false, false)"
+
+AUDIT_SALES_CUSTOMERS_SQL = f"""
+WITH s AS (SELECT * FROM erp_sale WHERE {_KEPT}), c AS (SELECT id FROM erp_customer WHERE {_KEPT})
+SELECT count(DISTINCT s.id) AS distinct_sales, count(DISTINCT s.customer_id) AS distinct_customers_in_sales,
+       count(*) FILTER (WHERE s.customer_id IS NULL OR s.customer_id NOT IN (SELECT id FROM c)) AS orphan_sales,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM s
+"""
+
+AUDIT_ORDER_LINES_SQL = """
+SELECT count(*) AS total_lines, count(DISTINCT sale_id) AS distinct_sales,
+       count(DISTINCT product_id) AS distinct_products, avg(quantity) AS avg_quantity,
+       avg(unit_price) AS avg_unit_price
+FROM erp_sale_line
+"""
+
+AUDIT_CUSTOMER_COMPLETENESS_SQL = f"""
+SELECT count(*) AS total_customers, count(DISTINCT email) AS distinct_emails,
+       count(*) FILTER (WHERE email IS NULL OR trim(email) = '') AS missing_email,
+       count(*) FILTER (WHERE phone IS NULL OR trim(phone) = '') AS missing_phone,
+       count(*) FILTER (WHERE lower(trim(status)) = 'active') AS active_customers,
+       count(*) FILTER (WHERE is_on_credit_hold) AS on_credit_hold
+FROM erp_customer WHERE {_KEPT}
+"""
+
+AUDIT_PRODUCT_STOCK_SQL = f"""
+SELECT count(DISTINCT id) AS total_products, count(DISTINCT nullif(sku, '')) AS distinct_skus,
+       count(DISTINCT nullif(barcode, '')) AS distinct_barcodes,
+       count(DISTINCT id) FILTER (WHERE id IN (SELECT product_id FROM erp_stock_movement)) AS products_with_movements,
+       count(DISTINCT id) FILTER (WHERE status = 'Active') AS active_products
+FROM erp_product WHERE {_KEPT}
+"""
+
+AUDIT_STOCK_MOVEMENTS_SQL = """
+SELECT movement_type, count(*) AS movement_count, sum(abs(quantity)) AS total_abs_quantity,
+       count(DISTINCT product_id) AS distinct_products
+FROM erp_stock_movement GROUP BY movement_type
+"""
+
+AUDIT_KEY_METRICS_SQL = f"""
+SELECT 'sales' AS metric, count(*) AS records, sum(order_total) AS total_value, count(DISTINCT customer_id) AS distinct_entities
+FROM erp_sale WHERE {_KEPT}
+UNION ALL SELECT 'customers', count(*), sum(credit_limit), count(DISTINCT sales_representative) FROM erp_customer WHERE {_KEPT}
+UNION ALL SELECT 'products', count(*), sum(price_tier_1), count(DISTINCT brand) FROM erp_product WHERE {_KEPT}
+"""
+
+AUDIT_BILLS_TO_PAY_SQL = f"""
+SELECT count(*) AS bills, count(*) FILTER (WHERE status = 'PAID') AS paid_bills,
+       count(DISTINCT contact_id) AS suppliers, sum(total) AS value_billed, sum(amount_paid) AS value_paid
+FROM ledger_invoices WHERE type = 'ACCPAY' AND {_KEPT}
+"""

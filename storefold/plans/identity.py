@@ -145,3 +145,21 @@ def match_products(shop_variants: DataFrame, erp_product: DataFrame) -> DataFram
         F.when(F.col("_erp_sku").isNotNull(), "sku").when(F.col("_erp_barcode").isNotNull(), "barcode")
         .when(F.col("_erp_name").isNotNull(), "name").otherwise("none").alias("match_rule"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the product match.
+MATCH_PRODUCTS_SQL = """
+WITH e AS (SELECT id, nullif(lower(trim(sku)), '') AS sku, nullif(regexp_replace(barcode, '[^0-9]', '', 'g'), '') AS bc,
+                  nullif(lower(trim(name)), '') AS nm
+           FROM erp_product WHERE coalesce(_fivetran_deleted, false) = false),
+v AS (SELECT id AS variant_id, nullif(lower(trim(sku)), '') AS sku, nullif(regexp_replace(barcode, '[^0-9]', '', 'g'), '') AS bc,
+             nullif(lower(trim(product_title)), '') AS nm
+      FROM shop_variants WHERE coalesce(_fivetran_deleted, false) = false),
+ms AS (SELECT sku, min(id) AS id FROM e WHERE sku IS NOT NULL GROUP BY 1),
+mb AS (SELECT bc, min(id) AS id FROM e WHERE bc IS NOT NULL GROUP BY 1),
+mn AS (SELECT nm, min(id) AS id FROM e WHERE nm IS NOT NULL GROUP BY 1)
+SELECT v.variant_id, coalesce(ms.id, mb.id, mn.id) AS erp_product_id,
+       CASE WHEN ms.id IS NOT NULL THEN 'sku' WHEN mb.id IS NOT NULL THEN 'barcode' WHEN mn.id IS NOT NULL THEN 'name'
+            ELSE 'none' END AS match_rule
+FROM v LEFT JOIN ms ON ms.sku = v.sku LEFT JOIN mb ON mb.bc = v.bc LEFT JOIN mn ON mn.nm = v.nm
+"""

@@ -69,3 +69,31 @@ def reconcile_inventory(
         .otherwise("differs")
     )
     return j.select("sku", "erp_stock", "shop_stock", diff.alias("difference"), status.alias("status"))
+
+
+# Reference SQL (DuckDB dialect) for the stock positions.
+STOCK_ON_HAND_SQL = """
+SELECT product_id, location, sum(quantity) AS quantity_on_hand, max(movement_date) AS last_movement_at,
+       count(DISTINCT movement_id) AS movement_count
+FROM (SELECT DISTINCT * FROM erp_stock_movement)
+GROUP BY product_id, location HAVING sum(quantity) <> 0
+"""
+
+PRODUCT_STOCK_SQL = """
+WITH s AS (SELECT product_id, sum(quantity) AS q FROM (SELECT DISTINCT * FROM erp_stock_movement) GROUP BY 1)
+SELECT p.id AS product_id, p.sku, p.name AS product_name, coalesce(s.q, 0) AS stock_on_hand
+FROM erp_product p LEFT JOIN s ON s.product_id = p.id
+WHERE coalesce(p._fivetran_deleted, false) = false
+"""
+
+RECONCILE_INVENTORY_SQL = f"""
+WITH ps AS ({PRODUCT_STOCK_SQL}),
+e AS (SELECT lower(trim(sku)) AS sku, sum(stock_on_hand) AS erp_stock FROM ps
+      WHERE lower(trim(sku)) <> '' GROUP BY 1),
+s AS (SELECT lower(trim(sku)) AS sku, sum(inventory_quantity) AS shop_stock FROM shop_variants
+      WHERE coalesce(_fivetran_deleted, false) = false AND lower(trim(sku)) <> '' GROUP BY 1)
+SELECT coalesce(e.sku, s.sku) AS sku, e.erp_stock, s.shop_stock, e.erp_stock - s.shop_stock AS difference,
+       CASE WHEN s.sku IS NULL THEN 'erp_only' WHEN e.sku IS NULL THEN 'shop_only'
+            WHEN e.erp_stock = s.shop_stock THEN 'equal' ELSE 'differs' END AS status
+FROM e FULL JOIN s ON e.sku = s.sku
+"""

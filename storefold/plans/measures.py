@@ -200,3 +200,80 @@ def sales_heatmap(erp_sale: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.sum("order_total").cast(DEC28).alias("total_sales"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the report measures.
+_DATED = """
+SELECT id AS sale_id, customer_id, order_number, order_date, status, coalesce(order_total, 0) AS order_total,
+       coalesce(order_tax, 0) AS order_tax, coalesce(order_total_before_tax, 0) AS order_total_before_tax,
+       location, sales_representative
+FROM erp_sale WHERE coalesce(_fivetran_deleted, false) = false AND order_date IS NOT NULL
+"""
+
+SALES_KPIS_SQL = f"""
+SELECT location, strftime(order_date, '%Y-%m') AS year_month, sum(order_total) AS total_sales,
+       count(DISTINCT order_number) AS orders_distinct, count(*) AS orders_rows,
+       CASE WHEN count(DISTINCT order_number) > 0 THEN sum(order_total) / count(DISTINCT order_number) ELSE 0 END AS avg_order,
+       sum(order_tax) AS total_tax, sum(order_total_before_tax) AS net_sales, count(DISTINCT customer_id) AS customers,
+       sum(CASE WHEN status = 'COMPLETED' THEN order_total ELSE 0 END) AS completed_sales
+FROM ({_DATED}) GROUP BY 1, 2
+"""
+
+SALES_TO_DATE_SQL = f"""
+WITH d AS (SELECT CAST(order_date AS DATE) AS sale_day, sum(order_total) AS day_sales FROM ({_DATED}) GROUP BY 1)
+SELECT sale_day, day_sales,
+       sum(day_sales) OVER (PARTITION BY year(sale_day), month(sale_day) ORDER BY sale_day) AS mtd_sales,
+       sum(day_sales) OVER (PARTITION BY year(sale_day) ORDER BY sale_day) AS ytd_sales
+FROM d
+"""
+
+SALES_MONTH_OVER_MONTH_SQL = f"""
+WITH m AS (SELECT strftime(order_date, '%Y-%m') AS year_month, year(order_date) * 12 + month(order_date) AS idx,
+                  sum(order_total) AS month_sales FROM ({_DATED}) GROUP BY 1, 2),
+j AS (SELECT m.year_month, m.month_sales, coalesce(p.month_sales, 0) AS prev_month_sales
+      FROM m LEFT JOIN m p ON p.idx = m.idx - 1)
+SELECT year_month, month_sales, prev_month_sales, month_sales - prev_month_sales AS change,
+       CASE WHEN prev_month_sales <> 0 THEN (month_sales - prev_month_sales) * 100.0 / prev_month_sales ELSE 0 END AS growth_percent
+FROM j
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH s AS (SELECT c.name AS customer_name, sum(d.order_total) AS sales FROM ({_DATED}) d
+           JOIN erp_customer c ON c.id = d.customer_id AND coalesce(c._fivetran_deleted, false) = false
+           GROUP BY 1),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY sales DESC) AS INTEGER) AS rank FROM s)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+SALES_DRILLDOWN_SQL = f"""
+WITH d AS (SELECT *, year(order_date) AS order_year, quarter(order_date) AS order_quarter,
+                  month(order_date) AS order_month FROM ({_DATED}))
+SELECT 'year' AS level, order_year, NULL AS order_quarter, NULL AS order_month, NULL AS location, NULL AS sales_representative,
+       sum(order_total) AS total_sales, count(DISTINCT order_number) AS orders, count(DISTINCT customer_id) AS customers
+FROM d GROUP BY order_year
+UNION ALL SELECT 'quarter', order_year, order_quarter, NULL, NULL, NULL, sum(order_total), count(DISTINCT order_number),
+       count(DISTINCT customer_id) FROM d GROUP BY order_year, order_quarter
+UNION ALL SELECT 'month', order_year, order_quarter, order_month, NULL, NULL, sum(order_total), count(DISTINCT order_number),
+       count(DISTINCT customer_id) FROM d GROUP BY order_year, order_quarter, order_month
+UNION ALL SELECT 'location', NULL, NULL, NULL, location, NULL, sum(order_total), count(DISTINCT order_number),
+       count(DISTINCT customer_id) FROM d GROUP BY location
+UNION ALL SELECT 'rep', NULL, NULL, NULL, NULL, sales_representative, sum(order_total), count(DISTINCT order_number),
+       count(DISTINCT customer_id) FROM d GROUP BY sales_representative
+"""
+
+PRODUCT_PERFORMANCE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM erp_sale_line
+           WHERE sale_id IN (SELECT id FROM erp_sale WHERE coalesce(_fivetran_deleted, false) = false)),
+j AS (SELECT p.id AS product_id, p.brand, p.price_tier_1, l.quantity, l.line_total
+      FROM l LEFT JOIN erp_product p ON p.id = l.product_id)
+SELECT 'detail' AS level, brand, product_id, sum(quantity) AS units, sum(line_total) AS revenue, max(price_tier_1) AS retail_price
+FROM j GROUP BY brand, product_id
+UNION ALL SELECT 'brand', brand, NULL, sum(quantity), sum(line_total), NULL FROM j GROUP BY brand
+UNION ALL SELECT 'total', NULL, NULL, sum(quantity), sum(line_total), NULL FROM j
+"""
+
+SALES_HEATMAP_SQL = """
+SELECT dayofweek(order_date) + 1 AS weekday, hour(order_date) AS hour, count(*) AS orders,
+       sum(coalesce(order_total, 0)) AS total_sales
+FROM erp_sale WHERE coalesce(_fivetran_deleted, false) = false AND order_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -272,3 +272,113 @@ def sales_tax(erp_sale: DataFrame, settings: Settings = DEFAULTS, rates: DataFra
         "id", "location", "amount", rate.alias("tax_rate"),
         F.round(F.col("amount") * rate, 2).cast("decimal(18,2)").alias("tax"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the profiles, reconciliations and joins.
+_LIVE = "coalesce(_fivetran_deleted, false) = false"
+
+CUSTOMER_RFM_SQL = f"""
+WITH s AS (SELECT * FROM erp_sale WHERE {_LIVE} AND order_date IS NOT NULL),
+m AS (
+  SELECT customer_id, count(DISTINCT id) AS orders, sum(order_total) AS total_value, avg(order_total) AS avg_order_value,
+         min(CAST(order_date AS DATE)) AS first_order_date, max(CAST(order_date AS DATE)) AS last_order_date,
+         count(DISTINCT strftime(order_date, '%Y-%m')) AS active_months,
+         sum(CASE WHEN CAST(order_date AS DATE) >= DATE '2024-09-01' THEN order_total ELSE 0 END) AS revenue_12m
+  FROM s WHERE customer_id IN (SELECT id FROM erp_customer WHERE {_LIVE}) GROUP BY customer_id
+)
+SELECT customer_id, orders, total_value, avg_order_value, first_order_date, last_order_date,
+       CAST(last_order_date - first_order_date AS INTEGER) AS lifetime_days,
+       CAST(DATE '2025-09-01' - last_order_date AS INTEGER) AS recency_days, active_months, revenue_12m,
+       CASE WHEN revenue_12m >= 10000 THEN 'VIP' WHEN revenue_12m >= 5000 THEN 'Gold'
+            WHEN revenue_12m >= 1000 THEN 'Silver' ELSE 'Bronze' END AS value_tier,
+       CASE WHEN DATE '2025-09-01' - last_order_date <= 30 THEN 'Active' WHEN DATE '2025-09-01' - last_order_date <= 90 THEN 'At Risk'
+            WHEN DATE '2025-09-01' - last_order_date <= 365 THEN 'Dormant' ELSE 'Churned' END AS recency_status,
+       CAST(ntile(10) OVER (ORDER BY total_value DESC NULLS LAST, customer_id) AS INTEGER) AS value_decile,
+       CAST(ntile(10) OVER (ORDER BY orders DESC, customer_id) AS INTEGER) AS frequency_decile
+FROM m
+"""
+
+SALES_CONTRIBUTION_SQL = f"""
+SELECT id, order_total_before_tax - cogs_amount AS contribution,
+       CASE WHEN order_total_before_tax <> 0 THEN CAST(order_total_before_tax - cogs_amount AS DOUBLE) / CAST(order_total_before_tax AS DOUBLE) END AS contribution_ratio,
+       CAST(CAST(ship_by AS DATE) - CAST(order_date AS DATE) AS INTEGER) AS days_to_ship,
+       year(order_date) AS order_year, month(order_date) AS order_month
+FROM erp_sale WHERE {_LIVE}
+"""
+
+DAILY_ANOMALIES_SQL = f"""
+WITH days AS (SELECT CAST(DATE '2025-08-31' - INTERVAL (i) DAY AS DATE) AS day FROM range(0, 31) t(i)),
+d AS (SELECT CAST(order_date AS DATE) AS day, count(*) AS n_sales, sum(order_total) AS revenue
+      FROM erp_sale WHERE {_LIVE} GROUP BY 1),
+f AS (SELECT days.day, CAST(coalesce(d.n_sales, 0) AS DOUBLE) AS n_sales, CAST(coalesce(d.revenue, 0) AS DOUBLE) AS revenue
+      FROM days LEFT JOIN d USING (day)),
+u AS (SELECT day, 'n_sales' AS metric, n_sales AS v FROM f UNION ALL SELECT day, 'revenue', revenue FROM f),
+a AS (SELECT metric, max(v) FILTER (WHERE day = DATE '2025-08-31') AS value,
+             avg(v) FILTER (WHERE day < DATE '2025-08-31') AS baseline_mean,
+             stddev_samp(v) FILTER (WHERE day < DATE '2025-08-31') AS baseline_stddev FROM u GROUP BY metric)
+SELECT *, CASE WHEN baseline_stddev <> 0 THEN abs(value - baseline_mean) / baseline_stddev END AS z_score,
+       coalesce(CASE WHEN baseline_stddev <> 0 THEN abs(value - baseline_mean) / baseline_stddev END > 2, false) AS is_anomaly
+FROM a
+"""
+
+SALES_COMMISSION_SQL = f"""
+WITH l AS (SELECT DISTINCT id, sale_id, line_total FROM erp_sale_line),
+s AS (SELECT id, sales_representative FROM erp_sale WHERE {_LIVE}),
+r AS (SELECT lower(rtrim(rep_name)) AS k, min(rep_code) AS rep_code, arg_min(commission_rate, rep_code) AS commission_rate
+      FROM sales_reps GROUP BY 1)
+SELECT l.id AS line_id, l.sale_id, r.rep_code, l.line_total, coalesce(r.commission_rate, 0) AS commission_rate,
+       round(l.line_total * coalesce(r.commission_rate, 0), 2) AS commission
+FROM l JOIN s ON s.id = l.sale_id LEFT JOIN r ON r.k = lower(rtrim(s.sales_representative))
+"""
+
+SALES_WITH_SHIPPING_SQL = f"""
+WITH cur AS (SELECT * FROM shop_orders
+             QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, _fivetran_synced DESC) = 1),
+o AS (SELECT id, coalesce(total_shipping_price_set, 0) AS shipping FROM cur WHERE {_LIVE}),
+l AS (SELECT DISTINCT id, order_id, quantity, price, total_discount FROM shop_order_lines),
+j AS (SELECT l.*, o.shipping, min(l.id) OVER (PARTITION BY l.order_id) AS first_id FROM l JOIN o ON o.id = l.order_id)
+SELECT id AS line_id, order_id, CAST(quantity * price - coalesce(total_discount, 0) AS DECIMAL(18,2)) AS line_amount,
+       CASE WHEN id = first_id THEN shipping ELSE 0 END AS shipping_cost,
+       CAST(quantity * price - coalesce(total_discount, 0) AS DECIMAL(18,2)) + CASE WHEN id = first_id THEN shipping ELSE 0 END AS total_with_shipping
+FROM j
+"""
+
+EXTEND_CUSTOMER_DIMENSION_SQL = f"""
+SELECT id AS customer_id, name AS customer_name, coalesce(tax_rule = 'Exempt', false) AS tax_exempt,
+       'STANDARD' AS segment_code
+FROM erp_customer WHERE {_LIVE}
+"""
+
+RECONCILE_ORDERS_SQL = f"""
+WITH inv AS (SELECT trim(reference) AS ref, sum(total) AS invoiced_total FROM ledger_invoices
+             WHERE {_LIVE} AND type = 'ACCREC' GROUP BY 1),
+cur AS (SELECT * FROM shop_orders
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, _fivetran_synced DESC) = 1),
+o AS (SELECT 'erp' AS source_system, order_number AS source_ref, order_total, trim(order_number) AS k FROM erp_sale WHERE {_LIVE}
+      UNION ALL SELECT 'shop', name, total_price, trim(name) FROM cur WHERE {_LIVE}),
+linked AS (SELECT o.source_system, o.source_ref, o.order_total, inv.invoiced_total FROM o LEFT JOIN inv ON inv.ref = o.k),
+unlinked AS (SELECT 'ledger_only' AS source_system, ref AS source_ref, NULL::DECIMAL(18,2) AS order_total, invoiced_total
+         FROM inv WHERE ref IS NULL OR ref NOT IN (SELECT k FROM o WHERE k IS NOT NULL))
+SELECT *, order_total - invoiced_total AS difference,
+       CASE WHEN source_system = 'ledger_only' THEN 'invoice_only' WHEN invoiced_total IS NULL THEN 'not_invoiced'
+            WHEN order_total - invoiced_total = 0 THEN 'matched' ELSE 'amount_mismatch' END AS status
+FROM (SELECT * FROM linked UNION ALL SELECT * FROM unlinked)
+"""
+
+SALES_WITH_CUSTOMER_SQL = f"""
+SELECT s.id, s.order_number, s.order_date, s.order_total, s.customer_id, c.name AS customer_name
+FROM erp_sale s LEFT JOIN erp_customer c ON c.id = s.customer_id WHERE coalesce(s._fivetran_deleted, false) = false
+"""
+
+CUSTOMER_PURCHASE_HISTORY_SQL = f"""
+WITH s AS (SELECT customer_id, count(*) AS n, sum(order_total) AS v, max(order_date) AS l FROM erp_sale GROUP BY 1)
+SELECT c.id AS customer_id, c.name AS customer_name, c.credit_limit, c.is_on_credit_hold, coalesce(s.n, 0) AS order_count,
+       coalesce(s.v, 0) AS total_value, s.l AS last_order_date
+FROM erp_customer c LEFT JOIN s ON s.customer_id = c.id WHERE coalesce(c._fivetran_deleted, false) = false
+"""
+
+SALES_TAX_SQL = f"""
+SELECT id, location, coalesce(order_total_before_tax, 0) AS amount, CAST(0.0725 AS DECIMAL(6,4)) AS tax_rate,
+       round(coalesce(order_total_before_tax, 0) * CAST(0.0725 AS DECIMAL(6,4)), 2) AS tax
+FROM erp_sale WHERE {_LIVE} AND order_date >= TIMESTAMP '2024-01-01 00:00:00'
+"""

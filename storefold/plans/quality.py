@@ -254,3 +254,141 @@ def source_freshness(
 ) -> DataFrame:
     return checks.source_freshness(tables, as_of, warn_hours=warn_hours, error_hours=error_hours)
 
+
+
+# Reference SQL (DuckDB dialect) for the data tests.
+QUALITY_REPORT_SQL = """
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (
+  SELECT 'erp_customer_id_unique' AS rule_id, 'erp_customer' AS table_name,
+         (SELECT count(*) FROM (SELECT id FROM erp_customer WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'erp_product_id_unique', 'erp_product',
+         (SELECT count(*) FROM (SELECT id FROM erp_product WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
+  UNION ALL SELECT 'erp_sale_id_unique', 'erp_sale',
+         (SELECT count(*) FROM (SELECT id FROM erp_sale WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
+  UNION ALL SELECT 'ledger_invoices_id_unique', 'ledger_invoices',
+         (SELECT count(*) FROM (SELECT invoice_id FROM ledger_invoices WHERE invoice_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'erp_sale_customer_not_null', 'erp_sale', (SELECT count(*) FROM erp_sale WHERE customer_id IS NULL)
+  UNION ALL SELECT 'erp_sale_line_sale_id_not_null', 'erp_sale_line', (SELECT count(*) FROM erp_sale_line WHERE sale_id IS NULL)
+  UNION ALL SELECT 'erp_sale_line_sale_exists', 'erp_sale_line',
+         (SELECT count(*) FROM erp_sale_line WHERE sale_id IS NOT NULL AND sale_id NOT IN (SELECT id FROM erp_sale WHERE id IS NOT NULL))
+  UNION ALL SELECT 'shop_order_lines_order_exists', 'shop_order_lines',
+         (SELECT count(*) FROM shop_order_lines WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT id FROM shop_orders WHERE id IS NOT NULL))
+  UNION ALL SELECT 'erp_sale_total_positive', 'erp_sale', (SELECT count(*) FROM erp_sale WHERE order_total < 0)
+  UNION ALL SELECT 'ledger_invoices_type_accepted', 'ledger_invoices',
+         (SELECT count(*) FROM ledger_invoices WHERE type NOT IN ('ACCREC', 'ACCPAY'))
+  UNION ALL SELECT 'shop_orders_financial_status_accepted', 'shop_orders',
+         (SELECT count(*) FROM shop_orders WHERE financial_status NOT IN
+           ('pending', 'authorized', 'paid', 'partially_paid', 'partially_refunded', 'refunded', 'voided'))
+)
+"""
+
+CHECK_UNIQUE_SALE_LINE_IDS_SQL = """
+SELECT id, count(*) AS n_rows FROM erp_sale_line WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+CHECK_ACCEPTED_RANGE_QUANTITY_SQL = """
+SELECT id, sale_id, quantity FROM erp_sale_line WHERE quantity < 0 OR quantity > 10000
+"""
+
+CHECK_AT_LEAST_ONE_EMAIL_SQL = """
+SELECT location, count(*) AS n_rows FROM erp_customer GROUP BY location HAVING count(email) = 0
+UNION ALL SELECT NULL, 0 WHERE (SELECT count(*) FROM erp_customer) = 0
+"""
+
+CHECK_CARDINALITY_SALE_LINES_SQL = """
+WITH l AS (SELECT sale_id, count(*) AS n FROM erp_sale_line WHERE sale_id IS NOT NULL GROUP BY 1),
+r AS (SELECT sale_id, count(*) AS n FROM (SELECT DISTINCT * FROM erp_sale_line) WHERE sale_id IS NOT NULL GROUP BY 1)
+SELECT 'left_only' AS side, * FROM (SELECT * FROM l EXCEPT SELECT * FROM r)
+UNION ALL SELECT 'right_only', * FROM (SELECT * FROM r EXCEPT SELECT * FROM l)
+"""
+
+CHECK_EQUAL_ROWCOUNT_SHOP_LINES_SQL = """
+WITH a AS (SELECT order_id, count(*) AS a FROM shop_order_lines GROUP BY 1),
+b AS (SELECT order_id, count(DISTINCT id) AS b FROM shop_order_lines GROUP BY 1)
+SELECT coalesce(a.order_id, b.order_id) AS order_id, coalesce(a, 0) AS a, coalesce(b, 0) AS b,
+       abs(coalesce(a, 0) - coalesce(b, 0)) AS diff
+FROM a FULL JOIN b ON a.order_id IS NOT DISTINCT FROM b.order_id WHERE coalesce(a, 0) <> coalesce(b, 0)
+"""
+
+CHECK_SALE_TOTALS_EXPRESSION_SQL = """
+SELECT id, order_total, order_total_before_tax, order_tax FROM erp_sale
+WHERE order_total <> order_total_before_tax + order_tax
+"""
+
+CHECK_FEWER_ROWS_THAN_SQL = """
+WITH c AS (SELECT (SELECT count(DISTINCT id) FROM shop_orders) AS a, (SELECT count(*) FROM shop_orders) AS b)
+SELECT a, b, CASE WHEN a > b THEN a - b WHEN a = b THEN 1 ELSE 0 END AS failures FROM c
+"""
+
+CHECK_NOT_ACCEPTED_CURRENCY_SQL = """
+SELECT base_currency, count(*) AS n_rows FROM erp_sale
+WHERE base_currency IS NOT NULL AND base_currency <> upper(trim(base_currency)) GROUP BY 1
+"""
+
+CHECK_NOT_EMPTY_STRING_SQL = """
+SELECT * FROM (
+  SELECT 'erp_customer' AS table_name, 'email' AS column_name, count(*) AS n_rows FROM erp_customer WHERE trim(email) = ''
+  UNION ALL SELECT 'erp_customer', 'phone', count(*) FROM erp_customer WHERE trim(phone) = ''
+  UNION ALL SELECT 'shop_customers', 'email', count(*) FROM shop_customers WHERE trim(email) = ''
+  UNION ALL SELECT 'shop_customers', 'phone', count(*) FROM shop_customers WHERE trim(phone) = ''
+) WHERE n_rows > 0
+"""
+
+CHECK_NOT_NULL_PROPORTION_SQL = """
+SELECT * FROM (
+  SELECT 'erp_customer' AS table_name, count(email) * 1.0 / count(*) AS share FROM erp_customer HAVING count(*) > 0
+  UNION ALL SELECT 'shop_customers', count(email) * 1.0 / count(*) FROM shop_customers HAVING count(*) > 0
+  UNION ALL SELECT 'ledger_contacts', count(email_address) * 1.0 / count(*) FROM ledger_contacts HAVING count(*) > 0
+) WHERE share < 0.8 OR share > 1
+"""
+
+CHECK_RECENCY_SQL = """
+SELECT * FROM (
+  SELECT 'erp_sale' AS table_name, max(order_date) AS newest FROM erp_sale
+  UNION ALL SELECT 'shop_orders', max(created_at) FROM shop_orders
+  UNION ALL SELECT 'ledger_invoices', CAST(max(date) AS TIMESTAMP) FROM ledger_invoices
+) WHERE newest < TIMESTAMP '2025-08-31 00:00:00'
+"""
+
+CHECK_RELATIONSHIPS_WHERE_SQL = """
+SELECT id, sale_id FROM erp_sale_line
+WHERE sale_id IS NOT NULL AND _fivetran_synced <= TIMESTAMP '2025-09-01 00:00:00'
+  AND sale_id NOT IN (SELECT id FROM erp_sale WHERE coalesce(_fivetran_deleted, false) = false AND id IS NOT NULL)
+"""
+
+CHECK_SEQUENTIAL_ORDER_NUMBERS_SQL = """
+WITH v AS (SELECT DISTINCT order_number, created_at FROM shop_orders),
+l AS (SELECT order_number, lag(order_number) OVER (ORDER BY created_at, order_number) AS previous_order_number FROM v)
+SELECT * FROM l WHERE previous_order_number IS NOT NULL AND order_number <> previous_order_number + 1
+"""
+
+CHECK_UNIQUE_COMBINATION_SQL = """
+SELECT sale_id, product_id, line_total, count(*) AS n_rows FROM erp_sale_line
+GROUP BY sale_id, product_id, line_total HAVING count(*) > 1
+"""
+
+CHECK_NOT_CONSTANT_SQL = """
+SELECT location, max(status) AS status FROM erp_sale GROUP BY location HAVING count(DISTINCT status) = 1
+"""
+
+SOURCE_FRESHNESS_SQL = """
+WITH m AS (
+  SELECT 'erp_customer' AS table_name, max(_fivetran_synced) AS max_loaded_at FROM erp_customer
+  UNION ALL SELECT 'erp_product', max(_fivetran_synced) FROM erp_product
+  UNION ALL SELECT 'erp_sale', max(_fivetran_synced) FROM erp_sale
+  UNION ALL SELECT 'erp_sale_line', max(_fivetran_synced) FROM erp_sale_line
+  UNION ALL SELECT 'erp_stock_movement', max(_fivetran_synced) FROM erp_stock_movement
+  UNION ALL SELECT 'shop_customers', max(_fivetran_synced) FROM shop_customers
+  UNION ALL SELECT 'shop_variants', max(_fivetran_synced) FROM shop_variants
+  UNION ALL SELECT 'shop_orders', max(_fivetran_synced) FROM shop_orders
+  UNION ALL SELECT 'shop_order_lines', max(_fivetran_synced) FROM shop_order_lines
+  UNION ALL SELECT 'ledger_contacts', max(_fivetran_synced) FROM ledger_contacts
+  UNION ALL SELECT 'ledger_invoices', max(_fivetran_synced) FROM ledger_invoices
+)
+SELECT table_name, max_loaded_at,
+       CAST(floor(epoch_us(TIMESTAMP '2025-09-01 00:00:00' - max_loaded_at) / 3600000000.0) AS BIGINT) AS age_hours,
+       CASE WHEN max_loaded_at IS NULL THEN 'error'
+            WHEN max_loaded_at < TIMESTAMP '2025-09-01 00:00:00' - INTERVAL 48 HOUR THEN 'error'
+            WHEN max_loaded_at < TIMESTAMP '2025-09-01 00:00:00' - INTERVAL 24 HOUR THEN 'warn' ELSE 'pass' END AS status
+FROM m
+"""

@@ -149,3 +149,101 @@ def align_product_schema(erp_product: DataFrame) -> DataFrame:
     return transforms.align_schema(
         erp_product, TENANT_PRODUCT_COLUMNS, rename={"retail_price": "price_tier_1"}
     )
+
+
+# Reference SQL (DuckDB dialect) for the shaping jobs.
+SALE_LINE_DEDUP_SQL = """
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _fivetran_synced DESC) AS rn
+                            FROM erp_sale_line) WHERE rn = 1
+"""
+
+PIVOT_CHANNEL_REVENUE_SQL = """
+SELECT strftime(order_date, '%Y-%m') AS year_month,
+       sum(CASE WHEN source_channel = 'Wholesale' THEN coalesce(order_total, 0) ELSE 0 END) AS wholesale,
+       sum(CASE WHEN source_channel = 'Retail Store' THEN coalesce(order_total, 0) ELSE 0 END) AS retail_store,
+       sum(CASE WHEN source_channel = 'Online' THEN coalesce(order_total, 0) ELSE 0 END) AS online,
+       sum(CASE WHEN source_channel = 'Marketplace' THEN coalesce(order_total, 0) ELSE 0 END) AS marketplace
+FROM erp_sale WHERE coalesce(_fivetran_deleted, false) = false AND order_date IS NOT NULL GROUP BY 1
+"""
+
+SALE_LINE_SURROGATE_KEYS_SQL = """
+SELECT md5(coalesce(sale_id, '_dbt_utils_surrogate_key_null_') || '-' || coalesce(product_id, '_dbt_utils_surrogate_key_null_')
+           || '-' || coalesce(sku, '_dbt_utils_surrogate_key_null_')) AS line_key, id, sale_id, product_id, sku
+FROM erp_sale_line
+"""
+
+UNPIVOT_CUSTOMER_ATTRIBUTES_SQL = """
+SELECT id, 'status' AS field_name, status AS value FROM erp_customer
+UNION ALL SELECT id, 'location', location FROM erp_customer
+UNION ALL SELECT id, 'price_tier', price_tier FROM erp_customer
+UNION ALL SELECT id, 'payment_term', payment_term FROM erp_customer
+UNION ALL SELECT id, 'currency', currency FROM erp_customer
+UNION ALL SELECT id, 'is_on_credit_hold', CAST(is_on_credit_hold AS VARCHAR) FROM erp_customer
+"""
+
+TOP_COLUMN_VALUES_SQL = """
+SELECT source_channel AS value, count(*) AS n_rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, source_channel ASC NULLS LAST) AS INTEGER) AS rank
+FROM erp_sale GROUP BY source_channel
+"""
+
+NULL_SAFE_MEASURES_SQL = """
+SELECT id, coalesce(order_total_before_tax, 0) + coalesce(order_tax, 0) AS total_check,
+       coalesce(order_total_before_tax, 0) - coalesce(cogs_amount, 0) AS profit,
+       CASE WHEN order_total_before_tax <> 0 THEN CAST(cogs_amount AS DOUBLE) / CAST(order_total_before_tax AS DOUBLE) END AS cogs_ratio
+FROM erp_sale
+"""
+
+ORDER_VALUE_HISTOGRAM_SQL = """
+WITH cur AS (SELECT * FROM shop_orders
+             QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, _fivetran_synced DESC) = 1)
+SELECT CASE WHEN total_price IS NULL THEN NULL WHEN total_price < 0 THEN 0 WHEN total_price >= 10000 THEN 21
+            ELSE CAST(floor(total_price / 500) AS BIGINT) + 1 END AS bucket, count(*) AS n_orders
+FROM cur WHERE coalesce(_fivetran_deleted, false) = false GROUP BY 1
+"""
+
+NULLCHECK_CUSTOMERS_SQL = """
+SELECT id, nullif(name, '') AS name, nullif(email, '') AS email, nullif(phone, '') AS phone,
+       nullif(status, '') AS status, nullif(tags, '') AS tags
+FROM erp_customer
+"""
+
+CONFORM_CUSTOMERS_SQL = """
+SELECT 'erp' AS source_system, id AS source_id, CASE WHEN coalesce(name, '') = '' THEN 'Unknown Customer' ELSE name END AS customer_name,
+       email, phone, credit_limit, coalesce(lower(trim(status)) = 'active', false) AS is_active
+FROM erp_customer WHERE coalesce(_fivetran_deleted, false) = false
+UNION ALL
+SELECT 'shop', CAST(id AS VARCHAR),
+       CASE WHEN coalesce(concat_ws(' ', first_name, last_name), '') = '' THEN 'Unknown Customer'
+            ELSE concat_ws(' ', first_name, last_name) END,
+       email, phone, 0, coalesce(state = 'enabled', false)
+FROM shop_customers WHERE coalesce(_fivetran_deleted, false) = false
+UNION ALL
+SELECT 'ledger', contact_id, CASE WHEN coalesce(name, '') = '' THEN 'Unknown Customer' ELSE name END,
+       email_address, phone, 0, coalesce(contact_status = 'ACTIVE', false)
+FROM ledger_contacts WHERE coalesce(_fivetran_deleted, false) = false
+"""
+
+ALIGN_PRODUCT_SCHEMA_SQL = """
+SELECT id, sku, name, category, brand, price_tier_1 AS retail_price, false AS tax_exempt, 'ALL' AS season,
+       1 AS min_order_qty
+FROM erp_product
+"""
+
+UNION_RELATIONS_SQL = """
+SELECT 'erp_sale_line' AS _source_relation, id, sale_id, product_id, sku, quantity, unit_price, discount_amount,
+       line_total, _fivetran_synced, NULL::BIGINT AS order_id, NULL::BIGINT AS variant_id, NULL AS title,
+       NULL::DECIMAL(18,2) AS price, NULL::DECIMAL(18,2) AS total_discount
+FROM erp_sale_line
+UNION ALL
+SELECT 'shop_order_lines', CAST(id AS VARCHAR), NULL, CAST(product_id AS VARCHAR), sku,
+       CAST(quantity AS DECIMAL(18,4)), NULL, NULL, NULL, _fivetran_synced, order_id, variant_id, title, price, total_discount
+FROM shop_order_lines
+"""
+
+URL_BREAKDOWN_SQL = """
+WITH u AS (SELECT url, regexp_replace(url, '^(https?://|android-app://)', '') AS rest FROM pages)
+SELECT regexp_extract(rest, '^([^/?]*)', 1) AS host, regexp_extract(rest, '^[^/?]*/([^?#]*)', 1) AS path,
+       nullif(regexp_extract(url, '[?&]utm_source=([^&#]*)', 1), '') AS param, count(*) AS n_pages
+FROM u GROUP BY 1, 2, 3
+"""
