@@ -23,7 +23,13 @@ from storefold.functions.columns import (
     zero_if_null,
 )
 from storefold.settings import DEFAULT_AS_OF
-from storefold.plans.unify import PAID_STATUSES, PENDING_STATUSES
+from storefold.plans.unify import (
+    PAID_STATUSES,
+    PENDING_STATUSES,
+    SALES_TRANSACTIONS_SQL,
+    UNIFIED_CUSTOMERS_SQL,
+    UNIFIED_PRODUCTS_SQL,
+)
 
 DEC28 = "decimal(28,2)"
 
@@ -476,14 +482,8 @@ def clean_product_dim(erp_product: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
 
 
 # Reference SQL (DuckDB dialect) for the marts; the test suite compares with it.
-def _st_sql() -> str:
-    from storefold.plans.unify import SALES_TRANSACTIONS_SQL
-
-    return SALES_TRANSACTIONS_SQL
-
-
 DAILY_SALES_FACT_SQL = f"""
-WITH t AS ({_st_sql()})
+WITH t AS ({SALES_TRANSACTIONS_SQL})
 SELECT transaction_date AS sale_date, source_system, currency_code,
        year(transaction_date) AS sale_year, month(transaction_date) AS sale_month,
        strftime(transaction_date, '%A') AS day_of_week, day(transaction_date) AS day_of_month,
@@ -531,8 +531,8 @@ SELECT *, sum(total_revenue) OVER (ORDER BY order_day ROWS BETWEEN UNBOUNDED PRE
 FROM d
 """
 
-DIM_CUSTOMERS_SQL = """
-WITH uc AS ({uc}), t AS ({st}),
+DIM_CUSTOMERS_SQL = f"""
+WITH uc AS ({UNIFIED_CUSTOMERS_SQL}), t AS ({SALES_TRANSACTIONS_SQL}),
 agg AS (
   SELECT source_system || '_' || customer_id AS customer_key, sum(total_amount) AS v,
          count(DISTINCT transaction_id) AS n, min(transaction_date) AS f, max(transaction_date) AS l
@@ -557,17 +557,7 @@ SELECT customer_key, source_system, customer_name, email, tv AS total_value, tn
 FROM j
 """
 
-
-def _dim_customers_sql() -> str:
-    from storefold.plans.unify import SALES_TRANSACTIONS_SQL, UNIFIED_CUSTOMERS_SQL
-
-    return DIM_CUSTOMERS_SQL.format(uc=UNIFIED_CUSTOMERS_SQL, st=SALES_TRANSACTIONS_SQL)
-
-
-def _dim_products_sql() -> str:
-    from storefold.plans.unify import UNIFIED_PRODUCTS_SQL
-
-    return f"""
+DIM_PRODUCTS_SQL = f"""
 WITH up AS ({UNIFIED_PRODUCTS_SQL})
 SELECT product_key, product_name, coalesce(product_category, 'Uncategorized') AS product_category,
        selling_price, coalesce(stock_quantity, 0) AS stock_quantity,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefold.functions.columns import date_lit
+from storefold.plans.unify import SALES_TRANSACTIONS_SQL, UNIFIED_CUSTOMERS_SQL, UNIFIED_PRODUCTS_SQL
 from storefold.settings import DEFAULTS, Settings
 
 DEC28 = "decimal(28,2)"
@@ -168,27 +169,11 @@ def business_summary(
 
 
 # Reference SQL (DuckDB dialect) for the reporting views.
-def _uc_sql() -> str:
-    from storefold.plans.unify import UNIFIED_CUSTOMERS_SQL
-
-    return UNIFIED_CUSTOMERS_SQL
-
-
-def _up_sql() -> str:
-    from storefold.plans.unify import UNIFIED_PRODUCTS_SQL
-
-    return UNIFIED_PRODUCTS_SQL
-
-
-def _st_sql() -> str:
-    from storefold.plans.unify import SALES_TRANSACTIONS_SQL
-
-    return SALES_TRANSACTIONS_SQL
 
 
 CUSTOMER_OVERVIEW_SQL = f"""
 WITH u AS (SELECT customer_key, customer_name, email, coalesce(total_orders, 0) AS n,
-                  coalesce(lifetime_value, 0) AS v FROM ({_uc_sql()})
+                  coalesce(lifetime_value, 0) AS v FROM ({UNIFIED_CUSTOMERS_SQL})
            WHERE email IS NOT NULL AND customer_name IS NOT NULL)
 SELECT customer_key, customer_name, email, n AS total_orders, v AS lifetime_value,
        CASE WHEN n = 0 THEN 'New Customer' WHEN n <= 5 THEN 'Regular Customer'
@@ -203,11 +188,11 @@ SELECT source_system, transaction_id, customer_id, transaction_date, status, tot
        CASE WHEN total_amount < 50 THEN 'Small Order' WHEN total_amount <= 200 THEN 'Medium Order'
             WHEN total_amount <= 1000 THEN 'Large Order' ELSE 'Premium Order' END AS order_size,
        CASE WHEN customer_id IS NULL THEN 'Missing Customer' ELSE 'Valid' END AS data_quality_flag
-FROM ({_st_sql()}) WHERE transaction_date >= DATE '2020-01-01' AND total_amount > 0
+FROM ({SALES_TRANSACTIONS_SQL}) WHERE transaction_date >= DATE '2020-01-01' AND total_amount > 0
 """
 
 INVENTORY_STATUS_SQL = f"""
-WITH p AS (SELECT *, coalesce(stock_quantity, 0) AS stock FROM ({_up_sql()})
+WITH p AS (SELECT *, coalesce(stock_quantity, 0) AS stock FROM ({UNIFIED_PRODUCTS_SQL})
            WHERE product_name IS NOT NULL AND sku IS NOT NULL)
 SELECT product_key, product_name, sku, stock,
        CASE WHEN cost_price > 0 THEN round(CAST((selling_price - cost_price) * 100.0 / cost_price AS DECIMAL(38,6)), 2)
@@ -224,12 +209,12 @@ BUSINESS_SUMMARY_SQL = f"""
 WITH s AS (SELECT count(*) AS total_transactions, sum(total_amount) AS total_revenue,
                   avg(total_amount) AS avg_transaction_value, count(DISTINCT customer_id) AS unique_customers,
                   min(transaction_date) AS first_sale_date, max(transaction_date) AS last_sale_date
-           FROM ({_st_sql()}) WHERE transaction_date >= DATE '2025-09-01' - INTERVAL 365 DAY),
+           FROM ({SALES_TRANSACTIONS_SQL}) WHERE transaction_date >= DATE '2025-09-01' - INTERVAL 365 DAY),
 c AS (SELECT count(*) AS total_customers, count(*) FILTER (WHERE total_orders > 0) AS customers_with_orders,
-             sum(lifetime_value) AS total_customer_value FROM ({_uc_sql()})),
+             sum(lifetime_value) AS total_customer_value FROM ({UNIFIED_CUSTOMERS_SQL})),
 p AS (SELECT count(*) AS total_products, count(*) FILTER (WHERE stock_quantity > 0) AS products_in_stock,
              count(*) FILTER (WHERE stock_quantity IS NULL OR stock_quantity = 0) AS products_out_of_stock,
-             sum(stock_quantity * cost_price) AS inventory_value_cost FROM ({_up_sql()}))
+             sum(stock_quantity * cost_price) AS inventory_value_cost FROM ({UNIFIED_PRODUCTS_SQL}))
 SELECT s.*, c.*, p.*,
        CASE WHEN total_customers > 0 THEN round(customers_with_orders * 100.0 / total_customers, 2) ELSE 0 END AS activation_rate,
        CASE WHEN total_products > 0 THEN round(products_out_of_stock * 100.0 / total_products, 2) ELSE 0 END AS out_of_stock_rate,

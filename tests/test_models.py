@@ -8,37 +8,32 @@ from pyspark.sql import functions as F
 
 import oracle
 from storefold import jobs
-from storefold.plans import marts, staging, unify
-
-REFERENCE_SQL = {
-    "stg_erp_customers": staging.STG_ERP_CUSTOMERS_SQL,
-    "stg_erp_products": staging.STG_ERP_PRODUCTS_SQL,
-    "stg_erp_sales": staging.STG_ERP_SALES_SQL,
-    "stg_erp_sale_lines": staging.STG_ERP_SALE_LINES_SQL,
-    "stg_shop_customers": staging.STG_SHOP_CUSTOMERS_SQL,
-    "stg_shop_orders": staging.STG_SHOP_ORDERS_SQL,
-    "stg_shop_order_lines": staging.STG_SHOP_ORDER_LINES_SQL,
-    "stg_shop_products": staging.STG_SHOP_PRODUCTS_SQL,
-    "stg_ledger_contacts": staging.STG_LEDGER_CONTACTS_SQL,
-    "stg_ledger_invoices": staging.STG_LEDGER_INVOICES_SQL,
-    "sales_transactions": unify.SALES_TRANSACTIONS_SQL,
-    "unified_customers": unify.UNIFIED_CUSTOMERS_SQL,
-    "unified_products": unify.UNIFIED_PRODUCTS_SQL,
-    "customer_orders": unify.CUSTOMER_ORDERS_SQL,
-    "daily_sales_fact": marts.DAILY_SALES_FACT_SQL,
-    "customer_analytics": marts.CUSTOMER_ANALYTICS_SQL,
-    "daily_revenue": marts.DAILY_REVENUE_SQL,
-    "dim_customers": marts._dim_customers_sql(),
-    "dim_products": marts._dim_products_sql(),
-    "dim_sales_rep": marts.DIM_SALES_REP_SQL,
-    "fct_sales": marts.FCT_SALES_SQL,
-    "fct_sales_simple": marts.FCT_SALES_SIMPLE_SQL,
-    "clean_sales_fact": marts.CLEAN_SALES_FACT_SQL,
-    "dim_customers_v2": marts.DIM_CUSTOMERS_V2_SQL,
-    "dim_products_v2": marts.DIM_PRODUCTS_V2_SQL,
-    "clean_customer_dim": marts.CLEAN_CUSTOMER_DIM_SQL,
-    "clean_product_dim": marts.CLEAN_PRODUCT_DIM_SQL,
-}
+from storefold.plans import (
+    audits,
+    identity,
+    inventory,
+    marts,
+    measures,
+    patterns,
+    quality,
+    reports,
+    shaping,
+    staging,
+    unify,
+)
+
+PLAN_MODULES = [staging, unify, marts, reports, audits, inventory, quality, measures, shaping, patterns, identity]
+
+
+def _reference_sql():
+    """Every job that has reference SQL beside its code, as ``<JOB NAME>_SQL``."""
+    out = {}
+    for name in _all_jobs():
+        for module in PLAN_MODULES:
+            sql = getattr(module, f"{name.upper()}_SQL", None)
+            if sql:
+                out[name] = sql
+    return out
 
 
 def _all_jobs():
@@ -52,13 +47,27 @@ def _all_jobs():
     return out
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, data_dir, name):
-    sf = os.path.join(data_dir, "sf0.01")
-    cols, got = oracle.spark_rows(getattr(jobs, name)(spark, sf))
-    want = oracle.duck_rows(oracle.duck(sf), REFERENCE_SQL[name], cols)
-    assert got and want
-    assert oracle.diff(got, want) == []
+def test_reference_sql_covers_most_jobs():
+    assert len(_reference_sql()) >= 80
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_jobs_match_reference_sql(spark, data_dir, table_set):
+    """Every job with reference SQL returns exactly its rows; the odd set holds NULLs and repeats."""
+    sf = os.path.join(data_dir, table_set)
+    if not os.path.isdir(sf):
+        sf = os.path.join(os.path.dirname(data_dir.rstrip("/")), table_set)
+    con = oracle.duck(sf)
+    mismatches, non_empty = {}, 0
+    for name, sql in sorted(_reference_sql().items()):
+        cols, got = oracle.spark_rows(getattr(jobs, name)(spark, sf))
+        want = oracle.duck_rows(con, sql, cols)
+        non_empty += bool(got)
+        d = oracle.diff(got, want)
+        if d:
+            mismatches[name] = d
+    assert mismatches == {}
+    assert non_empty >= 70
 
 
 def test_daily_fact_keeps_transaction_totals(spark, data_dir):
