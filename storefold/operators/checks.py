@@ -48,6 +48,20 @@ def check_relationships(df: DataFrame, column: str, to: DataFrame, field: str) -
     )
 
 
+def count_orphans(df: DataFrame, column: str, to: DataFrame, field: str) -> DataFrame:
+    """One row, ``failures``: rows whose non-NULL key has no parent.
+
+    Child rows are first counted per key, so the anti-join meets one row per key on
+    each side however the child rows are spread over keys.
+    """
+    per_key = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    parents = to.select(F.col(field).alias("_parent_key")).distinct()
+    orphans = per_key.join(parents, F.col("_k") == F.col("_parent_key"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("failures"))
+
+
 def check_relationships_where(
     df: DataFrame,
     column: str,

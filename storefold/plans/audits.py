@@ -16,16 +16,29 @@ DEC28 = "decimal(28,2)"
 
 
 def audit_sales_customers(erp_sale: DataFrame, erp_customer: DataFrame) -> DataFrame:
-    """Distinct sales and customers, orphan sales and the order date range."""
-    sales = erp_sale.where(is_kept_by_audit()).select("id", "customer_id", "order_date")
+    """Distinct sales and customers, orphan sales and the order date range.
+
+    Sales are first reduced to one row per customer id (map-side partial
+    aggregation), so the join with customers is one row per key on both sides and a
+    customer holding a large share of sales, or the NULL customer, cannot skew it.
+    """
+    per_customer = (
+        erp_sale.where(is_kept_by_audit())
+        .groupBy("customer_id")
+        .agg(
+            F.count("id").alias("_n"),  # sale ids are unique, so rows are distinct sales
+            F.min("order_date").alias("_first"),
+            F.max("order_date").alias("_last"),
+        )
+    )
     known = erp_customer.where(is_kept_by_audit()).select(F.col("id").alias("_cust")).distinct()
-    j = sales.join(known, sales["customer_id"] == known["_cust"], "left")
+    j = per_customer.join(known, per_customer["customer_id"] == known["_cust"], "left")
     return j.agg(
-        F.count_distinct("id").alias("distinct_sales"),
-        F.count_distinct("customer_id").alias("distinct_customers_in_sales"),
-        F.count_if(F.col("_cust").isNull()).alias("orphan_sales"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("distinct_sales"),
+        F.count("customer_id").alias("distinct_customers_in_sales"),
+        F.coalesce(F.sum(F.when(F.col("_cust").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_sales"),
+        F.min("_first").alias("first_order_date"),
+        F.max("_last").alias("last_order_date"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storefold.functions.columns import email_key, is_live, name_key, phone_key
 from storefold.operators.graph import connected_components
+from storefold.operators.joins import spread_null_key
 
 # Link rules from strongest to weakest.
 RULES = ["email", "name", "phone"]
@@ -20,10 +21,15 @@ def _erp_key_map(erp: DataFrame, key: str) -> DataFrame:
 
 
 def _link(src: DataFrame, maps: dict[str, DataFrame]) -> DataFrame:
-    """Attach the ERP master by email, else name, else phone, with the rule used."""
+    """Attach the ERP master by email, else name, else phone, with the rule used.
+
+    Records without a key get a unique non-matching join key, so the many NULL
+    emails or phones do not all shuffle into one partition.
+    """
     j = src
     for k, m in maps.items():
-        j = j.join(m, j[k] == m[f"_{k}"], "left").drop(f"_{k}")
+        probe = spread_null_key(F.col(k), F.concat_ws(":", "system", "source_id"))
+        j = j.join(m, probe == m[f"_{k}"], "left").drop(f"_{k}")
     erp_id = F.coalesce(*[F.col(f"_erp_{k}") for k in maps])
     rule = F.when(F.col("_erp_email").isNotNull(), "email").when(
         F.col("_erp_name").isNotNull(), "name"
@@ -138,7 +144,8 @@ def match_products(shop_variants: DataFrame, erp_product: DataFrame) -> DataFram
         _sku("sku").alias("sku"), _barcode("barcode").alias("barcode"), _title("product_title").alias("name"),
     )
     for k, m in maps.items():
-        j = j.join(m, j[k] == m[f"_{k}"], "left").drop(f"_{k}")
+        probe = spread_null_key(F.col(k), F.col("variant_id"))
+        j = j.join(m, probe == m[f"_{k}"], "left").drop(f"_{k}")
     return j.select(
         "variant_id",
         F.coalesce("_erp_sku", "_erp_barcode", "_erp_name").alias("erp_product_id"),

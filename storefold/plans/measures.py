@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefold.functions.columns import is_live, year_month
+from storefold.operators.joins import broadcast_if_small
 from storefold.plans import marts
 
 DEC28 = "decimal(28,2)"
@@ -168,8 +169,10 @@ def product_performance(erp_sale_line: DataFrame, erp_product: DataFrame, erp_sa
     lines = erp_sale_line.select("id", "sale_id", "product_id", "quantity", "line_total").distinct()
     live_sales = erp_sale.where(is_live()).select(F.col("id").alias("sale_id"))
     lines = lines.join(live_sales, "sale_id", "left_semi")
-    prods = erp_product.select(
-        F.col("id").alias("_pid"), "brand", F.col("price_tier_1").alias("_price")
+    # One product (freight) sits on a large share of lines; broadcasting the
+    # catalogue when it is small keeps that hot key out of the shuffle.
+    prods = broadcast_if_small(
+        erp_product.select(F.col("id").alias("_pid"), "brand", F.col("price_tier_1").alias("_price"))
     )
     j = lines.join(prods, lines["product_id"] == prods["_pid"], "left").select(
         F.col("_pid").alias("product_id"), "brand", "_price", "quantity", "line_total"

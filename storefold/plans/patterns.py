@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from storefold.functions.columns import date_lit, is_live, year_month
 from storefold.operators import ranking
+from storefold.operators.joins import broadcast_if_small
 from storefold.plans import marts, staging
 from storefold.plans.marts import rep_name_key
 from storefold.settings import DEFAULT_AS_OF, DEFAULTS, Settings
@@ -125,9 +126,11 @@ def live_sale_lines(erp_sale_line: DataFrame, erp_sale: DataFrame, *cols: str) -
 def sales_commission(erp_sale_line: DataFrame, erp_sale: DataFrame, sales_reps: DataFrame) -> DataFrame:
     """Commission per line from the sale's rep (matched by name) and the rep's rate."""
     lines = live_sale_lines(erp_sale_line, erp_sale, "sales_representative")
-    reps = sales_reps.groupBy(rep_name_key("rep_name").alias("_rep")).agg(
-        F.min_by("rep_code", "rep_code").alias("rep_code"),
-        F.min_by("commission_rate", "rep_code").alias("commission_rate"),
+    reps = broadcast_if_small(
+        sales_reps.groupBy(rep_name_key("rep_name").alias("_rep")).agg(
+            F.min_by("rep_code", "rep_code").alias("rep_code"),
+            F.min_by("commission_rate", "rep_code").alias("commission_rate"),
+        )
     )
     j = lines.join(reps, rep_name_key("sales_representative") == F.col("_rep"), "left")
     rate = F.coalesce(F.col("commission_rate"), F.lit(0)).cast("decimal(5,4)")
@@ -253,9 +256,8 @@ def customer_purchase_history(erp_customer: DataFrame, erp_sale: DataFrame) -> D
 def sales_tax(erp_sale: DataFrame, settings: Settings = DEFAULTS, rates: DataFrame | None = None) -> DataFrame:
     """Tax per live sale on or after the start date at the tenant's (or location's) rate.
 
-    ``rates`` is an optional (location, tax_rate) table, one row per location; the
-    join strategy is left to Catalyst, which broadcasts it only when its measured
-    size is under the broadcast threshold.
+    ``rates`` is an optional (location, tax_rate) table, one row per location; it
+    is broadcast only after a count confirms it is small.
     """
     since = F.lit(dt.datetime.combine(settings.tax_since, dt.time())).cast("timestamp_ntz")
     sales = erp_sale.where(is_live() & (F.col("order_date") >= since)).select(
@@ -264,7 +266,9 @@ def sales_tax(erp_sale: DataFrame, settings: Settings = DEFAULTS, rates: DataFra
     )
     default = F.lit(settings.tax_rate).cast("decimal(6,4)")
     if rates is not None:
-        sales = sales.join(rates.select("location", F.col("tax_rate").alias("_rate")), "location", "left")
+        sales = sales.join(
+            broadcast_if_small(rates.select("location", F.col("tax_rate").alias("_rate"))), "location", "left"
+        )
         rate = F.coalesce(F.col("_rate").cast("decimal(6,4)"), default)
     else:
         rate = default

@@ -86,20 +86,15 @@ def quality_report(
                     F.col(rule).cast("bigint").alias("failures"),
                 )
             )
-    parts.append(
-        _rule(
-            "erp_sale_line_sale_exists",
-            "erp_sale_line",
-            checks.check_relationships(erp_sale_line.select("sale_id"), "sale_id", erp_sale, "id"),
-        )
-    )
-    parts.append(
-        _rule(
-            "shop_order_lines_order_exists",
-            "shop_order_lines",
-            checks.check_relationships(shop_order_lines.select("order_id"), "order_id", shop_orders, "id"),
+    for rule, table, child, col, parent in [
+        ("erp_sale_line_sale_exists", "erp_sale_line", erp_sale_line, "sale_id", erp_sale),
+        ("shop_order_lines_order_exists", "shop_order_lines", shop_order_lines, "order_id", shop_orders),
+    ]:
+        parts.append(
+            checks.count_orphans(child, col, parent, "id").select(
+                F.lit(rule).alias("rule_id"), F.lit(table).alias("table_name"), "failures"
+            )
         )
-    )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
