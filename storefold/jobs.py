@@ -151,6 +151,12 @@ def dim_sales_rep(spark: SparkSession, source_dir: str, settings: Settings = DEF
     return marts.dim_sales_rep(t.sales_reps, t.erp_sale, settings.as_of)
 
 
+def dim_date(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Calendar dimension spanning the whole years that hold any sales transaction."""
+    bounds = marts.calendar_bounds(_transactions(_raw(spark, source_dir)))
+    return marts.dim_date(bounds, settings.as_of)
+
+
 def fct_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.fct_sales(_raw(spark, source_dir).erp_sale)
 

@@ -150,6 +150,11 @@ def audit_table_freshness(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def latest_sync(df: DataFrame, loaded_at: str = "_fivetran_synced") -> DataFrame:
+    """One row: the latest load time of a replica table."""
+    return df.agg(F.max(loaded_at).alias("latest_sync"))
+
+
 def audit_bills_to_pay(ledger_invoices: DataFrame) -> DataFrame:
     """Purchase-to-pay over ledger bills: bills, paid bills, suppliers, billed and paid."""
     bills = ledger_invoices.where(is_kept_by_audit() & (F.col("type") == "ACCPAY"))

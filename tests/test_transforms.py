@@ -80,3 +80,28 @@ def test_column_values_rank_and_limit(spark):
     got = [(r.value, r.n_rows, r.rank) for r in T.column_values(df, "v").orderBy("rank").collect()]
     assert got == [("b", 2, 1), (None, 2, 2), ("a", 1, 3), ("c", 1, 4)]
     assert T.column_values(df, "v", max_records=2).count() == 2
+
+
+def test_seed_load_and_latest_sync(spark, scratch):
+    from storefold.plans.audits import latest_sync
+    from storefold.sources.seeds import seed_load
+
+    with open(f"{scratch}/rates.csv", "w") as fh:
+        fh.write("location,tax_rate\nCape Town,0.1500\nDurban,\n")
+    rates = seed_load(spark, f"{scratch}/rates.csv", "location string, tax_rate decimal(6,4)")
+    assert [(r.location, r.tax_rate is None) for r in rates.collect()] == [("Cape Town", False), ("Durban", True)]
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 2),), (dt.datetime(2025, 1, 3),)], "_fivetran_synced timestamp_ntz")
+    assert latest_sync(df).first().latest_sync == dt.datetime(2025, 1, 3)
+
+
+def test_sales_tax_rate_table_overrides_default(spark, data_dir):
+    import os
+    from decimal import Decimal
+
+    from storefold.plans.patterns import sales_tax
+
+    sales = spark.read.parquet(os.path.join(data_dir, "sf0.001", "erp_sale.parquet"))
+    rates = spark.createDataFrame([("Durban Store", Decimal("0.1500"))], "location string, tax_rate decimal(6,4)")
+    got = {r.location: r.tax_rate for r in sales_tax(sales, rates=rates).select("location", "tax_rate").distinct().collect()}
+    assert got["Durban Store"] == Decimal("0.1500")
+    assert all(v == Decimal("0.0725") for k, v in got.items() if k != "Durban Store")
