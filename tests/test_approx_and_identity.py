@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storefold import jobs

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from storefold.functions.columns import (
     email_key,
     is_kept_by_audit,
