@@ -39,16 +39,16 @@ def _raw(spark: SparkSession, source_dir: str) -> RawTables:
     return RawTables(spark, source_dir)
 
 
-def _transactions(t: RawTables) -> DataFrame:
-    return unify.sales_transactions(t.ledger_invoices, t.erp_sale, t.shop_orders)
+def _transactions(t: RawTables, settings: Settings = DEFAULTS) -> DataFrame:
+    return unify.sales_transactions(t.ledger_invoices, t.erp_sale, t.shop_orders, settings.systems)
 
 
-def _unified_customers(t: RawTables) -> DataFrame:
-    return unify.unified_customers(t.shop_customers, t.erp_customer, t.ledger_contacts)
+def _unified_customers(t: RawTables, settings: Settings = DEFAULTS) -> DataFrame:
+    return unify.unified_customers(t.shop_customers, t.erp_customer, t.ledger_contacts, settings.systems)
 
 
-def _unified_products(t: RawTables) -> DataFrame:
-    return unify.unified_products(t.erp_product, t.erp_stock_movement, t.shop_variants)
+def _unified_products(t: RawTables, settings: Settings = DEFAULTS) -> DataFrame:
+    return unify.unified_products(t.erp_product, t.erp_stock_movement, t.shop_variants, settings.systems)
 
 
 # ---------------------------------------------------------------- staging
@@ -139,7 +139,7 @@ def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     t = _raw(spark, source_dir)
-    return marts.dim_customers(_unified_customers(t), _transactions(t), settings.as_of)
+    return marts.dim_customers(_unified_customers(t, settings), _transactions(t, settings), settings.as_of)
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def dim_sales_rep(spark: SparkSession, source_dir: str, settings: Settings = DEF
 
 def dim_date(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Calendar dimension spanning the whole years that hold any sales transaction."""
-    bounds = marts.calendar_bounds(_transactions(_raw(spark, source_dir)))
+    bounds = marts.calendar_bounds(_transactions(_raw(spark, source_dir), settings))
     return marts.dim_date(bounds, settings.as_of)
 
 
@@ -193,17 +193,17 @@ def customer_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_performance(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    return reports.sales_performance(_transactions(_raw(spark, source_dir)), settings.since)
+    return reports.sales_performance(_transactions(_raw(spark, source_dir), settings), settings.since)
 
 
 def inventory_status(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    return reports.inventory_status(_unified_products(_raw(spark, source_dir)), settings)
+    return reports.inventory_status(_unified_products(_raw(spark, source_dir), settings), settings)
 
 
 def business_summary(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     t = _raw(spark, source_dir)
     return reports.business_summary(
-        _transactions(t), _unified_customers(t), _unified_products(t), settings
+        _transactions(t, settings), _unified_customers(t, settings), _unified_products(t, settings), settings
     )
 
 

@@ -30,13 +30,31 @@ def _with_calendar(df: DataFrame) -> DataFrame:
     )
 
 
+ALL_SYSTEMS = ("shop", "erp", "ledger")
+
+
+def _union_enabled(parts: dict[str, DataFrame], systems: tuple[str, ...]) -> DataFrame:
+    """Union the parts of the enabled systems, in the order given by ``parts``."""
+    chosen = [df for name, df in parts.items() if name in systems]
+    if not chosen:
+        raise ValueError("no source system enabled")
+    out = chosen[0]
+    for df in chosen[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def sales_transactions(
-    ledger_invoices: DataFrame, erp_sale: DataFrame, shop_orders: DataFrame
+    ledger_invoices: DataFrame,
+    erp_sale: DataFrame,
+    shop_orders: DataFrame,
+    systems: tuple[str, ...] = ALL_SYSTEMS,
 ) -> DataFrame:
     """Sales from all three systems as one table keyed by (source_system, transaction_id).
 
     Ledger sales invoices (type ACCREC), ERP sales and uncancelled current shop
     orders. There is deliberately no cross-system dedup and no currency conversion.
+    A tenant without one of the systems lists only the others in ``systems``.
     """
     zero = F.lit(0).cast("decimal(18,2)")
     ledger = ledger_invoices.where(is_live() & (F.col("type") == "ACCREC")).select(
@@ -85,11 +103,14 @@ def sales_transactions(
             F.col("_fivetran_synced").alias("last_synced_at"),
         )
     )
-    return _with_calendar(ledger.unionByName(erp).unionByName(shop))
+    return _with_calendar(_union_enabled({"ledger": ledger, "erp": erp, "shop": shop}, systems))
 
 
 def unified_customers(
-    shop_customers: DataFrame, erp_customer: DataFrame, ledger_contacts: DataFrame
+    shop_customers: DataFrame,
+    erp_customer: DataFrame,
+    ledger_contacts: DataFrame,
+    systems: tuple[str, ...] = ALL_SYSTEMS,
 ) -> DataFrame:
     """One customer list; per email one whole row survives, shop before ERP before ledger.
 
@@ -129,7 +150,7 @@ def unified_customers(
             empty_int.alias("total_orders"),
         )
     )
-    allc = shop.unionByName(erp).unionByName(ledger)
+    allc = _union_enabled({"shop": shop, "erp": erp, "ledger": ledger}, systems)
     priority = (
         F.when(F.col("source_system") == "shop", 1)
         .when(F.col("source_system") == "erp", 2)
@@ -176,7 +197,10 @@ def erp_stock_by_product(erp_stock_movement: DataFrame) -> DataFrame:
 
 
 def unified_products(
-    erp_product: DataFrame, erp_stock_movement: DataFrame, shop_variants: DataFrame
+    erp_product: DataFrame,
+    erp_stock_movement: DataFrame,
+    shop_variants: DataFrame,
+    systems: tuple[str, ...] = ALL_SYSTEMS,
 ) -> DataFrame:
     """ERP products and active shop variants in one list, without dedup."""
     stock = erp_stock_by_product(erp_stock_movement)
@@ -204,7 +228,7 @@ def unified_products(
         F.lit(None).cast("decimal(18,2)").alias("cost_price"),
         F.col("inventory_quantity").cast("decimal(28,4)").alias("stock_quantity"),
     )
-    both = erp.unionByName(shop)
+    both = _union_enabled({"erp": erp, "shop": shop}, systems)
     price, cost = F.col("selling_price"), F.col("cost_price")
     has_margin = (price > 0) & (cost > 0)
     margin = (price - cost).cast("decimal(18,2)")

@@ -33,20 +33,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class RawTables:
     """Lazy handles on the raw tables under ``root``.
 
-    Each attribute is a DataFrame over ``<root>/<name>.parquet``. Nothing is read
+    Each attribute is a DataFrame over ``<root>/<name>.parquet``; ``renames`` maps a
+    standard table name to a tenant's own name for it. Nothing is read
     until an action runs, so unused tables cost nothing and Catalyst prunes columns
     and pushes filters into each scan.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, renames: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
+        self.renames = dict(renames or {})
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, self.renames.get(name, name))
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        return table_path(self.root, self.renames.get(name, name))
 
     @cached_property
     def erp_customer(self) -> DataFrame:

@@ -165,3 +165,21 @@ def test_business_summary_on_empty_input(raw, spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r.total_transactions, r.total_customers, r.activation_rate, r.revenue_per_customer) == (0, 0, 0.0, 0.0)
+
+
+def test_disabled_system_is_left_out_of_the_unions(spark, data_dir):
+    from storefold.sources.raw import RawTables
+
+    t = RawTables(spark, os.path.join(data_dir, "sf0.001"))
+    tx = unify.sales_transactions(t.ledger_invoices, t.erp_sale, t.shop_orders, systems=("erp", "shop"))
+    assert {r.source_system for r in tx.select("source_system").distinct().collect()} == {"erp", "shop"}
+    up = unify.unified_products(t.erp_product, t.erp_stock_movement, t.shop_variants, systems=("erp",))
+    assert {r.source_system for r in up.select("source_system").distinct().collect()} == {"erp"}
+
+
+def test_tenant_table_renames(spark, data_dir, scratch):
+    from storefold.sources.raw import RawTables
+
+    spark.read.parquet(os.path.join(data_dir, "sf0.001", "erp_sale.parquet")).write.parquet(f"{scratch}/sales_orders.parquet")
+    t = RawTables(spark, scratch, renames={"erp_sale": "sales_orders"})
+    assert t.erp_sale.count() == spark.read.parquet(os.path.join(data_dir, "sf0.001", "erp_sale.parquet")).count()
