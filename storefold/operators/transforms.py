@@ -185,8 +185,8 @@ def column_values(
     if max_records is not None:
         # top-k: a partial group limit keeps at most k rows per task before the sort
         w = Window.orderBy(*order)
-        ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-        return ranked.where(F.col("rank") <= max_records)
+        ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_records)
+        return ranked.withColumn("rank", F.col("rank").cast("int"))
     return ranking.global_row_number(counts, order, "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
