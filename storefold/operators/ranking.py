@@ -57,19 +57,19 @@ def global_lag(df: DataFrame, order_by: list[str | Column], value: str, alias: s
     cols = _order_cols(order_by)
     tagged = with_range_id(df, cols, num_ranges)
     w = Window.partitionBy(PID).orderBy(*cols)
-    local = tagged.withColumn(alias, F.lag(value).over(w)).withColumn(
-        "_is_first", F.row_number().over(w) == 1
-    )
-    # The last row of every range, carried forward to the next non-empty range.
-    order_struct = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(cols)], F.col(value).alias("_v"))
-    last = tagged.groupBy(PID).agg(F.max(order_struct).alias("_last"))
-    carry = last.select(
-        PID, F.lag(F.col("_last._v")).over(Window.orderBy(PID)).alias("_prev_range_last")
+    local = (
+        tagged.withColumn(alias, F.lag(value).over(w))
+        .withColumn("_is_first", F.row_number().over(w) == 1)
+        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
     )
+    # The last value of every range, carried to the next non-empty range: one row
+    # per range, so the window over it and the broadcast are bounded.
+    last = local.where("_is_last").select(PID, F.col(value).alias("_v"))
+    carry = last.select(PID, F.lag("_v").over(Window.orderBy(PID)).alias("_prev_range_last"))
     return (
         local.join(F.broadcast(carry), PID, "left")
         .withColumn(alias, F.when(F.col("_is_first"), F.col("_prev_range_last")).otherwise(F.col(alias)))
-        .drop(PID, "_is_first", "_prev_range_last")
+        .drop(PID, "_is_first", "_is_last", "_prev_range_last")
     )
 
 

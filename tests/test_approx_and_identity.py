@@ -144,3 +144,29 @@ def test_late_row_monitor_matches_batch_count(spark, data_dir):
                 n, m = exp.get(k, (0, 0))
                 exp[k] = (n + 1, max(m, int(hours // 1)))
     assert got == exp
+
+
+def test_order_status_history_matches_python_replay(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.01")
+    rows = spark.read.parquet(f"{sf}/shop_orders.parquet").select(
+        "id", "updated_at", "_fivetran_synced", "financial_status", "fulfillment_status", "cancelled_at").collect()
+    versions = {}
+    for r in rows:
+        k = (r.id, r.updated_at)
+        if k not in versions or r._fivetran_synced > versions[k]._fivetran_synced:
+            versions[k] = r
+    by_id = {}
+    for (i, _), r in sorted(versions.items(), key=lambda kv: (kv[0][0], kv[0][1])):
+        by_id.setdefault(i, []).append(r)
+    expected = set()
+    for i, vs in by_id.items():
+        opened = []
+        for v in vs:
+            tracked = (v.financial_status, v.fulfillment_status, v.cancelled_at)
+            if not opened or opened[-1][0] != tracked:
+                opened.append((tracked, v.updated_at))
+        for n, (tracked, start) in enumerate(opened):
+            end = opened[n + 1][1] if n + 1 < len(opened) else None
+            expected.add((i, *tracked, start, end, end is None))
+    got = {tuple(r) for r in jobs.order_status_history(spark, sf).collect()}
+    assert got == expected
