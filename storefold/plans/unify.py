@@ -21,12 +21,13 @@ PENDING_STATUSES = ("pending", "SUBMITTED", "DRAFT")
 def _with_calendar(df: DataFrame) -> DataFrame:
     d = F.col("transaction_date")
     return df.select(
-        "*",
+        *[c for c in df.columns if c != "last_synced_at"],
         F.year(d).alias("transaction_year"),
         F.quarter(d).alias("transaction_quarter"),
         F.month(d).alias("transaction_month"),
         sunday_week(d).alias("transaction_week"),
         F.date_format(d, "yyyy-MM").alias("year_month"),
+        "last_synced_at",
     )
 
 
@@ -307,9 +308,9 @@ WITH cur AS (
          coalesce(total_shipping_price_set, 0), upper(currency), _fivetran_synced
   FROM cur WHERE {_LIVE} AND cancelled_at IS NULL
 )
-SELECT *, year(transaction_date) AS transaction_year, quarter(transaction_date) AS transaction_quarter,
+SELECT * EXCLUDE (last_synced_at), year(transaction_date) AS transaction_year, quarter(transaction_date) AS transaction_quarter,
        month(transaction_date) AS transaction_month, {_sunday_week_sql("transaction_date")} AS transaction_week,
-       strftime(transaction_date, '%Y-%m') AS year_month
+       strftime(transaction_date, '%Y-%m') AS year_month, last_synced_at
 FROM u
 """
 
