@@ -381,7 +381,11 @@ def _reporting_tables(t: RawTables, settings: Settings) -> dict[str, DataFrame]:
 def publish_bi_tables(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS,
                       target_root: str | None = None) -> DataFrame:
     root = target_root or new_work_dir(spark, "reporting")
-    return publish_tables(_reporting_tables(_raw(spark, source_dir), settings), root)
+    return publish_tables(
+        _reporting_tables(_raw(spark, source_dir), settings),
+        root,
+        partition_by={"clean_sales_fact": ["order_year", "order_month"]},
+    )
 
 
 # Export names of the reporting tables.

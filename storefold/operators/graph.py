@@ -12,11 +12,15 @@ whether any label changed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefold.session import new_work_dir
 
+log = logging.getLogger(__name__)
+
 
 def _delete(spark, path: str) -> None:
     jvm = spark.sparkContext._jvm
@@ -62,6 +66,7 @@ def connected_components(
             _delete(spark, previous)
         previous = path
         changed = current.where(F.col("label") != F.col("old")).limit(1).count()
+        log.info("connected components round %d: %s", n, "changed" if changed else "stable")
         label = current.select("record_id", "label")
         if changed == 0:
             return label.withColumnRenamed("label", "component_id")

@@ -40,25 +40,35 @@ def materialize(
     return df.sparkSession.read.format(fmt).load(path)
 
 
-def _write_all(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+def _write_all(
+    tables: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None
+) -> dict[str, str]:
     """Overwrite ``<root>/<name>`` for every table, submitting the writes together."""
     paths = {n: f"{root.rstrip('/')}/{n}" for n in tables}
+    partition_by = partition_by or {}
 
     def write(name: str) -> None:
-        tables[name].write.mode("overwrite").parquet(paths[name])
+        w = tables[name].write.mode("overwrite")
+        if name in partition_by:
+            w = w.partitionBy(*partition_by[name])
+        w.parquet(paths[name])
 
     with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
         list(pool.map(write, tables))
     return paths
 
 
-def publish_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
+def publish_tables(
+    tables: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None
+) -> DataFrame:
     """Replace each named table under ``root``; return (table_name, row_count).
 
-    Counts are read back from the written files, not from the inputs.
+    ``partition_by`` names directory partition columns per table (e.g. a fact by year
+    and month, so report queries on a period read only its files). Counts are read
+    back from the written files, not from the inputs.
     """
     spark = next(iter(tables.values())).sparkSession
-    paths = _write_all({n: df for n, df in tables.items()}, root)
+    paths = _write_all(dict(tables), root, partition_by)
     out = None
     for name, path in paths.items():
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
