@@ -608,7 +608,7 @@ SELECT id AS sale_id, customer_id, order_number, order_date, type AS sale_type,
        coalesce(order_total_before_tax, 0) AS subtotal, coalesce(cogs_amount, 0) AS cogs,
        coalesce(order_total_before_tax - cogs_amount, 0) AS gross_profit,
        CASE WHEN coalesce(order_total_before_tax, 0) > 0
-            THEN round(coalesce(order_total_before_tax - cogs_amount, 0) * 100.0 / order_total_before_tax, 2) ELSE 0 END AS gross_margin_percent,
+            THEN round(CAST(coalesce(order_total_before_tax - cogs_amount, 0) * 100.0 / order_total_before_tax AS DECIMAL(38,10)), 2) ELSE 0 END AS gross_margin_percent,
        strftime(order_date, '%Y%m%d') AS date_key, year(order_date) AS order_year, month(order_date) AS order_month,
        quarter(order_date) AS order_quarter, strftime(order_date, '%A') AS order_weekday
 FROM erp_sale WHERE coalesce(_fivetran_deleted, false) = false

@@ -222,7 +222,7 @@ STG_ERP_PRODUCTS_SQL = f"""
 SELECT id AS product_id, sku, name AS product_name, category, cost_price,
        price_tier_1 AS retail_price, price_tier_1 - cost_price AS gross_margin,
        CASE WHEN price_tier_1 > 0 THEN
-              TRY_CAST(round((price_tier_1 - cost_price) * 100.0 / price_tier_1, 2) AS DECIMAL(5,2))
+              TRY_CAST(round(CAST((price_tier_1 - cost_price) * 100.0 / price_tier_1 AS DECIMAL(38,10)), 2) AS DECIMAL(5,2))
             ELSE 0 END AS margin_percent,
        _fivetran_synced AS last_synced_at
 FROM erp_product WHERE {LIVE_SQL}
@@ -238,7 +238,7 @@ FROM erp_sale WHERE {LIVE_SQL}
 STG_ERP_SALE_LINES_SQL = """
 SELECT id AS line_id, sale_id AS sales_order_id, product_id, quantity, unit_price, line_total,
        discount_amount,
-       CASE WHEN quantity <> 0 THEN CAST(round(line_total / quantity, 4) AS DECIMAL(18,4)) END
+       CASE WHEN quantity <> 0 THEN CAST(round(CAST(line_total / quantity AS DECIMAL(38,10)), 4) AS DECIMAL(18,4)) END
          AS effective_unit_price,
        _fivetran_synced AS last_synced_at
 FROM erp_sale_line

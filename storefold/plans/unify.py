@@ -351,7 +351,7 @@ SELECT source_system || '_' || source_id AS product_key, source_system, product_
        product_category, selling_price, cost_price, stock_quantity,
        CASE WHEN selling_price > 0 AND cost_price > 0 THEN selling_price - cost_price END AS margin_amount,
        CASE WHEN selling_price > 0 AND cost_price > 0 THEN
-         TRY_CAST(round((selling_price - cost_price) * 100.0 / selling_price, 2) AS DECIMAL(5,2)) END
+         TRY_CAST(round(CAST((selling_price - cost_price) * 100.0 / selling_price AS DECIMAL(38,10)), 2) AS DECIMAL(5,2)) END
          AS margin_percent
 FROM u
 """
