@@ -40,6 +40,14 @@ def run_available(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def _or_empty(df: DataFrame | None, schema, spark: SparkSession | None = None) -> DataFrame:
+    """The sink table, or an empty table of the same schema when no batch has run yet."""
+    if df is not None:
+        return df
+    spark = spark or SparkSession.getActiveSession()
+    return spark.createDataFrame([], schema)
+
+
 def _latest(df: DataFrame, key: str = "id") -> DataFrame:
     w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in VERSION_ORDER])
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
@@ -84,7 +92,7 @@ def shop_order_upsert(
 
     stream = read_stream(spark, source, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
-    return table.read()
+    return _or_empty(table.read(), stream.select(*UPSERT_COLUMNS).schema)
 
 
 def _daily_contribution(orders: DataFrame, sign: int) -> DataFrame:
@@ -143,7 +151,9 @@ def shop_daily_revenue(
 
     stream = read_stream(spark, source, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(apply), checkpoint)
-    return daily.read()
+    return _or_empty(
+        daily.read(), "order_day date, currency string, n_orders bigint, revenue decimal(28,2)", spark
+    )
 
 
 LANDING_COLUMNS = ["id", "sale_id", "product_id", "quantity", "line_total", "_fivetran_synced"]
@@ -202,4 +212,4 @@ def late_row_monitor(
             table.commit(batch, batch_id)
 
     run_available(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    return table.read()
+    return _or_empty(table.read(), agg.schema)

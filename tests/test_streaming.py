@@ -94,3 +94,14 @@ def test_sale_line_landing_drops_redelivered_lines(spark, scratch):
     got = changelog.sale_line_landing(spark, src, f"{scratch}/landing", f"{scratch}/ck", max_files_per_trigger=1)
     assert sorted(r.id for r in got.collect()) == ["L1", "L2", "L3", "L4"]
     assert all(r.landed for r in got.collect())
+
+
+def test_stream_jobs_on_an_empty_log(spark, scratch):
+    import os
+    src = f"{scratch}/empty"
+    os.makedirs(src)
+    pq.write_table(pa.Table.from_pylist([], ORDER_SCHEMA), f"{src}/part-000.parquet")
+    up = changelog.shop_order_upsert(spark, src, f"{scratch}/o", f"{scratch}/ck1")
+    assert up.count() == 0 and up.columns == changelog.UPSERT_COLUMNS
+    rev = changelog.shop_daily_revenue(spark, src, f"{scratch}/s", f"{scratch}/ck2")
+    assert rev.count() == 0 and rev.columns == ["order_day", "currency", "n_orders", "revenue"]
