@@ -29,9 +29,9 @@ SHOP_FINANCIAL_STATUSES = [
 ]
 
 
-def _rule(rule_id: str, table: str, violations: DataFrame, count_col: str | None = None) -> DataFrame:
-    n = F.sum(count_col) if count_col else F.count(F.lit(1))
-    return violations.agg(F.coalesce(n, F.lit(0)).cast("bigint").alias("failures")).select(
+def _rule(rule_id: str, table: str, violations: DataFrame) -> DataFrame:
+    """One report row: the rule's violation count."""
+    return violations.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
         F.lit(rule_id).alias("rule_id"), F.lit(table).alias("table_name"), "failures"
     )
 

@@ -105,3 +105,11 @@ def test_sales_tax_rate_table_overrides_default(spark, data_dir):
     got = {r.location: r.tax_rate for r in sales_tax(sales, rates=rates).select("location", "tax_rate").distinct().collect()}
     assert got["Durban Store"] == Decimal("0.1500")
     assert all(v == Decimal("0.0725") for k, v in got.items() if k != "Durban Store")
+
+
+def test_distance_rollup_per_key(spark):
+    rows = [("a", 48.864716, 2.349014, 52.379189, 4.899431), ("a", 0.0, 0.0, 0.0, 0.0), ("b", 0.0, 0.0, 0.0, 1.0)]
+    df = spark.createDataFrame(rows, "k string, la1 double, lo1 double, la2 double, lo2 double")
+    got = {r.k: (r.n_rows, round(r.total_distance_km)) for r in
+           T.distance_rollup(df, "la1", "lo1", "la2", "lo2", ["k"], "km").collect()}
+    assert got == {"a": (2, 430), "b": (1, 111)}
