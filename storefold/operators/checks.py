@@ -223,11 +223,19 @@ def check_recency(
     as_of: dt.datetime,
     interval: str = "1 day",
     by: list[str] | None = None,
+    ignore_time: bool = False,
 ) -> DataFrame:
-    """Groups whose newest ``field`` is older than ``as_of - interval``; empty passes."""
+    """Groups whose newest ``field`` is older than ``as_of - interval``; empty passes.
+
+    With ``ignore_time`` both the field and the limit are compared as dates.
+    """
     by = by or []
-    newest = df.groupBy(*by).agg(F.max(F.col(field).cast("timestamp_ntz")).alias("newest"))
+    value = F.col(field).cast("timestamp_ntz")
     limit = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {interval}")
+    if ignore_time:
+        value = F.to_date(value).cast("timestamp_ntz")
+        limit = F.to_date(limit).cast("timestamp_ntz")
+    newest = df.groupBy(*by).agg(F.max(value).alias("newest"))
     return newest.where(F.col("newest") < limit)
 
 

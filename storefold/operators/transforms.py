@@ -99,21 +99,33 @@ def pivot(
     values: list,
     value_column: str,
     agg: str = "sum",
+    cmp: str = "=",
     then_value=None,
     else_value=0,
     prefix: str = "",
     suffix: str = "",
     quote_identifiers: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
     """One conditional aggregate column per listed value; empty cells get ``else_value``.
 
+    A row contributes to the cell of value v when ``column <cmp> v`` holds (``cmp`` one
+    of =, !=, <, <=, >, >=); ``distinct`` aggregates distinct contributions only.
     Output names are the values slugified unless ``quote_identifiers`` is set.
     """
-    fn = getattr(F, agg)
+    ops = {
+        "=": lambda a, b: a == b, "!=": lambda a, b: a != b, "<": lambda a, b: a < b,
+        "<=": lambda a, b: a <= b, ">": lambda a, b: a > b, ">=": lambda a, b: a >= b,
+    }
+    if cmp not in ops:
+        raise ValueError(f"unsupported comparison {cmp}")
+    fn = getattr(F, f"{agg}_distinct", None) if distinct else getattr(F, agg)
+    if fn is None:
+        raise ValueError(f"no distinct form of {agg}")
     cols = []
     for v in values:
         then = F.col(value_column) if then_value is None else F.lit(then_value)
-        cell = F.when(F.col(column) == F.lit(v), then).otherwise(F.lit(else_value))
+        cell = F.when(ops[cmp](F.col(column), F.lit(v)), then).otherwise(F.lit(else_value))
         name = f"{prefix}{v if quote_identifiers else slugify(str(v))}{suffix}"
         cols.append(fn(cell).alias(name))
     return df.groupBy(*keys).agg(*cols)

@@ -104,3 +104,10 @@ def test_source_freshness(spark):
     got = {r.table_name: (r.age_hours, r.status) for r in C.source_freshness(
         {"t": t, "old": old, "empty": t.limit(0)}, dt.datetime(2025, 9, 1)).collect()}
     assert got == {"t": (1, "pass"), "old": (36, "warn"), "empty": (None, "error")}
+
+
+def test_recency_ignoring_time(spark):
+    as_of = dt.datetime(2025, 9, 1, 18)
+    df = spark.createDataFrame([(dt.datetime(2025, 8, 31, 1),)], "t timestamp_ntz")
+    assert C.check_recency(df, "t", as_of).count() == 1
+    assert C.check_recency(df, "t", as_of, ignore_time=True).count() == 0

@@ -113,3 +113,12 @@ def test_distance_rollup_per_key(spark):
     got = {r.k: (r.n_rows, round(r.total_distance_km)) for r in
            T.distance_rollup(df, "la1", "lo1", "la2", "lo2", ["k"], "km").collect()}
     assert got == {"a": (2, 430), "b": (1, 111)}
+
+
+def test_pivot_comparison_and_distinct(spark):
+    df = spark.createDataFrame([("k", 1, 5), ("k", 2, 5), ("k", 3, 7)], "g string, x int, v int")
+    got = T.pivot(df, ["g"], "x", [2], "v", cmp=">=").first()
+    # a name starting with a digit is slugified with a leading underscore
+    assert got["_2"] == 12
+    d = T.pivot(df, ["g"], "x", [9], "v", cmp="<", distinct=True).first()
+    assert d["_9"] == 12
