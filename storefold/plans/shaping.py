@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefold.functions.columns import is_live, status_equals, year_month
+from storefold.functions.columns import SURROGATE_KEY_NULL, is_live, status_equals, year_month
 from storefold.functions.urls import url_host, url_parameter, url_path
 from storefold.operators import transforms
 from storefold.plans import staging
@@ -166,9 +166,9 @@ SELECT strftime(order_date, '%Y-%m') AS year_month,
 FROM erp_sale WHERE coalesce(_fivetran_deleted, false) = false AND order_date IS NOT NULL GROUP BY 1
 """
 
-SALE_LINE_SURROGATE_KEYS_SQL = """
-SELECT md5(coalesce(sale_id, '_dbt_utils_surrogate_key_null_') || '-' || coalesce(product_id, '_dbt_utils_surrogate_key_null_')
-           || '-' || coalesce(sku, '_dbt_utils_surrogate_key_null_')) AS line_key, id, sale_id, product_id, sku
+SALE_LINE_SURROGATE_KEYS_SQL = f"""
+SELECT md5(coalesce(sale_id, '{SURROGATE_KEY_NULL}') || '-' || coalesce(product_id, '{SURROGATE_KEY_NULL}')
+           || '-' || coalesce(sku, '{SURROGATE_KEY_NULL}')) AS line_key, id, sale_id, product_id, sku
 FROM erp_sale_line
 """
 
