@@ -170,3 +170,62 @@ def test_order_status_history_matches_python_replay(spark, data_dir):
             expected.add((i, *tracked, start, end, end is None))
     got = {tuple(r) for r in jobs.order_status_history(spark, sf).collect()}
     assert got == expected
+
+
+def test_crosswalk_matches_python_cascade(spark, data_dir):
+    import re
+    import unicodedata
+
+    sf = os.path.join(data_dir, "sf0.01")
+
+    def e_key(v):
+        k = v.strip(" ").lower() if v is not None else None
+        return k or None
+
+    def n_key(v):
+        if v is None:
+            return None
+        k = re.sub(r"\s+", " ", unicodedata.normalize("NFC", v).lower()).strip(" ")
+        return k or None
+
+    def p_key(v):
+        if v is None:
+            return None
+        d = re.sub(r"[^0-9]", "", v)
+        d = "0" + d[2:] if d.startswith("27") else d
+        return d or None
+
+    def live(table):
+        return spark.read.parquet(f"{sf}/{table}.parquet").where(is_live()).collect()
+
+    erp = live("erp_customer")
+    maps = {"email": {}, "name": {}, "phone": {}}
+    for r in erp:
+        for rule, k in (("email", e_key(r.email)), ("name", n_key(r.name)), ("phone", p_key(r.phone))):
+            if k is not None and (k not in maps[rule] or r.id < maps[rule][k]):
+                maps[rule][k] = r.id
+    masters = {r.id: {"erp_id": r.id, "shop": [], "ledger": [], "rank": 0} for r in erp}
+    alone = []
+    rank = {"email": 1, "name": 2, "phone": 3}
+    records = [("shop", str(r.id), r.id, r.email, " ".join(p for p in (r.first_name, r.last_name) if p is not None), r.phone)
+               for r in live("shop_customers")]
+    records += [("ledger", r.contact_id, r.contact_id, r.email_address, r.name, r.phone) for r in live("ledger_contacts")]
+    for system, sid, raw_id, email, name, phone in records:
+        hit = None
+        for rule, k in (("email", e_key(email)), ("name", n_key(name)), ("phone", p_key(phone))):
+            if k is not None and k in maps[rule]:
+                hit = (rule, maps[rule][k])
+                break
+        if hit is None:
+            alone.append((sid, None, [raw_id] if system == "shop" else [], [raw_id] if system == "ledger" else [], "none"))
+        else:
+            m = masters[hit[1]]
+            m[system].append(raw_id)
+            m["rank"] = max(m["rank"], rank[hit[0]])
+    names = {0: "none", 1: "email", 2: "name", 3: "phone"}
+    expected = {(k, v["erp_id"], tuple(sorted(v["shop"])), tuple(sorted(v["ledger"])), names[v["rank"]])
+                for k, v in masters.items()}
+    expected |= {(a, b, tuple(c), tuple(d), e) for a, b, c, d, e in alone}
+    got = {(r.master_id, r.erp_id, tuple(r.shop_ids), tuple(r.ledger_ids), r.match_rule)
+           for r in jobs.customer_match_crosswalk(spark, sf).collect()}
+    assert got == expected

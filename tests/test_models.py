@@ -147,3 +147,19 @@ def test_incremental_merge_runs_end_in_source_state(spark, data_dir):
     second = jobs.sale_incremental_merge(spark, sf, target=path)
     src = spark.read.parquet(f"{sf}/erp_sale.parquet").select(*first.columns)
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, src.collect()))
+
+
+def test_landing_equality_catches_planted_differences(spark, data_dir, scratch):
+    from storefold.plans import quality
+
+    sf = os.path.join(data_dir, "sf0.001")
+    raw = spark.read.parquet(f"{sf}/erp_customer.parquet")
+    jobs.landing_extract(spark, sf, landing_root=scratch)
+    landing = spark.read.parquet(f"{scratch}/erp_customer")
+    assert quality.check_landing_equality(landing, raw).count() == 0
+    ids = [r.id for r in landing.select("id").orderBy("id").limit(2).collect()]
+    # planted defects: one row missing from the copy, one value changed
+    broken = landing.where(F.col("id") != ids[0]).withColumn(
+        "name", F.when(F.col("id") == ids[1], F.lit("changed")).otherwise(F.col("name")))
+    got = sorted((r.tag, r.id) for r in quality.check_landing_equality(broken, raw).collect())
+    assert got == [("a_minus_b", ids[1]), ("b_minus_a", ids[0]), ("b_minus_a", ids[1])]
