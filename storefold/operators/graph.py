@@ -7,14 +7,14 @@ remaining distance. Every round is written once as a Parquet table in the shared
 work folder and read back, which cuts the lineage (a lost executor recomputes at
 most one round) without the double computation of an RDD checkpoint. The loop stops
 when a round changes no label; the only value brought to the driver per round is
-whether any label changed.
+the number of changed labels, gathered during the round's write.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storefold.session import new_work_dir
@@ -60,13 +60,15 @@ def connected_components(
             "record_id", "old", F.least("label", F.coalesce("_pl", "label")).alias("label")
         )
         path = f"{work}/round={n}"
-        jumped.write.parquet(path)
+        # count changed labels while writing the round, without a second pass
+        seen = Observation(f"components_round_{n}")
+        jumped.observe(seen, F.count_if(F.col("label") != F.col("old")).alias("changed")).write.parquet(path)
+        changed = seen.get["changed"]
         current = spark.read.parquet(path)
         if previous is not None:
             _delete(spark, previous)
         previous = path
-        changed = current.where(F.col("label") != F.col("old")).limit(1).count()
-        log.info("connected components round %d: %s", n, "changed" if changed else "stable")
+        log.info("connected components round %d: %d labels changed", n, changed)
         label = current.select("record_id", "label")
         if changed == 0:
             return label.withColumnRenamed("label", "component_id")
