@@ -163,3 +163,20 @@ def test_landing_equality_catches_planted_differences(spark, data_dir, scratch):
         "name", F.when(F.col("id") == ids[1], F.lit("changed")).otherwise(F.col("name")))
     got = sorted((r.tag, r.id) for r in quality.check_landing_equality(broken, raw).collect())
     assert got == [("a_minus_b", ids[1]), ("b_minus_a", ids[0]), ("b_minus_a", ids[1])]
+
+
+def test_command_line_runner(data_dir, scratch):
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = f"{scratch}/daily_revenue"
+    env = dict(os.environ, PYTHONPATH=root)
+    subprocess.run(
+        [sys.executable, "-m", "storefold", "daily_revenue", os.path.join(data_dir, "sf0.001"), out],
+        check=True, env=env, capture_output=True, timeout=600,
+    )
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(out)
+    assert table.num_rows > 0 and "cumulative_revenue" in table.column_names
