@@ -95,14 +95,49 @@ def shop_order_upsert(
     return _or_empty(table.read(), stream.select(*UPSERT_COLUMNS).schema)
 
 
-def _daily_contribution(orders: DataFrame, sign: int) -> DataFrame:
-    counted = orders.where(is_live() & F.col("cancelled_at").isNull())
-    return counted.select(
-        F.to_date("created_at").alias("order_day"),
-        F.upper("currency").alias("currency"),
-        F.lit(sign).cast("bigint").alias("n_orders"),
-        (F.col("total_price") * sign).cast("decimal(28,2)").alias("revenue"),
-    )
+DAILY_SCHEMA = "order_day date, currency string, n_orders bigint, revenue decimal(28,2)"
+# What the state store keeps per order: its current version and how it is counted.
+ORDER_STATE_SCHEMA = (
+    "updated_at timestamp_ntz, synced timestamp_ntz, order_day date, currency string, "
+    "counted boolean, total decimal(18,2)"
+)
+
+
+def _revenue_deltas(key, batches, state):
+    """Per order: adopt the newest version seen so far and emit the revenue change.
+
+    The state store holds the order's current version. A batch version replaces it
+    only if it is newer by (updated_at, _fivetran_synced); then the old version's
+    contribution is withdrawn and the new one's added. Late, older versions and
+    re-deliveries change nothing.
+    """
+    import pandas as pd
+
+    if state.exists:
+        cur = state.get
+        best = {"updated_at": cur[0], "synced": cur[1], "order_day": cur[2], "currency": cur[3],
+                "counted": cur[4], "total": cur[5]}
+    else:
+        best = None
+    old = best
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            cand = (row.updated_at, row.synced)
+            if best is None or cand > (best["updated_at"], best["synced"]):
+                best = {
+                    "updated_at": row.updated_at, "synced": row.synced,
+                    "order_day": row.order_day, "currency": row.currency,
+                    "counted": bool(row.counted), "total": row.total_price,
+                }
+    out = []
+    if best is not old:
+        if old is not None and old["counted"]:
+            out.append((old["order_day"], old["currency"], -1, -old["total"]))
+        if best["counted"]:
+            out.append((best["order_day"], best["currency"], 1, best["total"]))
+        state.update((best["updated_at"], best["synced"], best["order_day"], best["currency"],
+                      best["counted"], best["total"]))
+    yield pd.DataFrame(out, columns=["order_day", "currency", "n_orders", "revenue"])
 
 
 def shop_daily_revenue(
@@ -111,49 +146,45 @@ def shop_daily_revenue(
 ) -> DataFrame:
     """Daily revenue of current, live, uncancelled shop orders, kept up to date per batch.
 
-    Each batch subtracts the previous version of every changed order and adds its new
-    current version, so only changed orders are aggregated and no version is counted
-    twice; late versions that lose to a newer one contribute nothing.
+    The current version of every order lives in the stream's state store (RocksDB
+    or HDFS-backed, partitioned by order id), and each batch emits only the revenue
+    changes of orders whose current version changed: the old version's contribution
+    is withdrawn and the new one's added, so no version is counted twice and late,
+    older versions contribute nothing. The per-day result is small (days x
+    currencies) and is rewritten as a new version per batch.
     """
-    current = VersionedTable(spark, f"{work_root}/current_orders")
     daily = VersionedTable(spark, f"{work_root}/daily_revenue")
-    cols = ["id", "created_at", "updated_at", "cancelled_at", "total_price", "currency",
-            "_fivetran_synced", "_fivetran_deleted"]
+    versions = read_stream(spark, source, max_files_per_trigger).select(
+        "id",
+        "updated_at",
+        F.col("_fivetran_synced").alias("synced"),
+        F.to_date("created_at").alias("order_day"),
+        F.upper("currency").alias("currency"),
+        (is_live() & F.col("cancelled_at").isNull()).alias("counted"),
+        F.col("total_price").cast("decimal(18,2)").alias("total_price"),
+    )
+    deltas = versions.groupBy("id").applyInPandasWithState(
+        _revenue_deltas, DAILY_SCHEMA.replace("decimal(28,2)", "decimal(18,2)"), ORDER_STATE_SCHEMA,
+        "append", "NoTimeout",
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if daily.is_committed(batch_id):
             return
-        prev_cur = current.read(current.latest(before=batch_id))
-        prev_daily = daily.read(daily.latest(before=batch_id))
-        fresh = _latest(batch.select(*cols))
-        keys = fresh.select("id")
-        if prev_cur is None:
-            old_rows = fresh.limit(0)
-            next_touched = fresh
-            untouched = None
-        else:
-            old_rows = prev_cur.join(keys, "id", "left_semi")
-            next_touched = _latest(old_rows.unionByName(fresh))
-            untouched = prev_cur.join(keys, "id", "left_anti")
-        delta = _daily_contribution(old_rows, -1).unionByName(_daily_contribution(next_touched, 1))
-        if prev_daily is not None:
-            delta = delta.unionByName(prev_daily)
-        next_daily = (
-            delta.groupBy("order_day", "currency")
+        prev = daily.read(daily.latest(before=batch_id))
+        rows = batch.select("order_day", "currency", "n_orders", F.col("revenue").cast("decimal(28,2)"))
+        if prev is not None:
+            rows = rows.unionByName(prev)
+        nxt = (
+            rows.groupBy("order_day", "currency")
             .agg(F.sum("n_orders").cast("bigint").alias("n_orders"),
                  F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
             .where(F.col("n_orders") != 0)
         )
-        next_cur = next_touched if untouched is None else untouched.unionByName(next_touched)
-        if not current.is_committed(batch_id):
-            current.commit(next_cur, batch_id)
-        daily.commit(next_daily, batch_id)
+        daily.commit(nxt, batch_id)
 
-    stream = read_stream(spark, source, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(apply), checkpoint)
-    return _or_empty(
-        daily.read(), "order_day date, currency string, n_orders bigint, revenue decimal(28,2)", spark
-    )
+    run_available(deltas.writeStream.outputMode("append").foreachBatch(apply), checkpoint)
+    return _or_empty(daily.read(), DAILY_SCHEMA, spark)
 
 
 LANDING_COLUMNS = ["id", "sale_id", "product_id", "quantity", "line_total", "_fivetran_synced"]
