@@ -28,12 +28,14 @@ LANDING_TABLES = {
 }
 
 
+def _keep(key: str, name: str | None):
+    keep = F.col(key).isNotNull()
+    return keep & F.col(name).isNotNull() if name else keep
+
+
 def landing_rows(raw: DataFrame, key: str, name: str | None, as_of: dt.datetime) -> DataFrame:
     """Raw rows that have a key (and name), all columns kept, plus ``extracted_at``."""
-    keep = F.col(key).isNotNull()
-    if name:
-        keep = keep & F.col(name).isNotNull()
-    return raw.where(keep).withColumn("extracted_at", ts_lit(as_of))
+    return raw.where(_keep(key, name)).withColumn("extracted_at", ts_lit(as_of))
 
 
 def extract_load(
@@ -47,13 +49,16 @@ def extract_load(
 
     def load(table: str) -> tuple[str, int, int]:
         key, name = LANDING_TABLES[table]
-        seen, loaded = Observation(f"{table}_seen"), Observation(f"{table}_loaded")
-        rows = landing_rows(tables[table].observe(seen, F.count(F.lit(1)).alias("n")), key, name, as_of)
-        rows.observe(loaded, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+        counts = Observation(f"{table}_counts")
+        keep = _keep(key, name)
+        observed = tables[table].observe(
+            counts, F.count(F.lit(1)).alias("seen"), F.count_if(keep).alias("kept")
+        )
+        landing_rows(observed, key, name, as_of).write.mode("overwrite").parquet(
             f"{landing_root.rstrip('/')}/{table}"
         )
-        n_seen, n_loaded = seen.get["n"], loaded.get["n"]
-        return table, n_loaded, n_seen - n_loaded
+        n = counts.get
+        return table, n["kept"], n["seen"] - n["kept"]
 
     # The tables are independent, so their write jobs are submitted together and
     # share the cluster instead of running one after another.
