@@ -29,8 +29,12 @@ def available_jobs() -> dict:
 
 def main(argv: list[str] | None = None) -> int:
     all_jobs = available_jobs()
-    parser = argparse.ArgumentParser(prog="storefold", description="Run one storefold job.")
-    parser.add_argument("job", choices=sorted(all_jobs))
+    parser = argparse.ArgumentParser(
+        prog="storefold",
+        description="Run one storefold job.",
+        epilog="jobs: " + ", ".join(sorted(all_jobs)),
+    )
+    parser.add_argument("job", metavar="JOB", choices=sorted(all_jobs), help="job name (listed below)")
     parser.add_argument("source_dir", help="folder holding <table>.parquet for every raw table")
     parser.add_argument("output", help="where to write the job's result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
