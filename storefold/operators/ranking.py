@@ -4,7 +4,9 @@ A window with ``orderBy`` but no ``partitionBy`` moves every row into one task.
 helpers instead range-partition on the (unique) sort key, so partitions are balanced
 even when many rows share a leading sort value, compute the window inside each range,
 and stitch the ranges together with a table of one row per range. That table's size
-is bounded by the partition count, not by the data, so broadcasting it is safe.
+is bounded by the partition count, not by the data, so broadcasting it is safe. The
+ranged rows are stored before they are used: were they computed once for the rows and once
+for the stitching, the two could be cut into different ranges.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storefold.session import stored
+
 PID = "_range_id"
 
 
@@ -27,7 +31,7 @@ def with_range_id(df: DataFrame, order_by: list[str | Column], num_ranges: int |
     """
     cols = _order_cols(order_by)
     ranged = df.repartitionByRange(num_ranges, *cols) if num_ranges else df.repartitionByRange(*cols)
-    return ranged.withColumn(PID, F.spark_partition_id())
+    return stored(ranged.withColumn(PID, F.spark_partition_id()), "ranges")
 
 
 def global_row_number(df: DataFrame, order_by: list[str | Column], alias: str = "row_number",

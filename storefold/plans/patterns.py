@@ -14,6 +14,7 @@ from storefold.operators import ranking
 from storefold.operators.joins import broadcast_if_small
 from storefold.plans import marts, staging
 from storefold.plans.marts import rep_name_key
+from storefold.session import stored
 from storefold.settings import DEFAULT_AS_OF, DEFAULTS, Settings
 
 DEC28 = "decimal(28,2)"
@@ -51,7 +52,7 @@ def customer_rfm(erp_customer: DataFrame, erp_sale: DataFrame, as_of: dt.datetim
         .otherwise("Churned").alias("recency_status"),
     )
     prof = ranking.equal_count_groups(
-        prof, [F.col("total_value").desc_nulls_last(), F.col("customer_id").asc()], 10, "value_decile"
+        stored(prof, "customer-profiles"), [F.col("total_value").desc_nulls_last(), F.col("customer_id").asc()], 10, "value_decile"
     )
     prof = ranking.equal_count_groups(
         prof, [F.col("orders").desc(), F.col("customer_id").asc()], 10, "frequency_decile"
