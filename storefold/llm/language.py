@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from storefold.llm.folds import held_out
-from storefold.llm.tables import read_table
+from storefold.llm.tables import in_chunks, read_table
 
 BUCKETS = 1 << 16
 #: Log-likelihood that a change of language must gain.
@@ -166,14 +166,14 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
         names = np.array([*known.languages, "und"], object)
-        for texts in batches:
+        for texts in in_chunks(batches, 8_000_000):
             parts, all_scores, text = [], [], []
             for at in range(0, len(texts) if known.languages else 0, 200):
                 words = split_words(texts.iloc[at : at + 200].tolist())
                 if len(words.text):
                     all_scores.append(_scores(words, known))
                     text.append(words.text + at)
-                    parts.append(np.stack([words.start, words.start + words.length, words.length]))
+                    parts.append(np.stack([words.start, words.start + words.length, words.length]).astype(np.int32))
             lang, score = np.full(len(texts), len(known.languages)), np.zeros(len(texts))
             spans: list[list] = [[] for _ in range(len(texts))]
             if parts:

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefold.llm.tables import read_table
+from storefold.llm.tables import in_chunks, read_table
 
 #: Phrases and the label each stands for.
 PHRASES = [
@@ -125,7 +125,7 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, share: floa
     )
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         match = _Matcher(found, frequency, share)
-        for texts in batches:
+        for texts in in_chunks(batches):
             rows = []
             for text in texts:
                 words = split_words(text)

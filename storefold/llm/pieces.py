@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefold.llm.packing import tokenizer_file
-from storefold.llm.tables import read_table
+from storefold.llm.tables import in_chunks, read_table
 
 MARK = "▁"
 #: Stands for a marker in the text itself, which must not turn into a space and is written as bytes.
@@ -186,7 +186,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     @F.pandas_udf("ids array<int>, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(*shared.value)
-        for texts in batches:
+        for texts in in_chunks(batches):
             ids = [encoder.encode(x or "") for x in texts]
             yield pd.DataFrame({"ids": [np.array(i, np.int32) for i in ids], "decoded": [encoder.decode(i) for i in ids]})
 

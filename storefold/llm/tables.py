@@ -1,21 +1,25 @@
-"""Reading the corpus tables and keeping intermediate results."""
+"""Reading the corpus tables, keeping intermediate results, and bounding a worker's memory."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
 
-from storefold.session import new_work_dir
-from storefold.sources.raw import read_table
+import numpy as np
+import pandas as pd
 
-__all__ = ["read_table", "written"]
+from storefold.session import stored as written
+from storefold.sources.raw import read_table
 
+__all__ = ["in_chunks", "read_table", "written"]
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored once as Parquet in the shared work folder and read back.
 
-    Later reads neither recompute it nor depend on the executors that made it.
-    """
-    spark: SparkSession = df.sparkSession
-    path = new_work_dir(spark, f"llm-{name}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+def in_chunks(batches: Iterator[pd.Series], characters: int = 2_000_000) -> Iterator[pd.Series]:
+    """The same texts in pieces of about so many characters at most; a longer text comes alone."""
+    for texts in batches:
+        size = np.cumsum([len(x) if x is not None else 0 for x in texts])
+        start = 0
+        while start < len(texts):
+            before = size[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(size, before + characters, "right")))
+            yield texts.iloc[start:stop]
+            start = stop

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefold.llm.folds import held_out
-from storefold.llm.tables import read_table, written
+from storefold.llm.tables import in_chunks, read_table, written
 
 #: Function words that the grammar knows, in English, German, French and Spanish.
 CLASSES = {
@@ -85,9 +85,9 @@ def _contexts(rows: DataFrame, only: set[str] | None = None) -> tuple[dict[str,
     """How many different words stand before each term in ``text``, and the number of all words."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for texts in in_chunks((rows.text for rows in batches), 300_000):
             seen, total = set(), 0
-            for text in rows.text:
+            for text in texts:
                 words = WORD.findall(text.lower())
                 total += len(words)
                 seen.update((t, b) for b, w in zip(["", *words], words, strict=False) for t in _terms(w) if only is None or t in only)
@@ -200,7 +200,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     @F.pandas_udf("score double, clauses array<struct<start: int, end: int, weight: double>>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pattern = lexicon.pattern()
-        for texts in batches:
+        for texts in in_chunks(batches):
             yield pd.DataFrame([judge(x or "", pattern) for x in texts], columns=["score", "clauses"])
 
     return docs.withColumn("_found", score("text")).select(*docs.columns, "_found.*")
