@@ -166,7 +166,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
         names = np.array([*known.languages, "und"], object)
-        for texts in in_chunks(batches, 8_000_000):
+        for texts in in_chunks(batches, 3_000_000):
             parts, all_scores, text = [], [], []
             for at in range(0, len(texts) if known.languages else 0, 200):
                 words = split_words(texts.iloc[at : at + 200].tolist())

@@ -37,7 +37,7 @@ Filling = tuple[tuple[int, int], ...]  # (length, copies), largest first
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONE_SPACE = re.compile(r" \s")
 #: Words whose ids a worker remembers, and as many that it used before them.
-MEMORY_WORDS = 300_000
+MEMORY_WORDS = 100_000
 
 
 class WordIds(dict):
@@ -65,6 +65,10 @@ class WordIds(dict):
         ids = self[word] = self.older.get(word) or self.plain(" " + word)
         return ids
 
+    def forget(self) -> None:
+        self.older = {}
+        self.clear()
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text``. A space belongs to the word behind it, unless white space follows."""
         if len(self) > MEMORY_WORDS:
@@ -126,6 +130,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, sep
                     ],
                     ["doc_id", "piece", "start", "length", "ids"],
                 )
+        words.forget()  # the worker lives on for other tasks
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

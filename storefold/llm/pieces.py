@@ -29,7 +29,7 @@ LITERAL_MARK = "\udc81"
 #: Log score of each byte of a character without a piece.
 BYTE_SCORE = -20.0
 #: Segments whose pieces a worker remembers.
-MEMORY_SEGMENTS = 300_000
+MEMORY_SEGMENTS = 100_000
 
 
 class Vocabulary(NamedTuple):

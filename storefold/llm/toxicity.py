@@ -85,7 +85,7 @@ def _contexts(rows: DataFrame, only: set[str] | None = None) -> tuple[dict[str,
     """How many different words stand before each term in ``text``, and the number of all words."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for texts in in_chunks((rows.text for rows in batches), 300_000):
+        for texts in in_chunks((rows.text for rows in batches), 100_000):
             seen, total = set(), 0
             for text in texts:
                 words = WORD.findall(text.lower())
@@ -131,9 +131,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> Lexicon:
 
     def densities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            words = [WORD.findall(x.lower()) for x in rows.text]
-            n_terms = [sum(map(lexicon.is_doubtful, w)) for w in words]
-            yield pd.DataFrame({"toxic": rows.toxic == 1, "n_terms": n_terms, "n_words": [len(w) for w in words]})
+            found = []
+            for toxic, text in zip(rows.toxic, rows.text, strict=True):
+                words = WORD.findall(text.lower())
+                found.append((toxic == 1, sum(map(lexicon.is_doubtful, words)), len(words)))
+            yield pd.DataFrame(found, columns=["toxic", "n_terms", "n_words"])
 
     rates = learn.mapInPandas(densities, "toxic boolean, n_terms long, n_words long")
     some = F.col("n_terms") > 0
