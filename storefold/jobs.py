@@ -14,6 +14,7 @@ from storefold.operators import history, transforms
 from storefold.plans import (
     approx,
     audits,
+    calendar,
     identity,
     inventory,
     marts,
@@ -152,9 +153,17 @@ def dim_sales_rep(spark: SparkSession, source_dir: str, settings: Settings = DEF
 
 
 def dim_date(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Calendar dimension spanning the whole years that hold any sales transaction."""
-    bounds = marts.calendar_bounds(_transactions(_raw(spark, source_dir), settings))
-    return marts.dim_date(bounds, settings.as_of)
+    """Working calendar over all years with an order, a due or a ship-by date."""
+    raw = RawTables(spark, source_dir)
+    return calendar.working_calendar(
+        calendar.date_span(
+            raw.erp_sale.select("order_date"),
+            raw.erp_sale.select("ship_by"),
+            raw.shop_orders.select("created_at"),
+            raw.ledger_invoices.select("date"),
+            raw.ledger_invoices.select("due_date"),
+        )
+    )
 
 
 def fct_sales(spark: SparkSession, source_dir: str) -> DataFrame:

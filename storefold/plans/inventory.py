@@ -53,18 +53,18 @@ def reconcile_inventory(
         product_stock(erp_product, erp_stock_movement)
         .where(_sku_key("sku").isNotNull())
         .groupBy(_sku_key("sku").alias("sku"))
-        .agg(F.sum("stock_on_hand").cast(QTY28).alias("erp_stock"))
+        .agg(F.sum("stock_on_hand").cast(QTY28).alias("erp_stock"), F.lit(True).alias("in_erp"))
     )
     shop = (
         shop_variants.where(is_live() & _sku_key("sku").isNotNull())
         .groupBy(_sku_key("sku").alias("sku"))
-        .agg(F.sum("inventory_quantity").cast("bigint").alias("shop_stock"))
+        .agg(F.sum("inventory_quantity").cast("bigint").alias("shop_stock"), F.lit(True).alias("in_shop"))
     )
     j = erp.join(shop, "sku", "full")
     diff = (F.col("erp_stock") - F.col("shop_stock")).cast(QTY28)
     status = (
-        F.when(F.col("shop_stock").isNull(), "erp_only")
-        .when(F.col("erp_stock").isNull(), "shop_only")
+        F.when(F.col("in_shop").isNull(), "erp_only")  # a SKU may be known but without a stock figure
+        .when(F.col("in_erp").isNull(), "shop_only")
         .when(diff == 0, "equal")
         .otherwise("differs")
     )

@@ -655,91 +655,3 @@ SELECT id AS product_id, sku, name AS product_name, category, brand, status,
        coalesce(CAST(round(weight, 2) AS DECIMAL(10,2)), 0) AS weight, TIMESTAMP '2025-09-01 00:00:00' AS last_refreshed
 FROM erp_product WHERE coalesce(_fivetran_deleted, false) = false
 """
-
-
-# Fixed-date public holidays (month, day) flagged in the calendar: New Year, Human
-# Rights Day, Freedom Day, Workers' Day, Youth Day, National Women's Day, Heritage
-# Day, Day of Reconciliation, Christmas Day, Day of Goodwill.
-HOLIDAYS = [(1, 1), (3, 21), (4, 27), (5, 1), (6, 16), (8, 9), (9, 24), (12, 16), (12, 25), (12, 26)]
-
-
-def calendar_bounds(transactions: DataFrame) -> DataFrame:
-    """One row: 1 January of the first sale's year to 31 December of the last sale's year."""
-    return transactions.agg(
-        F.trunc(F.min("transaction_date"), "year").alias("start"),
-        F.date_sub(F.add_months(F.trunc(F.max("transaction_date"), "year"), 12), 1).alias("end"),
-    )
-
-
-def dim_date(
-    bounds: DataFrame,
-    as_of: dt.datetime = DEFAULT_AS_OF,
-    fiscal_start_month: int = 4,
-    holidays: list[tuple[int, int]] = HOLIDAYS,
-) -> DataFrame:
-    """Calendar dimension, one row per day from ``start`` to ``end`` of a one-row ``bounds``.
-
-    Days are generated from the single bounds row with ``sequence`` and ``explode``,
-    so the size follows the calendar span, never the data volume. The fiscal year
-    starts in ``fiscal_start_month`` and is named by the calendar year it starts in.
-    """
-    d = F.col("calendar_date")
-    day_of_week = F.dayofweek(d)
-    today = date_lit(as_of.date())
-    month, day = F.month(d), F.dayofmonth(d)
-    is_holiday = F.lit(False)
-    for m, dd in holidays:
-        is_holiday = is_holiday | ((month == m) & (day == dd))
-    fiscal_month = F.pmod(month - fiscal_start_month, F.lit(12))
-    days = bounds.select(
-        F.explode(F.sequence("start", "end", F.expr("INTERVAL 1 DAY"))).alias("calendar_date")
-    )
-    return days.select(
-        "calendar_date",
-        F.date_format(d, "yyyyMMdd").alias("date_key"),
-        F.year(d).alias("calendar_year"),
-        month.alias("calendar_month"),
-        day.alias("calendar_day"),
-        F.quarter(d).alias("calendar_quarter"),
-        sunday_week(d).alias("week_of_year"),
-        F.dayofyear(d).alias("day_of_year"),
-        day_of_week.alias("day_of_week"),
-        F.date_format(d, "MMMM yyyy").alias("month_year"),
-        F.date_format(d, "yyyy-MM").alias("year_month"),
-        weekday_name(d).alias("day_name"),
-        month_name(d).alias("month_name"),
-        F.when(month >= fiscal_start_month, F.year(d)).otherwise(F.year(d) - 1).alias("fiscal_year"),
-        (F.floor(fiscal_month / 3) + 1).cast("int").alias("fiscal_quarter"),
-        day_of_week.isin(1, 7).cast("int").alias("is_weekend"),
-        day_of_week.between(2, 6).cast("int").alias("is_weekday"),
-        is_holiday.cast("int").alias("is_holiday"),
-        (d >= F.date_sub(today, 30)).cast("int").alias("is_last_30_days"),
-        (d >= F.date_sub(today, 90)).cast("int").alias("is_last_90_days"),
-        (F.year(d) == as_of.year).cast("int").alias("is_current_year"),
-        ts_lit(as_of).alias("created_at"),
-    )
-
-
-DIM_DATE_SQL = f"""
-WITH b AS (SELECT make_date(year(min(transaction_date)), 1, 1) AS s, make_date(year(max(transaction_date)), 12, 31) AS e
-           FROM ({SALES_TRANSACTIONS_SQL})),
-d AS (SELECT CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS calendar_date FROM b)
-SELECT calendar_date, strftime(calendar_date, '%Y%m%d') AS date_key, year(calendar_date) AS calendar_year,
-       month(calendar_date) AS calendar_month, day(calendar_date) AS calendar_day, quarter(calendar_date) AS calendar_quarter,
-       CAST(floor((dayofyear(calendar_date) + dayofweek(make_date(year(calendar_date), 1, 1)) - 1) / 7) + 1 AS INTEGER) AS week_of_year,
-       dayofyear(calendar_date) AS day_of_year, dayofweek(calendar_date) + 1 AS day_of_week,
-       strftime(calendar_date, '%B %Y') AS month_year, strftime(calendar_date, '%Y-%m') AS year_month,
-       strftime(calendar_date, '%A') AS day_name, strftime(calendar_date, '%B') AS month_name,
-       CASE WHEN month(calendar_date) >= 4 THEN year(calendar_date) ELSE year(calendar_date) - 1 END AS fiscal_year,
-       CASE WHEN month(calendar_date) IN (4, 5, 6) THEN 1 WHEN month(calendar_date) IN (7, 8, 9) THEN 2
-            WHEN month(calendar_date) IN (10, 11, 12) THEN 3 ELSE 4 END AS fiscal_quarter,
-       CASE WHEN dayofweek(calendar_date) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
-       CASE WHEN dayofweek(calendar_date) BETWEEN 1 AND 5 THEN 1 ELSE 0 END AS is_weekday,
-       CASE WHEN strftime(calendar_date, '%m-%d') IN ('01-01', '03-21', '04-27', '05-01', '06-16', '08-09', '09-24',
-                                                      '12-16', '12-25', '12-26') THEN 1 ELSE 0 END AS is_holiday,
-       CASE WHEN calendar_date >= DATE '2025-09-01' - INTERVAL 30 DAY THEN 1 ELSE 0 END AS is_last_30_days,
-       CASE WHEN calendar_date >= DATE '2025-09-01' - INTERVAL 90 DAY THEN 1 ELSE 0 END AS is_last_90_days,
-       CASE WHEN year(calendar_date) = 2025 THEN 1 ELSE 0 END AS is_current_year,
-       TIMESTAMP '2025-09-01 00:00:00' AS created_at
-FROM d
-"""

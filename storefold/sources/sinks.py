@@ -78,15 +78,19 @@ def publish_tables(
     return out
 
 
+#: Decimal columns that are percentages or measures, not money.
+NUMBER_COLUMNS = {"discount", "weight"}
+
+
 def to_bi_types(df: DataFrame) -> DataFrame:
-    """Coerce columns to BI types: money decimal(19,4), ratios double, flags boolean."""
+    """Coerce columns to BI types: money decimal(19,4), ratios and measures double, flags boolean."""
     cols = []
     for f in df.schema.fields:
         t = f.dataType.simpleString()
         c = F.col(f.name)
-        if t.startswith("decimal"):
+        if t.startswith("decimal") and f.name not in NUMBER_COLUMNS:
             c = c.cast("decimal(19,4)")
-        elif t in ("float", "double"):
+        elif t in ("float", "double") or t.startswith("decimal"):
             c = c.cast("double")
         elif t == "boolean" or f.name.startswith(("is_", "has_")):
             c = c.cast("boolean")
