@@ -40,6 +40,10 @@ def materialize(
     return df.sparkSession.read.format(fmt).load(path)
 
 
+#: Files, and so tasks, for each folder of a partitioned table.
+FILES_PER_FOLDER = 8
+
+
 def _write_all(
     tables: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None
 ) -> dict[str, str]:
@@ -48,10 +52,15 @@ def _write_all(
     partition_by = partition_by or {}
 
     def write(name: str) -> None:
-        w = tables[name].write.mode("overwrite")
-        if name in partition_by:
-            w = w.partitionBy(*partition_by[name])
-        w.parquet(paths[name])
+        table = tables[name]
+        if name not in partition_by:
+            table.write.mode("overwrite").parquet(paths[name])
+            return
+        # each folder gets a few files, however many tasks held its rows before
+        columns = partition_by[name]
+        spread = F.pmod(F.xxhash64(*table.columns), F.lit(FILES_PER_FOLDER))
+        table = table.repartition(*columns, spread)
+        table.write.mode("overwrite").partitionBy(*columns).parquet(paths[name])
 
     with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
         list(pool.map(write, tables))
