@@ -170,15 +170,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     classes = written(sets, "shingle-classes")
 
-    # candidates: every set points to the first set that shares a band key with it
+    # candidates: every set points to the first set of each band key that it shares, and
+    # hangs on the first of these leaders; what remains to be joined up are the leaders
     banded = classes.select("set_id", F.explode("keys").alias("key"))
     shared = banded.groupBy("key").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    pointers = banded.join(shared, "key").select("set_id", "leader").distinct()
-    pointers = written(pointers, "candidates")
-    family = connected_components(
-        pointers.select(F.col("set_id").alias("record_id")),
-        pointers.select(F.col("set_id").alias("record_id"), F.col("leader").alias("key")),
-    ).select(F.col("record_id").alias("set_id"), F.col("component_id").alias("family"))
+    pointers = banded.join(shared, "key").groupBy("set_id").agg(F.collect_set("leader").alias("leaders"))
+    pointers = written(pointers.withColumn("root", F.array_min("leaders")), "candidates")
+    bridges = written(
+        pointers.select("root", "leaders").distinct().select(F.col("root").alias("record_id"), F.explode("leaders").alias("key")).distinct(),
+        "leaders",
+    )
+    family = pointers.select("set_id", F.col("root").alias("record_id")).join(
+        connected_components(bridges.select("record_id"), bridges), "record_id"
+    ).select("set_id", F.col("component_id").alias("family"))
     members = family.join(classes, "set_id")
     blocks = members.groupBy("family").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_bytes") / BLOCK_BYTES)).cast("int").alias("n_blocks")
