@@ -1,25 +1,10 @@
-"""Join helpers that keep hot keys and small-table broadcasts under control."""
+"""Join helpers that keep hot keys under control."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Row limit under which a dimension is broadcast; above it the join shuffles and
-# adaptive execution splits skewed partitions instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``small`` has at most ``max_rows`` rows.
-
-    The count is one cheap job over the small side. Beyond the limit the DataFrame is
-    returned unchanged and Catalyst plans a shuffle join, so memory never depends on
-    an unchecked size estimate.
-    """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
 
 def spread_null_key(key: Column, row_id: Column) -> Column:
     """A join key whose NULLs become distinct values that match nothing.

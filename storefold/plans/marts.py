@@ -22,7 +22,6 @@ from storefold.functions.columns import (
     weekday_name,
     zero_if_null,
 )
-from storefold.operators.joins import broadcast_if_small
 from storefold.settings import DEFAULT_AS_OF
 from storefold.plans.unify import (
     PAID_STATUSES,
@@ -294,17 +293,14 @@ def dim_sales_rep(
     reps = sales_reps.select(
         "rep_code", "rep_name", "territory", "employment_type", "start_date"
     ).unionByName(fixed)
-    # Sales meet the (small, size-checked) roster in a broadcast join and are then
-    # reduced to one row per rep, so the sales never shuffle by rep name and a rep
+    # Sales are reduced to one row per rep name before they meet the roster, so a rep
     # carrying a large share of the sales costs only a partial aggregate.
-    roster = broadcast_if_small(reps.select("rep_code", rep_name_key("rep_name").alias("_rep")))
     first_sale = (
         erp_sale.where(is_live() & F.col("sales_representative").isNotNull())
-        .join(roster, rep_name_key("sales_representative") == F.col("_rep"))
-        .groupBy("rep_code")
+        .groupBy(rep_name_key("sales_representative").alias("_rep"))
         .agg(F.min(F.to_date("order_date")).alias("first_sale_date"))
     )
-    j = reps.join(first_sale, "rep_code", "left")
+    j = reps.join(first_sale, rep_name_key("rep_name") == F.col("_rep"), "left")
     terr = F.col("territory")
     team = (
         F.when(terr.isin("Cape Town", "Gauteng", "KZN"), terr)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefold.functions.columns import is_live, year_month
-from storefold.operators.joins import broadcast_if_small
 from storefold.plans import marts
 
 DEC28 = "decimal(28,2)"
@@ -118,13 +117,19 @@ def sales_month_over_month(erp_sale: DataFrame) -> DataFrame:
 
 
 def top_customers(erp_sale: DataFrame, erp_customer: DataFrame, n: int = 10) -> DataFrame:
-    """Top n customer names by sales; ties at the boundary all stay."""
+    """Top n customer names by sales; ties at the boundary all stay.
+
+    Sales are summed per customer before the join, so a walk-in customer with a large
+    share of them arrives there as one row.
+    """
     names = marts.clean_customer_dim(erp_customer).select("customer_id", "customer_name")
     per_name = (
         dated_sales(erp_sale)
+        .groupBy("customer_id")
+        .agg(F.sum("order_total").alias("sales"))
         .join(names, "customer_id")
         .groupBy("customer_name")
-        .agg(F.sum("order_total").cast(DEC28).alias("sales"))
+        .agg(F.sum("sales").cast(DEC28).alias("sales"))
     )
     w = Window.orderBy(F.col("sales").desc())
     return per_name.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= n).withColumn(
@@ -146,16 +151,27 @@ DRILLDOWN_COLS = ["order_year", "order_quarter", "order_month", "location", "sal
 def sales_drilldown(erp_sale: DataFrame) -> DataFrame:
     """KPIs at year, quarter and month level and per location and rep, in one result.
 
-    One ``GROUPING SETS`` aggregate; ``grouping_id`` tells the levels apart, so a
-    NULL location or rep stays its own group within its level.
+    ``grouping_id`` tells the levels apart, so a NULL location or rep stays its own group
+    within its level. Grouping sets copy each row once per level, and once more for every
+    distinct count beside another measure. So each measure is computed on its own, from
+    rows that are first reduced to what it needs.
     """
     s = dated_sales(erp_sale)
     sets = [[F.col(c) for c in cols] for _, cols in DRILLDOWN_LEVELS]
-    agg = s.groupingSets(sets, *[F.col(c) for c in DRILLDOWN_COLS]).agg(
-        F.grouping_id(*DRILLDOWN_COLS).alias("_gid"),
-        F.sum("order_total").cast(DEC28).alias("total_sales"),
-        F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
+
+    def per_level(rows: DataFrame, measure: F.Column) -> DataFrame:
+        grouped = rows.groupingSets(sets, *[F.col(c) for c in DRILLDOWN_COLS])
+        return grouped.agg(F.grouping_id(*DRILLDOWN_COLS).alias("_gid"), measure)
+
+    sums = s.groupBy(*DRILLDOWN_COLS).agg(F.sum("order_total").alias("order_total"))
+    orders = s.select(*DRILLDOWN_COLS, "order_number").distinct()
+    customers = s.select(*DRILLDOWN_COLS, "customer_id").distinct()
+    agg = (
+        per_level(sums, F.sum("order_total").cast(DEC28).alias("total_sales"))
+        .unionByName(per_level(orders, F.count_distinct("order_number").alias("orders")), allowMissingColumns=True)
+        .unionByName(per_level(customers, F.count_distinct("customer_id").alias("customers")), allowMissingColumns=True)
+        .groupBy("_gid", *DRILLDOWN_COLS)
+        .agg(*[F.max(c).alias(c) for c in ("total_sales", "orders", "customers")])
     )
     level = None
     for name, cols in DRILLDOWN_LEVELS:
@@ -165,18 +181,19 @@ def sales_drilldown(erp_sale: DataFrame) -> DataFrame:
 
 
 def product_performance(erp_sale_line: DataFrame, erp_product: DataFrame, erp_sale: DataFrame) -> DataFrame:
-    """Units and revenue by brand and product, with brand subtotals and a grand total."""
+    """Units and revenue by brand and product, with brand subtotals and a grand total.
+
+    Lines are summed per product before they meet the catalogue: one product (freight)
+    sits on a large share of them.
+    """
     lines = erp_sale_line.select("id", "sale_id", "product_id", "quantity", "line_total").distinct()
     live_sales = erp_sale.where(is_live()).select(F.col("id").alias("sale_id"))
     lines = lines.join(live_sales, "sale_id", "left_semi")
-    # One product (freight) sits on a large share of lines; broadcasting the
-    # catalogue when it is small keeps that hot key out of the shuffle.
-    prods = broadcast_if_small(
-        erp_product.select(F.col("id").alias("_pid"), "brand", F.col("price_tier_1").alias("_price"))
-    )
-    j = lines.join(prods, lines["product_id"] == prods["_pid"], "left").select(
-        F.col("_pid").alias("product_id"), "brand", "_price", "quantity", "line_total"
+    sold = lines.groupBy(F.col("product_id").alias("_sold")).agg(
+        F.sum("quantity").alias("quantity"), F.sum("line_total").alias("line_total")
     )
+    prods = erp_product.select(F.col("id").alias("product_id"), "brand", F.col("price_tier_1").alias("_price"))
+    j = sold.join(prods, F.col("_sold") == F.col("product_id"), "left")
     agg = j.rollup("brand", "product_id").agg(
         F.grouping_id("brand", "product_id").alias("_gid"),
         F.sum("quantity").cast("decimal(28,4)").alias("units"),

@@ -11,8 +11,8 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from storefold.functions.columns import date_lit, is_live, year_month
 from storefold.operators import ranking
-from storefold.operators.joins import broadcast_if_small
-from storefold.plans import marts, staging
+from storefold.operators.joins import spread_null_key
+from storefold.plans import staging
 from storefold.plans.marts import rep_name_key
 from storefold.session import stored
 from storefold.settings import DEFAULT_AS_OF, DEFAULTS, Settings
@@ -127,11 +127,9 @@ def live_sale_lines(erp_sale_line: DataFrame, erp_sale: DataFrame, *cols: str) -
 def sales_commission(erp_sale_line: DataFrame, erp_sale: DataFrame, sales_reps: DataFrame) -> DataFrame:
     """Commission per line from the sale's rep (matched by name) and the rep's rate."""
     lines = live_sale_lines(erp_sale_line, erp_sale, "sales_representative")
-    reps = broadcast_if_small(
-        sales_reps.groupBy(rep_name_key("rep_name").alias("_rep")).agg(
-            F.min_by("rep_code", "rep_code").alias("rep_code"),
-            F.min_by("commission_rate", "rep_code").alias("commission_rate"),
-        )
+    reps = sales_reps.groupBy(rep_name_key("rep_name").alias("_rep")).agg(
+        F.min_by("rep_code", "rep_code").alias("rep_code"),
+        F.min_by("commission_rate", "rep_code").alias("commission_rate"),
     )
     j = lines.join(reps, rep_name_key("sales_representative") == F.col("_rep"), "left")
     rate = F.coalesce(F.col("commission_rate"), F.lit(0)).cast("decimal(5,4)")
@@ -171,10 +169,11 @@ def extend_customer_dimension(erp_customer: DataFrame, extras: DataFrame | None
     spark = erp_customer.sparkSession
     if extras is None:
         extras = spark.createDataFrame([], EXTRAS_SCHEMA)
-    dim = marts.clean_customer_dim(erp_customer).select("customer_id", "customer_name")
-    rules = erp_customer.where(is_live()).select(F.col("id").alias("customer_id"), "tax_rule")
+    dim = erp_customer.where(is_live()).select(
+        F.col("id").alias("customer_id"), F.col("name").alias("customer_name"), "tax_rule"
+    )
     ex = extras.select("customer_id", F.col("tax_exempt").alias("_x_tax"), F.col("segment_code").alias("_x_seg"))
-    j = dim.join(rules, "customer_id", "left").join(ex, "customer_id", "left")
+    j = dim.join(ex, "customer_id", "left")
     return j.select(
         "customer_id",
         "customer_name",
@@ -227,10 +226,14 @@ def reconcile_orders(erp_sale: DataFrame, shop_orders: DataFrame, ledger_invoice
 
 
 def sales_with_customer(erp_sale: DataFrame, erp_customer: DataFrame) -> DataFrame:
-    """Live ERP sales with the name of their customer (any delete state)."""
-    names = erp_customer.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
+    """Live ERP sales with the name of their customer (any delete state).
+
+    Sales without a customer are spread over all tasks; adaptive execution splits a
+    customer with very many sales.
+    """
+    names = erp_customer.select(F.col("id").alias("_id"), F.col("name").alias("customer_name"))
     sales = erp_sale.where(is_live()).select("id", "order_number", "order_date", "order_total", "customer_id")
-    return sales.join(names, "customer_id", "left").select(
+    return sales.join(names, spread_null_key(F.col("customer_id"), F.col("id")) == F.col("_id"), "left").select(
         "id", "order_number", "order_date", "order_total", "customer_id", "customer_name"
     )
 
@@ -257,8 +260,7 @@ def customer_purchase_history(erp_customer: DataFrame, erp_sale: DataFrame) -> D
 def sales_tax(erp_sale: DataFrame, settings: Settings = DEFAULTS, rates: DataFrame | None = None) -> DataFrame:
     """Tax per live sale on or after the start date at the tenant's (or location's) rate.
 
-    ``rates`` is an optional (location, tax_rate) table, one row per location; it
-    is broadcast only after a count confirms it is small.
+    ``rates`` is an optional (location, tax_rate) table, one row per location.
     """
     since = F.lit(dt.datetime.combine(settings.tax_since, dt.time())).cast("timestamp_ntz")
     sales = erp_sale.where(is_live() & (F.col("order_date") >= since)).select(
@@ -267,9 +269,7 @@ def sales_tax(erp_sale: DataFrame, settings: Settings = DEFAULTS, rates: DataFra
     )
     default = F.lit(settings.tax_rate).cast("decimal(6,4)")
     if rates is not None:
-        sales = sales.join(
-            broadcast_if_small(rates.select("location", F.col("tax_rate").alias("_rate"))), "location", "left"
-        )
+        sales = sales.join(rates.select("location", F.col("tax_rate").alias("_rate")), "location", "left")
         rate = F.coalesce(F.col("_rate").cast("decimal(6,4)"), default)
     else:
         rate = default
