@@ -4,13 +4,15 @@ A block is a run of words as long as the template. It meets the template if it h
 least a given share of the template's distinct words. The template's words are ordered from the
 rarest to the commonest in the whole corpus. A block that meets the threshold must share
 one of the first few, however the rest falls (prefix filter), a text with too few words can't
-(length filter), and only places around such a word are counted (positional filter). A
+(length filter), and only places around such a word are counted (positional filter). Licences of one family
+share most of their words, so a block must also hold the words that tell its licence from the others. A
 phrase is a template whose words must all follow each other; it is looked up by its rarest word.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -27,15 +29,31 @@ PHRASES = [
     ("apache license version 2", "apache-2"),
     ("cc by nc", "cc-by-nc"),
 ]
-#: Opening words of well-known licence notices.
+_MIT = rb"(?<!organization )obtaining a copy of (this|the) software\b(?! and associated documentation files the software to deal with)"
+_APACHE = rb"apache (software )?license (version |v ?)?2\b"
+_GPL = rb"gnu general public license (gpl )?(as published by the free software foundation )?(either )?(version |v ?)3\b"
+_MPL = rb"mozilla public license (mpl )?(version |v ?)?2\b"
+_CC = rb"creative commons attribution non ?commercial\b(?! (share ?alike|no ?deriv))"
+#: Words of well-known licence notices, the label, and what tells the licence from its relatives: a pattern
+#: that the block must hold, over small words with single spaces. It may look at the words behind the block.
 NOTICES = [
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
-    ("licensed under the apache license version 2 0 you may not use this file except in compliance", "apache-2"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
-    ("licensed under the gnu general public license version 3", "gpl-3"),
-    ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2"),
-    ("licensed under a creative commons attribution noncommercial license", "cc-by-nc"),
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit", _MIT),
+    ("licensed under the apache license version 2 0 you may not use this file except in compliance", "apache-2", _APACHE),
+    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd", b""),
+    ("licensed under the gnu general public license version 3", "gpl-3", _GPL),
+    (
+        "redistribute it and or modify it under the terms of the gnu general public license"
+        " as published by the free software foundation either version 3 of the license",
+        "gpl-3",
+        _GPL,
+    ),
+    ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2", _MPL),
+    ("licensed under a creative commons attribution noncommercial license", "cc-by-nc", _CC),
+    ("licensed under a creative commons attribution non commercial license", "cc-by-nc", _CC),
+    ("licensed under a creative commons attribution noncommercial 4 0 international license", "cc-by-nc", _CC),
 ]
+#: How many words behind a block a pattern can see.
+WORDS_BEHIND = 10
 #: ASCII capitals become small, ASCII characters other than letters and digits separate words.
 _WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)
@@ -50,10 +68,19 @@ class Template(NamedTuple):
     words: tuple[bytes, ...]
     label: str
     is_phrase: bool
+    telling: re.Pattern[bytes]
 
+    def is_told(self, words: list[bytes], start: int) -> bool:
+        """Whether the telling words stand in the block from ``start`` on."""
+        stop = start + len(self.words)
+        block = b" ".join(words[start:stop])
+        found = self.telling.search(b" ".join([block, *words[stop : stop + WORDS_BEHIND]]))
+        return found is not None and found.end() <= len(block)
 
-def templates(phrases: list[tuple[str, str]], notices: list[tuple[str, str]]) -> list[Template]:
-    return [Template(tuple(split_words(t)), label, kind) for texts, kind in ((phrases, True), (notices, False)) for t, label in texts]
+
+def templates(phrases: list[tuple[str, str]], notices: list[tuple[str, str, bytes]]) -> list[Template]:
+    whole = [Template(tuple(split_words(t)), label, True, re.compile(b"")) for t, label in phrases]
+    return whole + [Template(tuple(split_words(t)), label, False, re.compile(telling)) for t, label, telling in notices]
 
 
 def word_frequencies(docs: DataFrame, found: list[Template]) -> dict[bytes, int]:
@@ -94,6 +121,8 @@ class _Matcher:
                 else:
                     blocks = self._fullest(words, at, t, least)
                 for start, length, score in blocks:
+                    if (t.label, t.is_phrase, start) in out and out[t.label, t.is_phrase, start]["share"] >= score:
+                        continue
                     out[t.label, t.is_phrase, start] = {
                         "label": t.label, "is_phrase": t.is_phrase, "start": start, "length": length, "share": score,
                     }
@@ -101,12 +130,14 @@ class _Matcher:
 
     @staticmethod
     def _fullest(words: list[bytes], at: int, t: Template, least: int) -> list[tuple[int, int, float]]:
-        """The first of the fullest blocks around a word, if it is full enough."""
+        """The first of the fullest blocks around a word that hold the telling words, if it is full enough."""
         wanted, n = set(t.words), len(t.words)
-        starts = range(max(0, at - n + 1), min(at, max(0, len(words) - n)) + 1)
-        shared = [len(wanted.intersection(words[s : s + n])) for s in starts]
-        best = max(shared)
-        return [(starts[shared.index(best)], min(n, len(words)), best / len(wanted))] if best >= least else []
+        best = []
+        for start in range(max(0, at - n + 1), min(at, max(0, len(words) - n)) + 1):
+            shared = len(wanted.intersection(words[start : start + n]))
+            if shared >= least and t.is_told(words, start):
+                best, least = [(start, min(n, len(words)), shared / len(wanted))], shared + 1
+        return best
 
 
 def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, share: float = 0.8) -> DataFrame:
@@ -114,7 +145,7 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, share: floa
 
     ``matches`` lists (``label``, ``is_phrase``, ``start``, ``length``, ``share``) in words from 0: every place of
     a phrase, and around each telling word the block that holds most of a notice, if that is at least
-    ``share`` of its distinct words. Null texts count as empty and have no words.
+    ``share`` of its distinct words and its telling words are among them. Null texts count as empty and have no words.
     """
     docs = docs.drop("n_words", "matches")
     found = templates(phrases, notices)

@@ -146,6 +146,32 @@ def test_license_places_and_notices(spark):
     assert (found[3].n_words, found[3].matches) == (0, [])
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Licensed under the GNU General Public License, version 3.", {"gpl-3"}),
+        ("Licensed under the GNU General Public License version 2", set()),
+        ("licensed under the GNU Lesser General Public License version 3", set()),
+        ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"
+         " the Free Software Foundation, either version 3 of the License, or (at your option) any later version", {"gpl-3"}),
+        ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"
+         " the Free Software Foundation; either version 2 of the License, or (at your option) any later version", set()),
+        ("It is licensed under a Creative Commons Attribution-NonCommercial License", {"cc-by-nc"}),
+        ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", {"cc-by-nc"}),
+        ("It is licensed under a Creative Commons Attribution License", set()),
+        ("It is licensed under a Creative Commons Attribution-ShareAlike License", set()),
+        ("It is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike License", set()),
+        ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance', {"apache-2"}),
+        ('Licensed under the Educational Community License, Version 2.0 (the "License"); you may not use this file except'
+         " in compliance with the License", set()),
+        ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software", set()),
+    ],
+)
+def test_notices_of_related_licenses_are_told_apart(text, labels):
+    match = licenses._Matcher(licenses.templates([], licenses.NOTICES), {}, 0.8)
+    assert {m["label"] for m in match(licenses.split_words(text))} == labels
+
+
 def test_pieces_are_the_best_and_decode():
     vocabulary = pieces.Vocabulary(["▁", "a", "b", "ab", "▁a", "▁ab", "ba"], [-3.0, -2.0, -2.5, -4.0, -4.5, -7.5, -1.0], 100)
     encoder = pieces.Encoder(vocabulary, pieces.Trie.build(vocabulary.pieces))
