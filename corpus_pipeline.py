@@ -22,7 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters; a text in several known languages stays."""
     found = language.label_languages(docs, language.fit(docs))
-    return found.where("lang_pred <> 'und'").select(docs.columns)
+    # without any labelled text to learn from, every language is unknown
+    return found.where((F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def _keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
