@@ -27,11 +27,14 @@ def drop_unreadable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def _keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id was kept; of rows that repeat an id and a text, one."""
-    kept = docs.join(decided.where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
-    if decided.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.dropDuplicates(["doc_id", "text"])
+    """The rows of ``docs`` whose id and text were kept; of rows that repeat both, one. A missing id is like any other."""
+    chosen = decided.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept_sha256"))
+    marked = docs.withColumn("_sha256", exact.text_sha256())
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha256") == F.col("_kept_sha256"))
+    kept = marked.join(chosen, same, "left_semi")
+    if not chosen.groupBy("_id", "_kept_sha256").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "_sha256"])
+    return kept.select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,12 +9,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefold.llm.tables import read_table, written
 
 
+def text_sha256() -> Column:
+    """The digest of the column ``text``; null counts as empty."""
+    return F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+
+
 class DigestIndex:
     """Digests of all texts seen so far, in the table ``name`` of the session's catalog."""
 
@@ -44,10 +49,7 @@ class DigestIndex:
         and rows that repeat a kept ``doc_id`` and text are all marked as kept. Columns other than
         ``doc_id`` and ``text`` are ignored.
         """
-        digests = written(
-            docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256")),
-            "digests",
-        )
+        digests = written(docs.select("doc_id", text_sha256().alias("text_sha256")), "digests")
         groups = digests.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         known = self.spark.table(self.name)
         fresh = written(groups.join(known.select("text_sha256"), "text_sha256", "left_anti"), "new-texts")

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefold.llm.exact import text_sha256
 from storefold.llm.tables import read_table, written
 from storefold.operators.graph import connected_components
 
@@ -132,13 +133,14 @@ def _link(sets: list[np.ndarray], keys: np.ndarray, side: np.ndarray, percent: i
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
+    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``text_sha256``.
 
     Documents are linked when ``100 * common >= percent * union`` holds for their shingle
     sets. ``component_id`` is the smallest ``doc_id`` that links reach, ``kept`` marks the
     row that carries it. Null and empty texts have no shingles and stay alone. Repeated
-    rows are equal sets, so they share a component; rows that repeat a kept ``doc_id``
-    are all kept. A row without ``doc_id`` is kept only if no row of its component has one.
+    rows are equal sets, so they share a component; rows that repeat a kept ``doc_id`` and text
+    are all kept, but of different texts in a component only one is. A row without ``doc_id`` is kept
+    only if no row of its component has one.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
@@ -151,6 +153,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                 yield pd.DataFrame(
                     {
                         "doc_id": rows.doc_id.array,
+                        "text_sha256": rows.text_sha256.array,
                         "n_shingles": [len(x) for x in sets],
                         "set_id": [_digest(x) for x in sets],
                         "n_bytes": [len(x or "") for x in rows.text],
@@ -160,13 +163,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = written(
-        docs.select("doc_id", "text").mapInPandas(
-            sketch, f"doc_id {id_type}, n_shingles long, set_id binary, n_bytes long, keys array<long>"
+        docs.select("doc_id", "text", text_sha256().alias("text_sha256")).mapInPandas(
+            sketch, f"doc_id {id_type}, text_sha256 string, n_shingles long, set_id binary, n_bytes long, keys array<long>"
         ),
         "sketches",
     )
+    # the smallest id comes first, a missing one last
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_sha256")
     sets = sketches.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.max("n_bytes").alias("n_bytes"), F.first("keys").alias("keys")
+        F.min(row).alias("first"), F.max("n_bytes").alias("n_bytes"), F.first("keys").alias("keys")
     )
     classes = written(sets, "shingle-classes")
 
@@ -191,7 +196,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     placed = written(
         members.join(blocks, "family").select(
             "set_id",
-            F.col("first_id").alias("doc_id"),
+            "first",
             "family",
             "keys",
             "n_blocks",
@@ -200,7 +205,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "families",
     )
     n_groups = max(1, placed.count() // (BLOCK_ROWS // 4))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(placed, F.col("id").eqNullSafe(F.col("doc_id")))
+    texts = docs.select(F.col("doc_id").alias("id"), "text", text_sha256().alias("sha256")).join(
+        placed, F.col("id").eqNullSafe(F.col("first.doc_id")) & (F.col("sha256") == F.col("first.text_sha256"))
+    )
     # each pair of blocks meets once; small families share a task
     pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
         "set_id",
@@ -218,9 +225,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         out = []
         for _, one in rows.groupby("family", sort=False):
             sets = [shingle_set(x, words) for x in one.text]
-            # a repeated doc_id may have brought other texts along
-            own = [i for i, (x, y) in enumerate(zip(sets, one.set_id, strict=True)) if _digest(x) == y]
-            own = list({one.set_id.iat[i]: i for i in own}.values())
+            own = list({x: i for i, x in enumerate(one.set_id)}.values())  # a row may be repeated
             if len(own) > 1:
                 one = one.iloc[own]
                 label = _link([sets[i] for i in own], np.stack(one["keys"].to_numpy()), one.block.to_numpy(), percent)
@@ -232,23 +237,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs.groupBy("group", "low", "high", "whole").applyInPandas(link, "record_id binary, key binary"), "links"
     )
     joined = connected_components(links.select("record_id"), links).join(
-        classes.select(F.col("set_id").alias("record_id"), "first_id"), "record_id"
+        classes.select(F.col("set_id").alias("record_id"), "first"), "record_id"
     )
-    smallest = joined.groupBy("component_id").agg(F.min("first_id").alias("smallest"))
+    smallest = joined.groupBy("component_id").agg(F.min("first").alias("smallest"))
     component = joined.join(smallest, "component_id").select(F.col("record_id").alias("set_id"), "smallest")
     found = written(
         classes.join(component, "set_id", "left").select(
-            "set_id", F.coalesce("smallest", "first_id").alias("component_id")
+            "set_id", F.coalesce("smallest", "first").alias("stays")
         ),
         "components",
     )
-    alone = sketches.where("set_id is null").withColumn("component_id", F.col("doc_id"))
+    alone = sketches.where("set_id is null").withColumn("stays", row)
     result = sketches.where("set_id is not null").join(found, "set_id").unionByName(alone, allowMissingColumns=True)
     return result.select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+        "doc_id",
+        "n_shingles",
+        F.col("stays.doc_id").alias("component_id"),
+        (F.col("doc_id").eqNullSafe(F.col("stays.doc_id")) & (F.col("text_sha256") == F.col("stays.text_sha256"))).alias("kept"),
+        "text_sha256",
     )
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of ``documents`` by four-word shingles at similarity 0.8."""
-    return near_duplicates(read_table(spark, sf_dir, "documents"), words=4)
+    return near_duplicates(read_table(spark, sf_dir, "documents"), words=4).drop("text_sha256")
