@@ -251,6 +251,20 @@ def audit_table_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.audit_table_freshness({n: t.table(n) for n in SOURCE_TABLES})
 
 
+def audit_address_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return audits.audit_address_coverage(t.erp_customer, t.customer_address)
+
+
+def purchase_to_pay(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return audits.purchase_to_pay(t.erp_purchase, t.erp_purchase_document)
+
+
+def distance_rollup(spark: SparkSession, source_dir: str, unit: str = "mi") -> DataFrame:
+    return audits.shipment_distances(_raw(spark, source_dir).erp_shipment, unit)
+
+
 def audit_bills_to_pay(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.audit_bills_to_pay(_raw(spark, source_dir).ledger_invoices)
 

@@ -258,6 +258,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, unit: s
         F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
         + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
     )
+    a = F.when(a > 1, 1.0).otherwise(a)  # rounding, for opposite points
     miles = 2 * 3961 * F.asin(F.sqrt(a))
     return miles * 1.60934 if unit == "km" else miles
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefold.functions.columns import is_kept_by_audit, status_equals
+from storefold.operators.transforms import haversine_km
 
 DEC28 = "decimal(28,2)"
 
@@ -167,6 +168,69 @@ def audit_bills_to_pay(ledger_invoices: DataFrame) -> DataFrame:
     )
 
 
+def audit_address_coverage(erp_customer: DataFrame, customer_address: DataFrame) -> DataFrame:
+    """Addresses of each customer, most first; customers without one have 0. Reads all addresses."""
+    n = customer_address.groupBy(F.col("customer_id").alias("_cust")).agg(F.count(F.lit(1)).alias("_n"))
+    customers = erp_customer.where(is_kept_by_audit()).select("id", "name")
+    return (
+        customers.join(n, F.col("id") == F.col("_cust"), "left")
+        .select(
+            F.col("id").alias("customer_id"),
+            F.col("name").alias("customer_name"),
+            F.coalesce("_n", F.lit(0)).cast("bigint").alias("address_count"),
+        )
+        .orderBy(F.desc("address_count"))
+    )
+
+
+def purchase_to_pay(erp_purchase: DataFrame, erp_purchase_document: DataFrame) -> DataFrame:
+    """Purchases, invoiced purchases, paid invoices, value bought and value paid.
+
+    Payments are summed per invoice and invoices per purchase before they are joined, so a
+    purchase with several of them counts once. Repeated rows of a document count once.
+    """
+    documents = erp_purchase_document.distinct()
+    payments = (
+        documents.where("document_type = 'Payment' and invoice_id is not null")
+        .groupBy(F.col("invoice_id").alias("_paid_invoice"))
+        .agg(F.sum("amount").alias("_paid"))
+    )
+    invoices = documents.where("document_type = 'Invoice' and purchase_id is not null")
+    per_purchase = (
+        invoices.join(payments, F.col("document_id") == F.col("_paid_invoice"), "left")
+        .groupBy(F.col("purchase_id").alias("_purchase"))
+        .agg(F.count("_paid_invoice").alias("_n_paid"), F.sum("_paid").alias("_paid"))
+    )
+    bought = erp_purchase.where(is_kept_by_audit()).select("id", "total_amount")
+    return bought.join(per_purchase, F.col("id") == F.col("_purchase"), "left").agg(
+        F.count(F.lit(1)).alias("total_purchases"),
+        F.count("_purchase").alias("invoiced_purchases"),
+        F.coalesce(F.sum("_n_paid"), F.lit(0)).cast("bigint").alias("paid_invoices"),
+        F.sum("total_amount").cast(DEC28).alias("total_purchase_value"),
+        F.sum("_paid").cast(DEC28).alias("total_paid"),
+    )
+
+
+def shipment_distances(erp_shipment: DataFrame, unit: str = "mi") -> DataFrame:
+    """Great-circle distance from site to delivery address, per site and carrier.
+
+    A shipment that lacks a coordinate counts, but has no distance. Repeated rows count once.
+    """
+    places = [F.when(~F.isnan(c), F.col(c)) for c in ("from_latitude", "from_longitude", "to_latitude", "to_longitude")]
+    return (
+        erp_shipment.distinct()
+        .select("location", "carrier", haversine_km(*places, unit).alias("_d"))
+        .groupBy("location", "carrier")
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            F.count("_d").alias("located"),
+            F.sum("_d").alias("total_distance"),
+            F.avg("_d").alias("avg_distance"),
+            F.max("_d").alias("max_distance"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) for the audits.
 _KEPT = "coalesce(_fivetran_deleted = false, false)"
 
@@ -220,3 +284,29 @@ SELECT count(*) AS bills, count(*) FILTER (WHERE status = 'PAID') AS paid_bills,
        count(DISTINCT contact_id) AS suppliers, sum(total) AS value_billed, sum(amount_paid) AS value_paid
 FROM ledger_invoices WHERE type = 'ACCPAY' AND {_KEPT}
 """
+
+AUDIT_ADDRESS_COVERAGE_SQL = f"""
+SELECT id AS customer_id, name AS customer_name, (SELECT count(*) FROM customer_address a WHERE a.customer_id = c.id) AS address_count
+FROM erp_customer c WHERE {_KEPT}
+"""
+
+PURCHASE_TO_PAY_SQL = f"""
+WITH p AS (SELECT id, total_amount FROM erp_purchase WHERE {_KEPT}),
+     d AS (SELECT DISTINCT * FROM erp_purchase_document),
+     i AS (SELECT * FROM d WHERE document_type = 'Invoice' AND purchase_id IN (SELECT id FROM p)),
+     y AS (SELECT * FROM d WHERE document_type = 'Payment' AND invoice_id IN (SELECT document_id FROM i))
+SELECT (SELECT count(*) FROM p) AS total_purchases, (SELECT count(DISTINCT purchase_id) FROM i) AS invoiced_purchases,
+       (SELECT count(DISTINCT invoice_id) FROM y) AS paid_invoices,
+       (SELECT sum(total_amount) FROM p) AS total_purchase_value, (SELECT sum(amount) FROM y) AS total_paid
+"""
+
+DISTANCE_ROLLUP_SQL = """
+WITH s AS (SELECT DISTINCT * FROM erp_shipment),
+     d AS (SELECT location, carrier, 2 * 3961 * asin(sqrt(
+               pow(sin(radians(to_latitude - from_latitude) / 2), 2) + cos(radians(from_latitude))
+               * cos(radians(to_latitude)) * pow(sin(radians(to_longitude - from_longitude) / 2), 2))) AS mi
+           FROM s)
+SELECT location, carrier, count(*) AS shipments, count(mi) AS located, sum(mi) AS total_distance,
+       avg(mi) AS avg_distance, max(mi) AS max_distance
+FROM d GROUP BY location, carrier
+"""

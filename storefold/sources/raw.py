@@ -94,6 +94,22 @@ class RawTables:
     def ledger_invoices(self) -> DataFrame:
         return self.table("ledger_invoices")
 
+    @cached_property
+    def customer_address(self) -> DataFrame:
+        return self.table("customer_address")
+
+    @cached_property
+    def erp_purchase(self) -> DataFrame:
+        return self.table("erp_purchase")
+
+    @cached_property
+    def erp_purchase_document(self) -> DataFrame:
+        return self.table("erp_purchase_document")
+
+    @cached_property
+    def erp_shipment(self) -> DataFrame:
+        return self.table("erp_shipment")
+
     @cached_property
     def sales_reps(self) -> DataFrame:
         return self.table("sales_reps")
