@@ -4,7 +4,8 @@ A hidden Markov model runs over the lines of a transcript. Its states are the ro
 with a first line of a turn and further lines. What it sees of a line is the speaker
 marker in front, if any, and whether the line is long, asks, or follows a blank one. Viterbi finds the likeliest states,
 so turns whose marker was lost get the role that fits between their neighbours.
-The model is counted from transcripts with known roles.
+The model is counted from transcripts with known roles. Whether turns begin after a blank line
+is a habit of each transcript, so that is taken from its own marked lines.
 """
 
 from __future__ import annotations
@@ -50,12 +51,14 @@ def fit(turns: DataFrame) -> RoleModel:
     known = turns.where(F.col("role").isin(*ROLES) & F.col("text").isNotNull())
     before = F.lag("role").over(Window.partitionBy("conv_id").orderBy("turn"))
     pairs = known.select("role", before.alias("before")).groupBy("before", "role").count().collect()
-    lines = known.select("role", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    split = known.select("role", F.split("text", "\n").alias("all"))
+    lines = split.select("role", "all", F.posexplode("all").alias("at", "line"))
     seen = lines.groupBy(
         "role",
         (F.col("at") > 0).alias("further"),
         (F.length("line") > LONG_LINE).alias("long"),
         F.rtrim("line").endswith("?").alias("asks"),
+        F.coalesce(~F.get("all", F.col("at") - 1).rlike(r"\S"), F.lit(False)).alias("after_blank"),
     ).count().collect()
     index = {r: i for i, r in enumerate(ROLES)}
     start, follow = [1.0] * 3, [[1.0] * 3 for _ in ROLES]
@@ -63,8 +66,9 @@ def fit(turns: DataFrame) -> RoleModel:
         (start if r.before is None else follow[index[r.before]])[index[r.role]] += r["count"]
     features = [[1.0] * 8 for _ in range(6)]
     for r in seen:
-        for blank in (0, 4):  # a blank line before says nothing that the counts know
-            features[2 * index[r.role] + r.further][r.long + 2 * r.asks + blank] += r["count"]
+        # what stands before a turn is not known here
+        for blank, share in ((r.after_blank, 1.0),) if r.further else ((0, 0.5), (1, 0.5)):
+            features[2 * index[r.role] + r.further][r.long + 2 * r.asks + 4 * blank] += share * r["count"]
     n_lines = [[sum(features[2 * i + k]) for k in (0, 1)] for i in range(3)]
     change = []
     for state in range(6):
@@ -88,13 +92,18 @@ def parse_transcript(text: str, model: RoleModel) -> list[tuple[str, str]]:
     best: list[float] = []
     back: list[list[int]] = []
     found = [MARKER.match(x) for x in lines]
-    for at, (line, marker) in enumerate(zip(lines, found, strict=True)):
-        seen = line_features(line[marker.end() :] if marker else line, at > 0 and not lines[at - 1].strip())
+    after_blank = [at > 0 and not lines[at - 1].strip() for at in range(len(lines))]
+    habit = [blank for blank, marker in zip(after_blank[1:], found[1:], strict=True) if marker]
+    spaced = (sum(habit) + 1) / (len(habit) + 2)  # share of turns that begin after a blank line
+    for line, marker, blank in zip(lines, found, after_blank, strict=True):
+        seen = line_features(line[marker.end() :] if marker else line, blank)
         named = _ROLE[marker[1].lower()] if marker else None
         own = []
         for state in range(6):
             marked = FURTHER_MARKED if state % 2 else FIRST_MARKED
             score = model.features[state][seen] + math.log(marked if marker else 1 - marked)
+            if not state % 2:
+                score += math.log(2 * (spaced if blank else 1 - spaced))
             if marker:
                 score += math.log(1 - 2 * WRONG_MARKER if named == ROLES[state // 2] else WRONG_MARKER)
             own.append(score)

@@ -195,3 +195,12 @@ def test_lost_speaker_names_are_recovered(spark):
     text = "Human: why?\nAI: because\nit is\nwhy?\nAI: because\nit is"
     assert [r for r, _ in chat.parse_transcript(text, model)] == ["user", "assistant", "user", "assistant"]
     assert chat.parse_transcript("", model) == []
+
+
+def test_blank_lines_between_turns_show_where_a_lost_name_was(spark):
+    turns = [(c, t, ("user", "assistant")[t % 2], "one\ntwo\nthree\nfour") for c in range(20) for t in range(6)]
+    model = chat.fit(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    # an invented chat whose fourth turn has lost its name
+    names = ["User: ", "AI: ", "User: ", "", "User: ", "AI: "]
+    text = "\n\n".join(name + "one\ntwo\nthree\nfour" for name in names)
+    assert chat.parse_transcript(text, model) == [(role, said) for _, _, role, said in turns[:6]]
