@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from storefold.llm.tables import read_table, written
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 #: The base of the polynomial: odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 #: Bits of the filter for each frequent fingerprint, and in all (128 MB).
@@ -80,24 +80,36 @@ def word_runs(chunk: np.ndarray, lang: str, longest: int, bits: int) -> Runs:
     return Runs(text, start, stop, mixed >> np.uint64(64 - bits), len(length))
 
 
+def _cut(joined: np.ndarray) -> Iterator[np.ndarray]:
+    """The same bytes in pieces of about ``CHUNK_BYTES``, each up to the next punctuation."""
+    start = 0
+    while start < len(joined):
+        stop = start + CHUNK_BYTES
+        while stop < len(joined):
+            breaks = np.flatnonzero(ROLE[joined[stop : stop + CHUNK_BYTES]] == 2)
+            if len(breaks):
+                stop += int(breaks[0])
+                break
+            stop += CHUNK_BYTES
+        yield joined[start:stop]
+        start = stop
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
-    """(language, bytes) of all texts, cut at punctuation into chunks of bounded size."""
+    """(language, bytes) of all texts, short ones together, long ones cut at punctuation."""
     for rows in batches:
         langs = rows.column("lang")
         for lang in langs.unique().to_pylist():
-            texts = rows.filter(pa.compute.equal(langs, lang)).column("text").cast(pa.binary())
-            joined = np.frombuffer(b"\n".join(texts.to_pylist()), np.uint8)
-            start = 0
-            while start < len(joined):
-                stop = start + CHUNK_BYTES
-                while stop < len(joined):
-                    breaks = np.flatnonzero(ROLE[joined[stop : stop + CHUNK_BYTES]] == 2)
-                    if len(breaks):
-                        stop += int(breaks[0])
-                        break
-                    stop += CHUNK_BYTES
-                yield lang, joined[start:stop]
-                start = stop
+            texts, size = [], 0
+            for text in rows.column("text").filter(pa.compute.equal(langs, lang)):
+                texts.append(text.as_py().encode())
+                size += len(texts[-1])
+                if size >= CHUNK_BYTES:
+                    for chunk in _cut(np.frombuffer(b"\n".join(texts), np.uint8)):
+                        yield lang, chunk
+                    texts, size = [], 0
+            if texts:
+                yield lang, np.frombuffer(b"\n".join(texts), np.uint8)
 
 
 def _same_text(runs: Runs, a: np.ndarray, b: np.ndarray) -> np.ndarray:
