@@ -5,12 +5,13 @@ linked. A first pass over the texts counts how often each pair of ids is linked.
 minimal perfect hash, so that counts are dense vectors, which tasks fill and Spark adds up as a tree. A second pass
 aligns the texts again and looks up the count of every link; the stored keys tell whether a pair was numbered.
 
-Neither tokenizer joins a word to a space behind it, so words with the spaces before them are aligned one by one, and
-a task remembers those it has seen.
+Neither tokenizer joins a word to a space or line end behind it, so words with the space before them are aligned one by
+one, and a task remembers those it has seen.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import re
@@ -30,13 +31,12 @@ from storefold.llm.tables import read_table, written
 
 MARK = "▁"
 #: Words that a task remembers, and characters of text that it aligns at a time.
-MEMORY_WORDS, CHUNK_CHARACTERS = 200_000, 1_000_000
+MEMORY_WORDS, CHUNK_CHARACTERS = 400_000, 1_000_000
 #: Pairs whose function is built together, pairs that tasks hold counts of at a time, and counts summed together.
 BUCKET_PAIRS, PAIRS_AT_ONCE, BLOCK_COUNTS = 50_000, 8_000_000, 65_536
-WORD = re.compile(r" +[^ ]*")
-#: White space around which the end of a word depends on what follows; such texts are cut elsewhere.
-UNSURE = re.compile(r"[^\S ] (?:\s|$)")
-SURE_END = re.compile(r"(?<=\S)(?= )")
+WORD = re.compile(r"(?: +|\n+)[^ \n]*")
+SURE_END = re.compile(r"(?<=\S)(?=[ \n])")
+OTHER_SPACE = re.compile(r"[^\S \n]")
 
 
 class Aligned(NamedTuple):
@@ -56,57 +56,75 @@ class Aligner:
         for token in self.bpe.token_byte_values():
             self.a[self.bpe.encode_single_token(token)] = token
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
-        if any(MARK in x.lstrip(MARK) for x in names):
-            raise ValueError("a piece goes on behind a space")
+        if any(MARK in x.lstrip(MARK) or "\n" in x for x in names):
+            raise ValueError("a piece goes on behind a space or line end")
         self.b = [
             bytes([int(x[3:-1], 16)]) if self.pieces.is_byte(i) else x.replace(MARK, " ").encode() for i, x in enumerate(names)
         ]
         self.a_length, self.b_length = (np.array([len(x) for x in t]) for t in (self.a, self.b))
+        self.a_id = np.array([[f"{i},", f"{i}|"] for i in range(len(self.a))], object)
+        self.b_id = np.array([[f"{i},", f"{i};"] for i in range(len(self.b))], object)
         self.space = self.pieces.piece_to_id(MARK)
 
     def align(self, words: list[str]) -> Aligned:
-        """Words that begin with a space, as ``WORD`` finds them."""
-        a = [self.bpe.encode_ordinary(w) for w in words]
-        b = self.pieces.encode([w[1:] for w in words], num_threads=1)  # puts a space in front
+        """Words that begin with a space or line end, as ``WORD`` finds them."""
+        a = self._byte_ids(words)
+        # B puts a space in front, which stays apart from a line end
+        b = self.pieces.encode([w[1:] if w[0] == " " else w for w in words], num_threads=1)
+        b = [x if w[0] == " " else x[1:] for w, x in zip(words, b, strict=True)]
         counts = np.zeros((len(words), 5), np.int64)
-        for i, w in enumerate(words):
-            if w == " ":
-                b[i] = [self.space]
-            raw = w.encode()
-            if b"".join([self.a[x] for x in a[i]]) != raw or b"".join([self.b[x] for x in b[i]]) != raw:
-                a[i], b[i], counts[i, 4] = [], [], 1
-        counts[:, 0], counts[:, 1] = [len(x) for x in a], [len(x) for x in b]
+        for i in [i for i, w in enumerate(words) if w == " "]:
+            b[i] = [self.space]
+        tokens = itertools.chain.from_iterable
+        if b"".join([self.b[x] for x in tokens(b)]) != "".join(words).encode():
+            for i, w in enumerate(words):
+                if b"".join([self.b[x] for x in b[i]]) != w.encode():
+                    a[i], b[i], counts[i, 4] = [], [], 1
+        counts[:, 0], counts[:, 1] = list(map(len, a)), list(map(len, b))
         word = np.repeat(np.arange(len(words)), counts[:, 0])
-        a, b = (np.fromiter(itertools.chain.from_iterable(x), np.int64) for x in (a, b))
+        a, b = np.array(list(tokens(a)), np.int64), np.array(list(tokens(b)), np.int64)
         a_end, b_end = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
         # tokens that overlap share exactly one stretch between two neighbouring ends
         ends = np.union1d(a_end, b_end)
         in_a, in_b = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
-        both = np.intersect1d(a_end, b_end, assume_unique=True)
-        a_stop, b_stop = np.searchsorted(a_end, both) + 1, np.searchsorted(b_end, both) + 1
-        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        texts, i, k = [], 0, 0
-        for j, m in zip(a_stop.tolist(), b_stop.tolist(), strict=True):
-            texts.append(f"{a_text[i]}|{b_text[k]}" if j - i == m - k == 1 else f"{','.join(a_text[i:j])}|{','.join(b_text[k:m])}")
-            i, k = j, m
+        both = (a_end[in_a] == ends) & (b_end[in_b] == ends)
+        a_stop, b_stop = in_a[both] + 1, in_b[both] + 1
         counts[:, 2] = np.bincount(word[a_stop - 1], minlength=len(words))
         counts[:, 3] = np.bincount(word[in_a], minlength=len(words))
-        stops = np.cumsum(counts[:, 2]).tolist()
-        groups = [";".join(texts[i:j]) for i, j in zip([0, *stops], stops, strict=False)]
+        groups = self._groups(a, b, a_stop, b_stop, counts[:, 2])
         return Aligned(counts, word[in_a], a[in_a] << 32 | b[in_b], groups)
 
+    def _byte_ids(self, words: list[str]) -> list[list[int]]:
+        # a word that ends in white space could run into the next one, the others are encoded as one text
+        apart = {i: self.bpe.encode_ordinary(w) for i, w in enumerate(words) if w[-1].isspace()}
+        joined = [w for i, w in enumerate(words) if i not in apart] if apart else words
+        ids = self.bpe.encode_ordinary("".join(joined))
+        ends = np.cumsum(self.a_length[ids])
+        stops = np.searchsorted(ends, np.cumsum([len(w.encode()) for w in joined])) + 1
+        found = (ids[i:j] for i, j in itertools.pairwise([0, *stops.tolist()]))
+        return [apart[i] if i in apart else next(found) for i in range(len(words))]
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, a_stop: np.ndarray, b_stop: np.ndarray, n: np.ndarray) -> list[str]:
+        """The groups of each word, written out."""
+        # what stands behind each id: the next of its group, the other tokenizer's ids, or the next group
+        a_text, b_text = self.a_id[a, 0], self.b_id[b, 0]
+        a_text[a_stop - 1], b_text[b_stop - 1] = self.a_id[a[a_stop - 1], 1], self.b_id[b[b_stop - 1], 1]
+        group = np.arange(len(a_stop))
+        a_group, b_group = (np.repeat(group, np.diff(stop, prepend=0)) for stop in (a_stop, b_stop))
+        order = np.argsort(np.r_[2 * a_group, 2 * b_group + 1], kind="stable")
+        texts = np.r_[a_text, b_text][order].tolist()
+        stops = np.r_[0, a_stop + b_stop][np.r_[0, np.cumsum(n)]].tolist()
+        return ["".join(texts[i:j])[:-1] for i, j in itertools.pairwise(stops)]
 
-class Words:
-    """Numbers for words, and what a task knows of each word."""
 
-    def __init__(self, aligner: Aligner, look_up=None):
-        self.aligner, self.look_up = aligner, look_up
-        self.clear()
+class Words:
+    """Numbers for words, and what a worker knows of each word."""
 
-    def clear(self) -> None:
+    def __init__(self, byte_model: str, piece_model: bytes):
+        self.aligner = Aligner(byte_model, piece_model)
         self.number: dict[str, int] = {}
-        self.parts: list[Aligned] = []
-        self.table = np.zeros((0, 7), np.int64)  # the counts, then best links and summed link counts
+        self.counts = np.zeros((0, 5), np.int64)
+        self.used = self.word = self.pair = np.zeros(0, np.int64)
         self.groups: list[str] = []
 
     def numbers(self, words: list[str]) -> np.ndarray:
@@ -115,21 +133,38 @@ class Words:
             first = len(self.number)
             self.number.update(zip(new, itertools.count(first)))
             found = self.aligner.align(new)
-            scores = np.zeros((len(new), 2), np.int64)
-            if self.look_up:
-                best, count = self.look_up(found.pair)
-                np.add.at(scores, found.word, np.stack([best, count], 1))
-                self.groups += found.groups
-            else:
-                self.parts.append(found._replace(word=found.word + first, groups=[]))
-            self.table = np.concatenate([self.table, np.concatenate([found.counts, scores], 1)])
-        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+            self.counts = np.concatenate([self.counts, found.counts])
+            self.word, self.pair = np.r_[self.word, found.word + first], np.r_[self.pair, found.pair]
+            self.groups += found.groups
+        at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        self.used = np.r_[self.used, np.zeros(len(new), np.int64)] + np.bincount(at, minlength=len(self.number))
+        return at
+
+    def full(self) -> bool:
+        return len(self.number) > MEMORY_WORDS
+
+    def forget(self) -> None:
+        """Keep the half that was used most, without words used only once."""
+        keep = self.used > max(1, np.partition(self.used, -MEMORY_WORDS // 2)[-MEMORY_WORDS // 2])
+        number = np.cumsum(keep) - 1
+        self.number = dict(zip(itertools.compress(self.number, keep), itertools.count()))
+        self.groups = list(itertools.compress(self.groups, keep))
+        self.counts, self.used = self.counts[keep], self.used[keep]
+        known = keep[self.word]
+        self.word, self.pair = number[self.word[known]], self.pair[known]
+
+
+@functools.lru_cache(maxsize=1)
+def worker_words(byte_model: str, piece_model: bytes) -> Words:
+    """One memory for all tasks of a worker."""
+    return Words(byte_model, piece_model)
 
 
 def split_words(text: str) -> list[str]:
-    """The words of a space and ``text``, each with the spaces before it."""
+    """The words of a space and ``text``, each with the space before it."""
     text = " " + text
-    return SURE_END.split(text) if UNSURE.search(text) else WORD.findall(text)
+    # how mixed white space is cut depends on what follows it
+    return SURE_END.split(text) if "\n " in text or " \n" in text or OTHER_SPACE.search(text) else WORD.findall(text)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str], np.ndarray]]:
@@ -157,27 +192,25 @@ def _pair_counts(docs: DataFrame, models) -> DataFrame:
     """(``pair``, ``place``, ``n``): linked ids, a hash of them, and how often a task saw them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(Aligner(*models.value))
+        words = worker_words(*models.value)
         seen = np.zeros(0, np.int64)
 
         def pairs() -> pa.RecordBatch:
-            pair = np.concatenate([p.pair for p in words.parts] or [seen])
-            word = np.concatenate([p.word for p in words.parts] or [seen])
-            pair, at = np.unique(pair, return_inverse=True)
+            often = np.r_[seen, np.zeros(len(words.number) - len(seen), np.int64)][words.word]
+            pair, at = np.unique(words.pair[often > 0], return_inverse=True)
             n = np.zeros(len(pair), np.int64)
-            np.add.at(n, at, seen[word])
-            pair, n = pair[n > 0], n[n > 0]
+            np.add.at(n, at, often[often > 0])
             return pa.RecordBatch.from_arrays([pa.array(pair), pa.array(mix(pair, 0)), pa.array(n)], ["pair", "place", "n"])
 
         for _, text_words, n in _rows(batches):
-            numbers = words.numbers(text_words)
-            whole = _sums(words.table[numbers, 4:5], n)[:, 0] == 0
-            seen = np.r_[seen, np.zeros(len(words.number) - len(seen), np.int64)]
-            seen += np.bincount(numbers[np.repeat(whole, n)], minlength=len(seen))
-            if len(words.number) > MEMORY_WORDS:
+            if words.full():
                 yield pairs()
-                words.clear()
+                words.forget()
                 seen = np.zeros(0, np.int64)
+            at = words.numbers(text_words)
+            whole = _sums(words.counts[at, 4:], n)[:, 0] == 0
+            seen = np.r_[seen, np.zeros(len(words.number) - len(seen), np.int64)]
+            seen += np.bincount(at[np.repeat(whole, n)], minlength=len(seen))
         yield pairs()
 
     return written(docs.select("text").mapInArrow(count, "pair long, place long, n long"), "token-pairs")
@@ -248,7 +281,8 @@ def align_tokens(docs: DataFrame, byte_model_path: str, piece_model_path: str) -
         ids = numbering.keys & 0xFFFFFFFF
         best = np.r_[best, np.zeros(max(0, int(ids.max(initial=-1)) + 1 - len(best)), np.int64)]  # as long as the vocabulary
         np.maximum.at(best, ids, counts)
-        tables.append(spark.sparkContext.broadcast((numbering, counts)))
+        # a pair without a number (-1) gets the 0 at the end
+        tables.append(spark.sparkContext.broadcast((numbering, np.r_[counts, 0])))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -257,17 +291,21 @@ def align_tokens(docs: DataFrame, byte_model_path: str, piece_model_path: str) -
 
         def look_up(pair: np.ndarray, table=table) -> tuple[np.ndarray, np.ndarray]:
             numbering, counts = table.value
-            at = numbering.find(pair)
-            count = np.where(at >= 0, counts[at], 0)
+            count = counts[numbering.find(pair)]
             return (count > 0) & (count == best[pair & 0xFFFFFFFF]), count
 
         def describe(batches: Iterator[pa.RecordBatch], look_up=look_up) -> Iterator[pa.RecordBatch]:
-            words = Words(Aligner(*models.value), look_up)
+            words = worker_words(*models.value)
+            scores, n_links = np.zeros((0, 2), np.int64), 0  # of the words and links looked up so far
             for some, text_words, n in _rows(batches):
-                if len(words.number) > MEMORY_WORDS:
-                    words.clear()
+                if words.full():
+                    words.forget()
+                    scores, n_links = scores[:0], 0
                 at = words.numbers(text_words)
-                sums = _sums(words.table[at], n)
+                scores = np.r_[scores, np.zeros((len(words.number) - len(scores), 2), np.int64)]
+                np.add.at(scores, words.word[n_links:], np.stack(look_up(words.pair[n_links:]), 1))
+                n_links = len(words.word)
+                sums = _sums(np.concatenate([words.counts[at], scores[at]], 1), n)
                 sums[sums[:, 4] > 0] = 0
                 stops, at, groups = np.cumsum(n).tolist(), at.tolist(), words.groups
                 digests = [
