@@ -273,14 +273,13 @@ def align_tokens(docs: DataFrame, byte_model_path: str, piece_model_path: str) -
     counted = _pair_counts(docs, models)
     functions, n_buckets, n_pairs = _numbered(counted)
     passes = max(1, -(-n_pairs // PAIRS_AT_ONCE))
-    tables, best = [], np.zeros(0, np.int64)
+    tables = []
+    best = np.zeros(sentencepiece.SentencePieceProcessor(model_file=piece_model_path).get_piece_size(), np.int64)
     for turn in range(passes):
         some = functions.where(F.col("bucket") % passes == turn).toPandas()  # of about PAIRS_AT_ONCE pairs
         numbering = Numbering.join(n_buckets, *(some[c].tolist() for c in ("bucket", "sizes", "bits", "keys")))
         counts = _summed(counted, spark.sparkContext.broadcast(numbering), len(numbering.keys))
-        ids = numbering.keys & 0xFFFFFFFF
-        best = np.r_[best, np.zeros(max(0, int(ids.max(initial=-1)) + 1 - len(best)), np.int64)]  # as long as the vocabulary
-        np.maximum.at(best, ids, counts)
+        np.maximum.at(best, numbering.keys & 0xFFFFFFFF, counts)
         # a pair without a number (-1) gets the 0 at the end
         tables.append(spark.sparkContext.broadcast((numbering, np.r_[counts, 0])))
 
