@@ -8,6 +8,8 @@ under the session's shared checkpoint folder, see ``storefold.session``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storefold.operators import history, transforms
@@ -19,20 +21,24 @@ from storefold.plans import (
     inventory,
     marts,
     measures,
+    outlook,
     patterns,
     quality,
     reports,
     shaping,
     staging,
+    suppliers,
     unify,
 )
 from storefold.plans import history as history_plans
-from storefold.session import new_work_dir
+from storefold.session import new_work_dir, stored
 from storefold.settings import DEFAULTS, Settings
 from storefold.sources.landing import LANDING_TABLES, extract_load
 from storefold.sources.raw import SOURCE_TABLES, RawTables, list_tables, table_path
+from storefold.sources.seeds import seed_load, shipped_seed
 from storefold.sources.sinks import bi_export as sinks_bi_export
 from storefold.sources.sinks import materialize, publish_tables
+from storefold.sources.snapshots import SnapshotHistory
 from storefold.streaming import changelog
 
 
@@ -286,6 +292,15 @@ def reconcile_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.reconcile_inventory(t.erp_product, t.erp_stock_movement, t.shop_variants)
 
 
+def inventory_turnover(spark: SparkSession, source_dir: str, last_month: str = "2025-08") -> DataFrame:
+    return inventory.inventory_turnover(_raw(spark, source_dir).erp_stock_movement, last_month)
+
+
+def supplier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return suppliers.supplier_performance(t.erp_purchase, t.erp_purchase_document, t.erp_stock_movement, t.ledger_contacts)
+
+
 # ---------------------------------------------------------------- data tests
 
 
@@ -451,6 +466,25 @@ def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize(hist, new_work_dir(spark, "order_status_history"))
 
 
+#: The first of every month from January 2023 to September 2025.
+TIER_RUNS = tuple(dt.date(2023 + m // 12, m % 12 + 1, 1) for m in range(33))
+
+
+def customer_tier_history(spark: SparkSession, source_dir: str, run_dates: tuple[dt.date, ...] = TIER_RUNS,
+                          target: str | None = None) -> DataFrame:
+    """Take a snapshot of the customers' tiers on each of ``run_dates`` and return the stored history.
+
+    ``target`` holds the history between scheduled runs; without it a new one begins.
+    """
+    t = _raw(spark, source_dir)
+    history = SnapshotHistory(spark, target or new_work_dir(spark, "customer_tiers"), "customer_id", history_plans.TIERS,
+                              "customer_id string, value_segment string, customer_status string")
+    periods = stored(history_plans.customer_periods(t.erp_sale, list(run_dates)), "customer_periods")
+    for day in sorted(run_dates):
+        history.update(history_plans.customer_tiers(t.erp_customer, periods, day), day)
+    return history.read()
+
+
 # ---------------------------------------------------------------- shaping
 
 
@@ -591,6 +625,21 @@ def sales_tax(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT
     return patterns.sales_tax(_raw(spark, source_dir).erp_sale, settings)
 
 
+def tax_return(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, rates_path: str | None = None) -> DataFrame:
+    """``rates_path`` names a CSV file (location, tax_rate) to use in place of the shipped rates."""
+    schema = "location string, tax_rate decimal(6,4)"
+    rates = seed_load(spark, rates_path, schema) if rates_path else shipped_seed(spark, "location_tax_rates", schema)
+    return patterns.tax_return(_raw(spark, source_dir).erp_sale, rates, settings)
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outlook.customer_cohorts(_raw(spark, source_dir).erp_sale)
+
+
+def sales_forecast(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return outlook.sales_forecast(_raw(spark, source_dir).erp_sale, settings.as_of)
+
+
 # ---------------------------------------------------------------- identity
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storefold.functions.columns import is_live
+from storefold.functions.columns import is_live, year_month
 from storefold.plans.unify import distinct_movements, erp_stock_by_product
 
 QTY28 = "decimal(28,4)"
@@ -71,6 +71,39 @@ def reconcile_inventory(
     return j.select("sku", "erp_stock", "shop_stock", diff.alias("difference"), status.alias("status"))
 
 
+def inventory_turnover(erp_stock_movement: DataFrame, last_month: str = "2025-08") -> DataFrame:
+    """Stock ledger per product and month, from the first movement to ``last_month``, empty months included.
+
+    Movements are summed per month first. A month's row then also stands for the empty months up to the next
+    one, which carry its closing stock.
+    """
+    last = F.to_date(F.lit(f"{last_month}-01"))
+    month = F.to_date(F.trunc("movement_date", "month"))
+    quantity = F.coalesce("quantity", F.lit(0))
+    monthly = (
+        erp_stock_movement.distinct().where(month <= last).groupBy("product_id", month.alias("first")).agg(
+            F.sum(F.greatest(quantity, F.lit(0))).alias("moved_in"),
+            F.sum(F.greatest(-quantity, F.lit(0))).alias("moved_out"),
+            F.sum(F.when(F.col("movement_type") == "Sale", -quantity).otherwise(0)).alias("sold"),
+        )
+    )
+    product = Window.partitionBy("product_id").orderBy("first")
+    closing = F.sum(F.col("moved_in") - F.col("moved_out")).over(product)
+    until = F.coalesce(F.add_months(F.lead("first").over(product), -1), last)
+    spread = monthly.select("*", closing.alias("stock"), until.alias("until")).withColumn(
+        "month", F.explode(F.sequence("first", "until", F.expr("interval 1 month")))
+    )
+    flow = lambda c: F.when(F.col("month") == F.col("first"), F.col(c)).otherwise(0).cast(QTY28)
+    rows = spread.select(
+        "product_id", year_month("month").alias("month"),
+        (F.col("stock") - flow("moved_in") + flow("moved_out")).cast(QTY28).alias("opening_stock"),
+        flow("moved_in").alias("quantity_in"), flow("moved_out").alias("quantity_out"),
+        F.col("stock").cast(QTY28).alias("closing_stock"), flow("sold").alias("units_sold"),
+    )
+    mean = (F.col("opening_stock").cast("double") + F.col("closing_stock").cast("double")) / 2
+    return rows.withColumn("turnover", F.when(mean > 0, F.col("units_sold").cast("double") / mean))
+
+
 # Reference SQL (DuckDB dialect) for the stock positions.
 STOCK_ON_HAND_SQL = """
 SELECT product_id, location, sum(quantity) AS quantity_on_hand, max(movement_date) AS last_movement_at,
@@ -97,3 +130,18 @@ SELECT coalesce(e.sku, s.sku) AS sku, e.erp_stock, s.shop_stock, e.erp_stock - s
             WHEN e.erp_stock = s.shop_stock THEN 'equal' ELSE 'differs' END AS status
 FROM e FULL JOIN s ON e.sku = s.sku
 """
+
+INVENTORY_TURNOVER_SQL = """
+WITH m AS (SELECT DISTINCT * FROM erp_stock_movement WHERE movement_date < TIMESTAMP '2025-09-01 00:00:00'),
+spine AS (SELECT product_id, unnest(generate_series(min(date_trunc('month', movement_date)), TIMESTAMP '2025-08-01', INTERVAL 1 MONTH)) AS d
+          FROM m GROUP BY 1),
+s AS (SELECT s.product_id, s.d,
+             coalesce(sum(quantity) FILTER (WHERE quantity > 0), 0) AS i, coalesce(-sum(quantity) FILTER (WHERE quantity < 0), 0) AS o,
+             coalesce(-sum(quantity) FILTER (WHERE movement_type = 'Sale'), 0) AS sold
+      FROM spine s LEFT JOIN m ON m.product_id IS NOT DISTINCT FROM s.product_id AND date_trunc('month', movement_date) = s.d GROUP BY 1, 2),
+c AS (SELECT *, sum(i - o) OVER (PARTITION BY product_id ORDER BY d) AS stock FROM s)
+SELECT product_id, strftime(d, '%Y-%m') AS month, stock - i + o AS opening_stock, i AS quantity_in, o AS quantity_out,
+       stock AS closing_stock, sold AS units_sold,
+       CASE WHEN 2 * stock - i + o > 0 THEN sold::DOUBLE / ((2 * stock - i + o)::DOUBLE / 2) END AS turnover
+FROM c
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from storefold.functions.columns import date_lit, is_live, year_month
+from storefold.functions.columns import date_lit, is_live, money, year_month, zero_if_null
 from storefold.operators import ranking
 from storefold.operators.joins import spread_null_key
 from storefold.plans import staging
@@ -112,9 +112,7 @@ def daily_anomalies(erp_sale: DataFrame, day: dt.date = dt.date(2025, 8, 31), ba
         out = part if out is None else out.unionByName(part)
     z = F.when(F.col("baseline_stddev") != 0,
                F.abs(F.col("value") - F.col("baseline_mean")) / F.col("baseline_stddev"))
-    return out.withColumn("z_score", z).withColumn(
-        "is_anomaly", F.coalesce(F.col("z_score") > 2, F.lit(False))
-    )
+    return out.withColumn("z_score", z).withColumn("is_anomaly", F.col("z_score") > 2)
 
 
 def live_sale_lines(erp_sale_line: DataFrame, erp_sale: DataFrame, *cols: str) -> DataFrame:
@@ -185,31 +183,23 @@ def extend_customer_dimension(erp_customer: DataFrame, extras: DataFrame | None
 def reconcile_orders(erp_sale: DataFrame, shop_orders: DataFrame, ledger_invoices: DataFrame) -> DataFrame:
     """Reconcile ERP sales and shop orders with ledger sales invoices by reference.
 
-    Invoices are summed per trimmed reference first, so every join is against one row
-    per reference and cannot fan out.
+    Orders meet the sum of their invoices, one row per trimmed reference, so no order fans out. An invoice
+    whose reference is NULL, blank or unknown stays a row of its own.
     """
-    inv = (
-        ledger_invoices.where(is_live() & (F.col("type") == "ACCREC"))
-        .groupBy(F.trim("reference").alias("ref"))
-        .agg(F.sum("total").cast(DEC28).alias("invoiced_total"))
-    )
+    reference = lambda c: F.when(F.trim(c) != "", F.trim(c))
+    invoices = ledger_invoices.where(is_live() & (F.col("type") == "ACCREC")).select("reference", reference("reference").alias("ref"), "total")
     erp = erp_sale.where(is_live()).select(
-        F.lit("erp").alias("source_system"), F.col("order_number").alias("source_ref"),
-        F.col("order_total").cast("decimal(18,2)").alias("order_total"),
-        F.trim("order_number").alias("_ref"),
+        F.lit("erp").alias("source_system"), F.col("order_number").alias("source_ref"), money("order_total").alias("order_total")
     )
     shop = staging.current_shop_orders(shop_orders).where(is_live()).select(
-        F.lit("shop").alias("source_system"), F.col("name").alias("source_ref"),
-        F.col("total_price").cast("decimal(18,2)").alias("order_total"),
-        F.trim("name").alias("_ref"),
+        F.lit("shop").alias("source_system"), F.col("name").alias("source_ref"), money("total_price").alias("order_total")
     )
-    orders = erp.unionByName(shop)
-    linked = orders.join(inv, orders["_ref"] == inv["ref"], "left").drop("ref")
-    matched_refs = orders.select(F.col("_ref").alias("ref")).where(F.col("ref").isNotNull()).distinct()
-    only = inv.join(matched_refs, inv["ref"].eqNullSafe(matched_refs["ref"]), "left_anti").select(
-        F.lit("ledger_only").alias("source_system"), F.col("ref").alias("source_ref"),
-        F.lit(None).cast("decimal(18,2)").alias("order_total"), F.lit(None).cast("string").alias("_ref"),
-        "invoiced_total",
+    orders = erp.unionByName(shop).withColumn("ref", reference("source_ref"))
+    invoiced = invoices.where("ref is not null").groupBy("ref").agg(F.sum("total").cast(DEC28).alias("invoiced_total"))
+    linked = orders.join(invoiced, "ref", "left").drop("ref")
+    only = invoices.join(orders.select("ref").distinct(), "ref", "left_anti").select(
+        F.lit("ledger_only").alias("source_system"), F.col("reference").alias("source_ref"),
+        F.lit(None).cast("decimal(18,2)").alias("order_total"), F.col("total").cast(DEC28).alias("invoiced_total"),
     )
     allrows = linked.unionByName(only)
     diff = (F.col("order_total") - F.col("invoiced_total")).cast(DEC28)
@@ -257,25 +247,40 @@ def customer_purchase_history(erp_customer: DataFrame, erp_sale: DataFrame) -> D
     )
 
 
+def _taxed_sales(erp_sale: DataFrame, settings: Settings, rates: DataFrame | None) -> DataFrame:
+    """Live sales on or after the start date, with ``amount``, ``tax_rate`` and ``tax``."""
+    since = F.lit(dt.datetime.combine(settings.tax_since, dt.time())).cast("timestamp_ntz")
+    sales = erp_sale.where(is_live() & (F.col("order_date") >= since)).withColumn("amount", zero_if_null("order_total_before_tax"))
+    rate = F.lit(settings.tax_rate).cast("decimal(6,4)")
+    if rates is not None:
+        own = rates.select("location", F.col("tax_rate").cast("decimal(6,4)").alias("_rate"))
+        sales, rate = sales.join(own, "location", "left"), F.coalesce("_rate", rate)
+    sales = sales.withColumn("tax_rate", rate)
+    return sales.withColumn("tax", F.round(F.col("amount") * F.col("tax_rate"), 2).cast("decimal(18,2)"))
+
+
 def sales_tax(erp_sale: DataFrame, settings: Settings = DEFAULTS, rates: DataFrame | None = None) -> DataFrame:
     """Tax per live sale on or after the start date at the tenant's (or location's) rate.
 
     ``rates`` is an optional (location, tax_rate) table, one row per location.
     """
-    since = F.lit(dt.datetime.combine(settings.tax_since, dt.time())).cast("timestamp_ntz")
-    sales = erp_sale.where(is_live() & (F.col("order_date") >= since)).select(
-        "id", "location",
-        F.coalesce("order_total_before_tax", F.lit(0)).cast("decimal(18,2)").alias("amount"),
+    return _taxed_sales(erp_sale, settings, rates).select("id", "location", "amount", "tax_rate", "tax")
+
+
+def tax_return(erp_sale: DataFrame, rates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tax due against tax charged per location and month; every sale's tax is rounded before it is added.
+
+    ``rates`` is a (location, tax_rate) table, one row per location. Locations that it does not name, and sales
+    without one, have the tenant's rate.
+    """
+    total = lambda c: F.sum(c).cast(DEC28)
+    rows = _taxed_sales(erp_sale, settings, rates).groupBy("location", year_month("order_date").alias("year_month"), "tax_rate").agg(
+        F.count(F.lit(1)).alias("sales"), total("amount").alias("taxable_amount"), total("tax").alias("tax_due"),
+        total(zero_if_null("order_tax")).alias("tax_charged"),
     )
-    default = F.lit(settings.tax_rate).cast("decimal(6,4)")
-    if rates is not None:
-        sales = sales.join(rates.select("location", F.col("tax_rate").alias("_rate")), "location", "left")
-        rate = F.coalesce(F.col("_rate").cast("decimal(6,4)"), default)
-    else:
-        rate = default
-    return sales.select(
-        "id", "location", "amount", rate.alias("tax_rate"),
-        F.round(F.col("amount") * rate, 2).cast("decimal(18,2)").alias("tax"),
+    return rows.select(
+        "location", "year_month", "sales", "tax_rate", "taxable_amount", "tax_due", "tax_charged",
+        (F.col("tax_charged") - F.col("tax_due")).cast(DEC28).alias("difference"),
     )
 
 
@@ -322,7 +327,7 @@ a AS (SELECT metric, max(v) FILTER (WHERE day = DATE '2025-08-31') AS value,
              avg(v) FILTER (WHERE day < DATE '2025-08-31') AS baseline_mean,
              stddev_samp(v) FILTER (WHERE day < DATE '2025-08-31') AS baseline_stddev FROM u GROUP BY metric)
 SELECT *, CASE WHEN baseline_stddev <> 0 THEN abs(value - baseline_mean) / baseline_stddev END AS z_score,
-       coalesce(CASE WHEN baseline_stddev <> 0 THEN abs(value - baseline_mean) / baseline_stddev END > 2, false) AS is_anomaly
+       CASE WHEN baseline_stddev <> 0 THEN abs(value - baseline_mean) / baseline_stddev END > 2 AS is_anomaly
 FROM a
 """
 
@@ -355,15 +360,16 @@ FROM erp_customer WHERE {_LIVE}
 """
 
 RECONCILE_ORDERS_SQL = f"""
-WITH inv AS (SELECT trim(reference) AS ref, sum(total) AS invoiced_total FROM ledger_invoices
-             WHERE {_LIVE} AND type = 'ACCREC' GROUP BY 1),
+WITH i AS (SELECT reference, nullif(trim(reference), '') AS ref, total FROM ledger_invoices WHERE {_LIVE} AND type = 'ACCREC'),
+inv AS (SELECT ref, sum(total) AS invoiced_total FROM i GROUP BY 1),
 cur AS (SELECT * FROM shop_orders
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, _fivetran_synced DESC) = 1),
-o AS (SELECT 'erp' AS source_system, order_number AS source_ref, order_total, trim(order_number) AS k FROM erp_sale WHERE {_LIVE}
-      UNION ALL SELECT 'shop', name, total_price, trim(name) FROM cur WHERE {_LIVE}),
+o AS (SELECT 'erp' AS source_system, order_number AS source_ref, order_total, nullif(trim(order_number), '') AS k
+      FROM erp_sale WHERE {_LIVE}
+      UNION ALL SELECT 'shop', name, total_price, nullif(trim(name), '') FROM cur WHERE {_LIVE}),
 linked AS (SELECT o.source_system, o.source_ref, o.order_total, inv.invoiced_total FROM o LEFT JOIN inv ON inv.ref = o.k),
-unlinked AS (SELECT 'ledger_only' AS source_system, ref AS source_ref, NULL::DECIMAL(18,2) AS order_total, invoiced_total
-         FROM inv WHERE ref IS NULL OR ref NOT IN (SELECT k FROM o WHERE k IS NOT NULL))
+unlinked AS (SELECT 'ledger_only' AS source_system, reference AS source_ref, NULL::DECIMAL(18,2) AS order_total, total AS invoiced_total
+         FROM i WHERE ref IS NULL OR ref NOT IN (SELECT k FROM o WHERE k IS NOT NULL))
 SELECT *, order_total - invoiced_total AS difference,
        CASE WHEN source_system = 'ledger_only' THEN 'invoice_only' WHEN invoiced_total IS NULL THEN 'not_invoiced'
             WHEN order_total - invoiced_total = 0 THEN 'matched' ELSE 'amount_mismatch' END AS status
@@ -387,3 +393,13 @@ SELECT id, location, coalesce(order_total_before_tax, 0) AS amount, CAST(0.0725
        round(coalesce(order_total_before_tax, 0) * CAST(0.0725 AS DECIMAL(6,4)), 2) AS tax
 FROM erp_sale WHERE {_LIVE} AND order_date >= TIMESTAMP '2024-01-01 00:00:00'
 """
+
+TAX_RETURN_SQL = f"""
+WITH r(location, rate) AS (VALUES ('Cape Town Warehouse', 0.15), ('Johannesburg DC', 0.15), ('Durban Store', 0.14), ('Online Fulfilment', 0.155)),
+s AS (SELECT e.location, strftime(order_date, '%Y-%m') AS year_month, CAST(coalesce(rate, 0.0725) AS DECIMAL(6,4)) AS tax_rate,
+             coalesce(order_total_before_tax, 0) AS amount, coalesce(order_tax, 0) AS charged
+      FROM erp_sale e LEFT JOIN r ON r.location = e.location WHERE {_LIVE} AND order_date >= TIMESTAMP '2024-01-01 00:00:00')
+SELECT location, year_month, count(*) AS sales, tax_rate, sum(amount) AS taxable_amount, sum(round(amount * tax_rate, 2)) AS tax_due,
+       sum(charged) AS tax_charged, sum(charged) - sum(round(amount * tax_rate, 2)) AS difference
+FROM s GROUP BY location, year_month, tax_rate
+"""

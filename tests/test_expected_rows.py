@@ -4,7 +4,6 @@ All names and amounts below are made up for the tests.
 """
 
 import datetime as dt
-import os
 from decimal import Decimal as D
 
 import pytest
@@ -14,17 +13,6 @@ from storefold.plans import marts, measures, patterns
 JAN, APR = dt.datetime(2025, 1, 15, 9), dt.datetime(2025, 4, 2, 17)
 
 
-@pytest.fixture(scope="module")
-def raw(spark, data_dir):
-    """Build a raw table from dicts, with the replica's real schema; absent columns NULL."""
-
-    def make(table, rows):
-        schema = spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{table}.parquet")).schema
-        return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
-
-    return make
-
-
 @pytest.fixture(scope="module")
 def sales(raw):
     return raw("erp_sale", [

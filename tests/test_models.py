@@ -14,15 +14,17 @@ from storefold.plans import (
     inventory,
     marts,
     measures,
+    outlook,
     patterns,
     quality,
     reports,
     shaping,
     staging,
+    suppliers,
     unify,
 )
 
-PLAN_MODULES = [staging, unify, marts, reports, audits, inventory, quality, measures, shaping, patterns, identity]
+PLAN_MODULES = [staging, unify, marts, reports, audits, inventory, quality, measures, shaping, patterns, identity, outlook, suppliers]
 
 
 def _reference_sql():
