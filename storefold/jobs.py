@@ -9,10 +9,14 @@ under the session's shared checkpoint folder, see ``storefold.session``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storefold.operators import history, transforms
+from storefold.operators.rules import Rule, run_rules
 from storefold.plans import (
     approx,
     audits,
@@ -29,10 +33,12 @@ from storefold.plans import (
     staging,
     suppliers,
     unify,
+    warehouse,
 )
 from storefold.plans import history as history_plans
 from storefold.session import new_work_dir, stored
 from storefold.settings import DEFAULTS, Settings
+from storefold.sources.catalog import store_table
 from storefold.sources.landing import LANDING_TABLES, extract_load
 from storefold.sources.raw import SOURCE_TABLES, RawTables, list_tables, table_path
 from storefold.sources.seeds import seed_load, shipped_seed
@@ -312,6 +318,13 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def mart_tests(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS,
+               rules: Sequence[Rule] = warehouse.MART_RULES) -> DataFrame:
+    """Run ``rules`` over the finished models; only the models that they name are computed."""
+    models = warehouse.build_models(_raw(spark, source_dir), settings)
+    return run_rules(rules, models.__getitem__)
+
+
 def source_freshness(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     t = _raw(spark, source_dir)
     return quality.source_freshness(
@@ -441,6 +454,32 @@ def bi_export(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT
     return sinks_bi_export({BI_EXPORT_NAMES[k]: v for k, v in tables.items()}, root)
 
 
+def warehouse_build(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, schema: str = "storefold") -> DataFrame:
+    """Build every model in dependency order and count its rows: ``layer``, ``model``, ``row_count``.
+
+    Marts become tables of the catalog schema ``schema``, replacing those of the last build. Intermediate models are
+    stored once for all that build on them. They and the staging and reporting models are temporary views of the session.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    layers = {}
+
+    def keep(layer: str, name: str, rows: DataFrame) -> DataFrame:
+        layers[name] = layer
+        if layer == "marts":
+            return store_table(rows, f"{schema}.{name}")
+        if layer == "intermediate":
+            rows = stored(rows, name)
+        rows.createOrReplaceTempView(name)
+        return rows
+
+    models = warehouse.build_models(_raw(spark, source_dir), settings, keep)
+    counts = [
+        rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(layers[name]).alias("layer"), F.lit(name).alias("model"), "row_count")
+        for name, rows in models.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def sale_incremental_merge(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS,
                            target: str | None = None) -> DataFrame:
     """One scheduled run: merge new ERP sales into the target and write the next state.

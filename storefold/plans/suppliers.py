@@ -53,7 +53,8 @@ def supplier_performance(
         F.count("purchases").alias("purchases"), amount("ordered_value"), amount("invoiced_value"), amount("paid_value"),
         F.count_if("late").alias("late_payments"), F.count("lead_days").alias("received_purchases"), F.avg("lead_days").alias("avg_lead_days"),
     )
-    names = ledger_contacts.groupBy(F.col("contact_id").alias("supplier_id")).agg(F.max_by("name", "_fivetran_synced").alias("supplier_name"))
+    latest = F.coalesce(F.max_by("name", "_fivetran_synced"), F.max("name"))  # a load time may be missing
+    names = ledger_contacts.groupBy(F.col("contact_id").alias("supplier_id")).agg(latest.alias("supplier_name"))
     return totals.join(names, "supplier_id", "left").select(
         "supplier_id", "supplier_name", "purchases", "ordered_value", "invoiced_value", "paid_value",
         (F.col("invoiced_value") - F.col("paid_value")).cast(DEC28).alias("open_balance"),
@@ -78,7 +79,7 @@ a AS (SELECT supplier_id, count(*) AS purchases, coalesce(sum(total_amount), 0)
              count(lead) AS received_purchases, avg(lead) AS avg_lead_days FROM r GROUP BY 1),
 b AS (SELECT supplier_id, sum(amount) AS v FROM i GROUP BY 1),
 c AS (SELECT supplier_id, sum(amount) AS v, count(*) FILTER (WHERE late) AS late FROM y GROUP BY 1),
-n AS (SELECT contact_id, arg_max(name, _fivetran_synced) AS name FROM ledger_contacts GROUP BY 1)
+n AS (SELECT contact_id, coalesce(arg_max(name, _fivetran_synced), max(name)) AS name FROM ledger_contacts GROUP BY 1)
 SELECT a.supplier_id, n.name AS supplier_name, purchases, ordered_value, coalesce(b.v, 0) AS invoiced_value,
        coalesce(c.v, 0) AS paid_value, coalesce(b.v, 0) - coalesce(c.v, 0) AS open_balance, coalesce(c.late, 0) AS late_payments,
        received_purchases, avg_lead_days

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storefold.functions.columns import is_live, money, sunday_week
+from storefold.functions.columns import is_live, money, sunday_week, zero_if_null
 from storefold.plans import staging
 
 # Payment statuses counted as paid or pending in the daily fact (exact text).
@@ -45,20 +45,8 @@ def _union_enabled(parts: dict[str, DataFrame], systems: tuple[str, ...]) -> Dat
     return out
 
 
-def sales_transactions(
-    ledger_invoices: DataFrame,
-    erp_sale: DataFrame,
-    shop_orders: DataFrame,
-    systems: tuple[str, ...] = ALL_SYSTEMS,
-) -> DataFrame:
-    """Sales from all three systems as one table keyed by (source_system, transaction_id).
-
-    Ledger sales invoices (type ACCREC), ERP sales and uncancelled current shop
-    orders. There is deliberately no cross-system dedup and no currency conversion.
-    A tenant without one of the systems lists only the others in ``systems``.
-    """
-    zero = F.lit(0).cast("decimal(18,2)")
-    ledger = ledger_invoices.where(is_live() & (F.col("type") == "ACCREC")).select(
+def _ledger_sales(ledger_invoices: DataFrame) -> DataFrame:
+    return ledger_invoices.where(is_live() & (F.col("type") == "ACCREC")).select(
         F.lit("ledger").alias("source_system"),
         F.col("invoice_id").alias("transaction_id"),
         F.lit("ACCREC").alias("transaction_type"),
@@ -68,11 +56,14 @@ def sales_transactions(
         money("total").alias("total_amount"),
         money("sub_total").alias("subtotal_amount"),
         money("total_tax").alias("tax_amount"),
-        zero.alias("shipping_amount"),
+        money(F.lit(0)).alias("shipping_amount"),
         F.upper("currency_code").alias("currency_code"),
         F.col("_fivetran_synced").alias("last_synced_at"),
     )
-    erp = erp_sale.where(is_live()).select(
+
+
+def _erp_sales(erp_sale: DataFrame) -> DataFrame:
+    return erp_sale.where(is_live()).select(
         F.lit("erp").alias("source_system"),
         F.col("id").alias("transaction_id"),
         F.lit("SALES_ORDER").alias("transaction_type"),
@@ -82,29 +73,45 @@ def sales_transactions(
         money("order_total").alias("total_amount"),
         money("order_total_before_tax").alias("subtotal_amount"),
         money("order_tax").alias("tax_amount"),
-        zero.alias("shipping_amount"),
+        money(F.lit(0)).alias("shipping_amount"),
         F.upper("base_currency").alias("currency_code"),
         F.col("_fivetran_synced").alias("last_synced_at"),
     )
-    shop = (
-        staging.current_shop_orders(shop_orders)
-        .where(is_live() & F.col("cancelled_at").isNull())
-        .select(
-            F.lit("shop").alias("source_system"),
-            F.col("id").cast("string").alias("transaction_id"),
-            F.lit("ECOMMERCE_ORDER").alias("transaction_type"),
-            F.col("customer_id").cast("string").alias("customer_id"),
-            F.to_date("created_at").alias("transaction_date"),
-            F.col("financial_status").alias("status"),
-            money("total_price").alias("total_amount"),
-            money("subtotal_price").alias("subtotal_amount"),
-            money("total_tax").alias("tax_amount"),
-            F.coalesce(money("total_shipping_price_set"), zero).alias("shipping_amount"),
-            F.upper("currency").alias("currency_code"),
-            F.col("_fivetran_synced").alias("last_synced_at"),
-        )
+
+
+def _shop_sales(shop_orders: DataFrame) -> DataFrame:
+    current = staging.current_shop_orders(shop_orders).where(is_live() & F.col("cancelled_at").isNull())
+    return current.select(
+        F.lit("shop").alias("source_system"),
+        F.col("id").cast("string").alias("transaction_id"),
+        F.lit("ECOMMERCE_ORDER").alias("transaction_type"),
+        F.col("customer_id").cast("string").alias("customer_id"),
+        F.to_date("created_at").alias("transaction_date"),
+        F.col("financial_status").alias("status"),
+        money("total_price").alias("total_amount"),
+        money("subtotal_price").alias("subtotal_amount"),
+        money("total_tax").alias("tax_amount"),
+        zero_if_null("total_shipping_price_set").alias("shipping_amount"),
+        F.upper("currency").alias("currency_code"),
+        F.col("_fivetran_synced").alias("last_synced_at"),
     )
-    return _with_calendar(_union_enabled({"ledger": ledger, "erp": erp, "shop": shop}, systems))
+
+
+def sales_transactions(
+    ledger_invoices: DataFrame | None,
+    erp_sale: DataFrame | None,
+    shop_orders: DataFrame | None,
+    systems: tuple[str, ...] = ALL_SYSTEMS,
+) -> DataFrame:
+    """Sales from all three systems as one table keyed by (source_system, transaction_id).
+
+    Ledger sales invoices (type ACCREC), ERP sales and uncancelled current shop
+    orders. There is deliberately no cross-system dedup and no currency conversion.
+    A tenant without one of the systems lists only the others in ``systems``; the table
+    of a system that is not listed is not looked at and may be None.
+    """
+    sources = {"ledger": (_ledger_sales, ledger_invoices), "erp": (_erp_sales, erp_sale), "shop": (_shop_sales, shop_orders)}
+    return _with_calendar(_union_enabled({n: sales(rows) for n, (sales, rows) in sources.items() if n in systems}, systems))
 
 
 def unified_customers(

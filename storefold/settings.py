@@ -34,6 +34,10 @@ class Settings:
     # Systems feeding the cross-system unions; a tenant without one leaves it out.
     systems: tuple[str, ...] = field(default=("shop", "erp", "ledger"))
 
+    # Catalog schema of the raw tables, and the tenant's own names for some of them.
+    schema: str = "default"
+    table_names: dict[str, str] = field(default_factory=dict)
+
     @property
     def as_of_date(self) -> dt.date:
         return self.as_of.date()
