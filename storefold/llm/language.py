@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from storefold.llm.folds import held_out
-from storefold.llm.tables import in_chunks, read_table
+from storefold.llm.tables import in_chunks, read_table, with_fields
 
 BUCKETS = 1 << 16
 #: Log-likelihood that a change of language must gain.
@@ -190,7 +190,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     spans[i].append({"start": int(s), "end": int(e), "lang": x})
             yield pd.DataFrame({"lang_pred": names[lang], "score": score, "spans": spans})
 
-    return docs.withColumn("_found", identify("text")).select(*docs.columns, "_found.*")
+    return with_fields(docs, identify("text"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

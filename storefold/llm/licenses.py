@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefold.llm.tables import in_chunks, read_table
+from storefold.llm.tables import in_chunks, read_table, with_fields
 
 #: Phrases and the label each stands for.
 PHRASES = [
@@ -163,7 +163,7 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, share: floa
                 rows.append((len(words), match(words)))
             yield pd.DataFrame(rows, columns=["n_words", "matches"])
 
-    return docs.withColumn("_found", scan("text")).select(*docs.columns, "_found.*")
+    return with_fields(docs, scan("text"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

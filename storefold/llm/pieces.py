@@ -3,10 +3,13 @@
 Spaces become a visible marker, and one more marker goes in front. The best segmentation is the one whose
 pieces have the highest sum of log scores, found by a Viterbi pass over a double-array trie of the pieces'
 bytes. A character that no piece covers is written as its bytes. Decoding gives back every text exactly.
+
+The pass runs over many words side by side, one array operation for a step in all of them.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from array import array
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefold.llm.packing import tokenizer_file
-from storefold.llm.tables import in_chunks, read_table
+from storefold.llm.tables import in_chunks, read_table, with_fields
 
 MARK = "▁"
 #: Stands for a marker in the text itself, which must not turn into a space and is written as bytes.
@@ -28,8 +31,10 @@ MARK = "▁"
 LITERAL_MARK = "\udc81"
 #: Log score of each byte of a character without a piece.
 BYTE_SCORE = -20.0
-#: Segments whose pieces a worker remembers.
-MEMORY_SEGMENTS = 100_000
+#: Segments whose pieces a worker remembers; longer ones than so many bytes are encoded one by one.
+MEMORY_SEGMENTS, SIDE_BY_SIDE_BYTES = 300_000, 100
+#: Bytes of a character, by its first byte.
+CHARACTER_BYTES = np.array([1] * 0xC0 + [2] * 0x20 + [3] * 0x10 + [4] * 0x10)
 
 
 class Vocabulary(NamedTuple):
@@ -108,10 +113,15 @@ class Trie(NamedTuple):
 class Encoder:
     def __init__(self, vocabulary: Vocabulary, trie: Trie):
         self.vocabulary, self.trie = vocabulary, trie
-        # no piece has a marker behind another character, so texts may be cut before each run of markers
-        if any(MARK in p.lstrip(MARK) for p in vocabulary.pieces):
-            raise ValueError("a piece goes on behind a space")
-        self.known: dict[str, list[int]] = {}
+        # no piece has a marker behind another character, so texts may be cut before each run of markers, and around line ends
+        if any(MARK in p.lstrip(MARK) or "\n" in p or "\0" in p for p in vocabulary.pieces):
+            raise ValueError("a piece goes on behind a space or line end, or holds a zero byte")
+        self.known: dict[str, tuple[bytes, str]] = {}  # ids as 32-bit numbers, and the text that they give
+        self.raw = [x.replace(MARK, " ").encode() for x in vocabulary.pieces]
+        self.raw += [b""] * (vocabulary.first_byte + 256 - len(self.raw))
+        self.raw[vocabulary.first_byte : vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
+        self.scores = np.array(vocabulary.scores)
+        self.base, self.check, self.value = (np.frombuffer(x, np.int32) for x in trie)
 
     def best_pieces(self, segment: str) -> list[int]:
         """The ids of the best segmentation; of equal ones, that with the longer last pieces."""
@@ -149,28 +159,79 @@ class Encoder:
             end = at
         return out[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; an empty text has none."""
-        if not text:
+    def best_of_many(self, segments: list[str]) -> list[list[int]]:
+        """``best_pieces`` of short segments, side by side."""
+        if not segments:
             return []
+        raw = [x.encode("utf-8", "surrogatepass") for x in segments]
+        length = np.array([len(x) for x in raw])
+        text = np.frombuffer(b"\0".join(raw) + b"\0", np.uint8)  # no piece reaches across a zero
+        first = np.cumsum(length + 1) - length - 1
+        best = np.full(len(text), -np.inf)
+        source, chosen = np.zeros(len(text), np.int64), np.full(len(text), -1)
+        best[first] = 0.0
+
+        def reach(to: np.ndarray, score: np.ndarray, at: np.ndarray, piece: np.ndarray | int) -> None:
+            better = score > best[to]
+            to = to[better]
+            best[to], source[to] = score[better], at[better]
+            chosen[to] = piece if isinstance(piece, int) else piece[better]
+
+        by_length = first[np.argsort(-length, kind="stable")]
+        for step in range(length.max()):
+            n = np.count_nonzero(length > step)
+            start = by_length[:n] + step
+            start = start[text[start] & 0xC0 != 0x80]  # not inside a character
+            at, end, node = start, start, np.zeros(len(start), np.int32)
+            while len(at):
+                child = self.base[node] + text[end] + 1
+                on = np.flatnonzero((self.check[child] == node) & (child != 0))
+                at, end, node = at[on], end[on] + 1, child[on]
+                piece = self.value[node]
+                hit = np.flatnonzero(piece >= 0)
+                reach(end[hit], best[at[hit]] + self.scores[piece[hit]], at[hit], piece[hit])
+            size = CHARACTER_BYTES[text[start]]
+            reach(start + size, best[start] + BYTE_SCORE * size, start, -1)
+
+        path, word, at = [], np.arange(len(raw)), first + length
+        while len(word):
+            path.append((word, chosen[at]))
+            at = source[at]
+            on = at > first[word]
+            word, at = word[on], at[on]
+        word, piece = (np.concatenate(x) for x in zip(*path, strict=True))
+        order = np.argsort(word[::-1], kind="stable")
+        ids, stops = piece[::-1][order].tolist(), np.cumsum(np.bincount(word, minlength=len(raw))).tolist()
+        spelled = np.bincount(word[piece < 0], minlength=len(raw)).tolist()  # characters written as bytes
+        found = zip(segments, [0, *stops], stops, spelled, strict=False)
+        return [self.best_pieces(x) if n else ids[i:j] for x, i, j, n in found]
+
+    def encode_all(self, texts: list[str]) -> tuple[list[np.ndarray], list[str]]:
+        """Ids of texts, and the texts made from them again; an empty text has none."""
         if len(self.known) > MEMORY_SEGMENTS:
             self.known.clear()
-        known, out = self.known, []
-        text = MARK + text.replace(MARK, LITERAL_MARK).replace(" ", MARK)
-        for segment in SEGMENT.findall(text):
-            ids = known.get(segment)
-            if ids is None:
-                ids = known[segment] = self.best_pieces(segment)
-            out += ids
-        return out
+        marked = [MARK + x.replace(MARK, LITERAL_MARK).replace(" ", MARK) if x else "" for x in texts]
+        segments = [SEGMENT.findall(x) for x in marked]
+        new = [x for x in dict.fromkeys(itertools.chain.from_iterable(segments)) if x not in self.known]
+        short = [x for x in new if len(x) <= SIDE_BY_SIDE_BYTES // 4]
+        found = dict(zip(short, self.best_of_many(short), strict=True))
+        for x in new:
+            ids = found.get(x) or self.best_pieces(x)
+            self.known[x] = array("i", ids).tobytes(), self._text(ids)
+        parts = [list(map(self.known.__getitem__, own)) for own in segments]
+        return [np.frombuffer(b"".join([i for i, _ in own]), np.int32) for own in parts], ["".join([t for _, t in own])[1:] for own in parts]
+
+    def encode(self, text: str) -> list[int]:
+        return self.encode_all([text])[0][0].tolist()
+
+    def _text(self, ids: list[int]) -> str:
+        return b"".join([self.raw[i] for i in ids]).decode("utf-8", "surrogatepass")
 
     def decode(self, ids: list[int]) -> str:
-        first, pieces = self.vocabulary.first_byte, self.vocabulary.pieces
-        raw = b"".join([bytes([i - first]) if first <= i < first + 256 else pieces[i].replace(MARK, " ").encode() for i in ids])
-        return raw.decode("utf-8", "surrogatepass")[1:]
+        return self._text(ids)[1:]
 
 
-SEGMENT = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+SEGMENT = re.compile(f"{MARK}+[^{MARK}\n]*|\n+|[^{MARK}\n]+")
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
@@ -187,10 +248,10 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(*shared.value)
         for texts in in_chunks(batches):
-            ids = [encoder.encode(x or "") for x in texts]
-            yield pd.DataFrame({"ids": [np.array(i, np.int32) for i in ids], "decoded": [encoder.decode(i) for i in ids]})
+            ids, decoded = encoder.encode_all([x or "" for x in texts])
+            yield pd.DataFrame({"ids": ids, "decoded": decoded})
 
-    return docs.withColumn("_found", encode("text")).select(*docs.columns, "_found.*")
+    return with_fields(docs, encode("text"))
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

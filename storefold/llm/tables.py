@@ -6,11 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame
 
 from storefold.session import stored as written
 from storefold.sources.raw import read_table
 
-__all__ = ["in_chunks", "read_table", "written"]
+__all__ = ["in_chunks", "read_table", "with_fields", "written"]
+
+
+def with_fields(docs: DataFrame, found: Column) -> DataFrame:
+    """``docs`` with the fields of the struct ``found`` as further columns."""
+    name = "_found"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return docs.withColumn(name, found).select(*docs.columns, f"{name}.*")
 
 
 def in_chunks(batches: Iterator[pd.Series], characters: int = 2_000_000) -> Iterator[pd.Series]:

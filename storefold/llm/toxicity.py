@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefold.llm.folds import held_out
-from storefold.llm.tables import in_chunks, read_table, written
+from storefold.llm.tables import in_chunks, read_table, with_fields, written
 
 #: Function words that the grammar knows, in English, German, French and Spanish.
 CLASSES = {
@@ -205,7 +205,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         for texts in in_chunks(batches):
             yield pd.DataFrame([judge(x or "", pattern) for x in texts], columns=["score", "clauses"])
 
-    return docs.withColumn("_found", score("text")).select(*docs.columns, "_found.*")
+    return with_fields(docs, score("text"))
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -188,6 +188,19 @@ def test_pieces_are_the_best_and_decode():
         assert encoder.decode(encoder.encode(text)) == text
 
 
+def test_piece_ids_of_a_table_are_those_of_single_words(spark):
+    path = packing.tokenizer_file("piece_bpe_32k.model")
+    vocabulary = pieces.Vocabulary.read(path)
+    encoder = pieces.Encoder(vocabulary, pieces.Trie.build(vocabulary.pieces))
+    texts = [None, "", " ", "a\n\n b", "x▁y \x00 \U0001f600 日本語 über", "w" * 3000, *[r[1] for r in made_up_docs()[5:]]]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], "doc_id long, text string, ids string, _found string")
+    found = pieces.encode_pieces(docs, path).orderBy("doc_id").collect()
+    assert [r.decoded for r in found] == [t or "" for t in texts]
+    for text, row in zip(texts, found, strict=True):
+        words = pieces.SEGMENT.findall("▁" + text.replace("▁", pieces.LITERAL_MARK).replace(" ", "▁")) if text else []
+        assert row.ids == [i for w in words for i in encoder.best_pieces(w)]
+
+
 def test_lost_speaker_names_are_recovered(spark):
     turns = [(c, t, ("user", "assistant")[t % 2], "why?" if t % 2 == 0 else "because\nit is") for c in range(20) for t in range(4)]
     model = chat.fit(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
