@@ -18,6 +18,8 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from storefold.llm.tables import with_fields
 from pyspark.sql.window import Window
 
 ROLES = ("system", "user", "assistant")
@@ -147,4 +149,4 @@ def format_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
                 {"turns": [[{"role": r, "text": t} for r, t in x] for x in found], "rendered": [render(x) for x in found]}
             )
 
-    return transcripts.withColumn("_found", parse("transcript")).select(*transcripts.columns, "_found.*")
+    return with_fields(transcripts, parse("transcript"))

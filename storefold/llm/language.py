@@ -87,9 +87,12 @@ def fit(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
     Rows without text or language are passed over. Texts are chosen by a hash of their content.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
-    order = Window.partitionBy("lang").orderBy("hash")
-    first = known.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(order))
-    last = first.where(F.col("rank") <= per_language).groupBy("lang").agg(F.max("hash").alias("last"))
+    first = known.select("lang", "hash").distinct()
+    # first within groups, so that no task ranks all texts of a language
+    for group in (["lang", F.pmod("hash", F.lit(256))], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("hash")
+        first = first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    last = first.groupBy("lang").agg(F.max("hash").alias("last"))
     # one row for each language; copies of a text count once
     chosen = known.join(F.broadcast(last), "lang").where("hash <= last").dropDuplicates(["lang", "hash"]).select("lang", "text")
 
@@ -133,17 +136,18 @@ def best_path(scores: np.ndarray, first: np.ndarray, n: np.ndarray, switch: floa
     order = np.argsort(-n, kind="stable")
     first, n = first[order], n[order]
     active = np.searchsorted(-n, -np.arange(n[0] if len(n) else 0), "left")  # texts with a word at each step
-    source = np.empty(scores.shape, np.uint8)
-    total = np.zeros((len(n), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    number = np.uint8 if scores.shape[1] <= 256 else np.uint32  # there may be more languages than a byte tells apart
+    source = np.empty(scores.shape, number)
+    total = np.zeros((len(n), scores.shape[1]))
+    own = np.arange(scores.shape[1], dtype=number)
     for step, k in enumerate(active):
         at, now = first[:k] + step, total[:k]
         best = now.argmax(1)
         value = now[np.arange(k), best][:, None] - switch
         source[at] = np.where(now >= value, own, best[:, None])
         total[:k] = np.maximum(now, value) + scores[at]
-    label = np.empty(len(scores), np.uint8)
-    last = total.argmax(1).astype(np.uint8)
+    label = np.empty(len(scores), number)
+    last = total.argmax(1).astype(number)
     for step in range(len(active) - 1, -1, -1):
         k = active[step]
         at = first[:k] + step

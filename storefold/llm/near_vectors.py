@@ -91,17 +91,17 @@ def _links(distinct: DataFrame, count: int, threshold: float) -> DataFrame:
     """(``node``, ``key``, ``n_links``): links counted at each vector, and keys that linked vectors share."""
     centres = _centres(distinct, count)
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9  # distance of linked unit vectors
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) <= 512 else None
+    squares = (centres**2).sum(1)
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for all_rows in batches:
-            for at in range(0, len(all_rows), 1000):
-                part = all_rows.iloc[at : at + 1000]
+            for at in range(0, len(all_rows), 250):  # with most cells, 8 MB for each array
+                part = all_rows.iloc[at : at + 250]
                 near = _unit(part.embedding) @ centres.T
                 home = near.argmax(1)
                 gap = near.max(1, keepdims=True) - near
-                far = apart[home] if apart is not None else np.linalg.norm(centres[home][:, None] - centres[None], axis=2)
-                row, cell = np.nonzero(gap <= reach * far + 1e-9)
+                far = np.sqrt(np.maximum(squares[home, None] + squares - 2 * (centres[home] @ centres.T), 0))
+                row, cell = np.nonzero(gap <= reach * (far + 1e-6) + 1e-9)  # the root of a rounding error is far larger than it
                 out = part.iloc[row].copy()
                 out["cell"], out["is_home"] = cell, cell == home[row]
                 yield out
@@ -124,7 +124,7 @@ def _links(distinct: DataFrame, count: int, threshold: float) -> DataFrame:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = rows[rows.mine], rows[~rows.mine]
         if a.empty or b.empty:
-            return pd.DataFrame({"node": [], "key": [], "n_links": []})
+            return pd.DataFrame({"node": a.node[:0], "key": a.node[:0], "n_links": a.n_rows[:0]})
         names = pd.unique(rows.node)
         place = {x: i for i, x in enumerate(names)}
         ia, ib = a.node.map(place).to_numpy(), b.node.map(place).to_numpy()

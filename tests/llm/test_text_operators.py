@@ -70,6 +70,12 @@ def test_exact_copies_and_later_batches(spark):
     later = index.add(spark.createDataFrame([(9, "a", "", ""), (8, "new", "", "")], DOCS)).collect()
     assert {r.doc_id: (r.keep_id, r.kept) for r in later} == {9: (5, False), 8: (8, True)}
     assert index.add(docs.limit(0)).count() == 0
+    # a failed job adds its rows once more
+    batch = spark.createDataFrame([(11, "newer", "", ""), (12, "newer", "", ""), (13, "a", "", "")], DOCS)
+    answers = [sorted(map(tuple, index.add(batch, "monday").collect())) for _ in range(2)]
+    assert answers[0] == answers[1] and [r[3] for r in answers[0]] == [False, True, False]
+    index.drop()
+    assert not spark.catalog.tableExists(index.name)
 
 
 def test_packing_is_gapless_and_ids_are_those_of_the_library(spark):
@@ -127,6 +133,23 @@ def test_language_spans(spark):
     assert {(found[i].lang_pred, found[i].score) for i in (2, 3)} == {("und", 0.0)}
 
 
+def test_more_languages_than_a_byte_tells_apart():
+    rng = np.random.default_rng(1)
+    scores = rng.normal(0, 1, (2000, 300)).astype(np.float32)
+    scores[:1000, 280] += 8
+    scores[1000:, 24] += 8
+    label = language.best_path(scores, np.array([0]), np.array([2000]))
+    assert (label[:1000] == 280).all() and (label[1000:] == 24).all()
+
+
+def test_long_texts_are_labelled_as_exactly_as_short_ones():
+    # both halves are equal, and a million words lie before the second
+    part = np.random.default_rng(2).normal(-40, 4, (1_000_000, 2)).astype(np.float32)
+    label = language.best_path(np.concatenate([part, part]), np.array([0]), np.array([2_000_000]))
+    again = language.best_path(part, np.array([0]), np.array([1_000_000]))
+    assert (label[1_000_000:] != again).mean() < 1e-4
+
+
 def test_toxic_clauses():
     lexicon = toxicity.Lexicon({"fool$": 0.9})
     plain, _ = toxicity.clause_weights("you are a fool", lexicon)
