@@ -39,7 +39,7 @@ def _keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts keep the document with the largest id."""
-    return _keep(docs, written(exact.new_index(spark, docs).add(docs), "copies"))
+    return _keep(docs, written(exact.copies(docs), "copies"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ so that a month can be compared with another at the same point.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Public holidays with a fixed date, by month and day.
@@ -25,6 +25,28 @@ HOLIDAYS = {
 }
 
 
+def easter_sunday(year: Column) -> Column:
+    """The date of Easter in the Gregorian calendar (the Meeus/Jones/Butcher rule)."""
+    whole = lambda x, n: F.floor(x / n)
+    century = whole(year, 100)
+    moon = (19 * (year % 19) + century - whole(century, 4) - whole(century - whole(century + 8, 25) + 1, 3) + 15) % 30
+    week = (32 + 2 * (century % 4) + 2 * whole(year % 100, 4) - moon - year % 4) % 7
+    days = moon + week - 7 * whole(year % 19 + 11 * moon + 22 * week, 451)  # since 22 March
+    return F.date_add(F.make_date(year, F.lit(3), F.lit(22)), days.cast("int"))
+
+
+def holiday_name(day: Column, fixed: dict[str, str] = HOLIDAYS) -> Column:
+    """The public holiday on ``day``: one with a fixed date, Good Friday, Family Day, or the Monday after a holiday on a Sunday."""
+    names = F.create_map(*(F.lit(x) for item in fixed.items() for x in item))
+    easter = easter_sunday(F.year(day))
+    moved = F.when(F.weekday(day) == 0, F.concat(names[F.date_format(F.date_sub(day, 1), "MM-dd")], F.lit(" (observed)")))
+    return F.coalesce(
+        names[F.date_format(day, "MM-dd")],
+        F.when(day == F.date_sub(easter, 2), "Good Friday").when(day == F.date_add(easter, 1), "Family Day"),
+        moved,
+    )
+
+
 def date_span(*dates: DataFrame) -> DataFrame:
     """One row with the whole years that the dates in one-column tables fall in, as ``first`` and ``last`` day."""
     spans = [d.agg(F.min(d[0]).cast("date").alias("low"), F.max(d[0]).cast("date").alias("high")) for d in dates]
@@ -45,10 +67,9 @@ def working_calendar(span: DataFrame, fiscal_start: int = 4, holidays: dict[str,
     is that of the last working day before, 0 at the start of a month.
     """
     day = F.col("day")
-    names = F.create_map(*(F.lit(x) for item in holidays.items() for x in item))
     fiscal = F.add_months(day, 1 - fiscal_start)  # moves the fiscal year onto the calendar year
     days = span.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("day"))
-    days = days.withColumn("holiday", names[F.date_format(day, "MM-dd")]).withColumn(
+    days = days.withColumn("holiday", holiday_name(day, holidays)).withColumn(
         "is_working_day", F.weekday(day).between(0, 4) & F.col("holiday").isNull()
     )
     month = Window.partitionBy(F.trunc(day, "month"))

@@ -22,5 +22,15 @@ def test_calendar_days(spark):
     assert rows[D(2024, 9, 1)].working_day == 0
 
 
+def test_moving_holidays(spark):
+    """Easter dates as printed in calendars; 16 June 2024 was a Sunday."""
+    span = spark.createDataFrame([(D(2022, 1, 1), D(2025, 12, 31))], "first date, last date")
+    holiday = {r.day: r.holiday for r in working_calendar(span).collect() if r.holiday}
+    assert [d for d, h in sorted(holiday.items()) if h == "Good Friday"] == [D(2022, 4, 15), D(2023, 4, 7), D(2024, 3, 29), D(2025, 4, 18)]
+    assert holiday[D(2024, 4, 1)] == "Family Day"
+    assert holiday[D(2024, 6, 17)] == "Youth Day (observed)"
+    assert holiday[D(2022, 12, 26)] == "Day of Goodwill"  # itself a holiday, after Christmas on a Sunday
+
+
 def test_no_dates_no_calendar(spark):
     assert working_calendar(date_span(spark.createDataFrame([], "d date"))).count() == 0
