@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import csv
-import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Seeds that come with the library.
-SHIPPED = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "seeds")
-
 
 def seed_load(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a headed CSV seed with an explicit schema (no type inference pass)."""
@@ -19,9 +16,9 @@ def seed_load(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 
 
 def shipped_seed(spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:
-    """A seed that comes with the library: a few rows, read where the job starts, as executors may not have the file."""
+    """A seed that comes with the library (``storefold/seeds``): a few rows, read where the job starts."""
     types = spark.createDataFrame([], schema).schema
-    with open(os.path.join(SHIPPED, f"{name}.csv"), encoding="utf-8", newline="") as f:
-        rows = [tuple(r[c] or None for c in types.names) for r in csv.DictReader(f)]
+    lines = resources.files("storefold").joinpath("seeds", f"{name}.csv").read_text("utf-8").splitlines()
+    rows = [tuple(r[c] or None for c in types.names) for r in csv.DictReader(lines)]
     text = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in types.names))
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in types.fields])
