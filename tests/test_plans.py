@@ -4,14 +4,18 @@ import os
 
 from test_models import _all_jobs
 
+from storefold import jobs
+from storefold.plans import warehouse
+
 # Jobs that run writes, streams or iterations when called.
 EAGER = {
     "landing_extract", "publish_bi_tables", "bi_export", "shop_order_upsert", "stream_shop_daily_revenue",
     "stream_sale_line_landing", "stream_late_row_monitor", "customer_identity_clusters",
     "sale_incremental_merge", "order_status_history", "daily_sales_fact", "check_landing_equality",
+    "warehouse_build", "customer_tier_history",
 }
-# Jobs that cross-join one-row aggregates (totals, bounds) with their rows.
-ONE_ROW_CROSS_JOINS = {"business_summary", "check_fewer_rows_than", "customer_rfm"}
+# Jobs that cross-join one-row aggregates (totals, bounds) with their rows; mart_tests reads business_summary.
+ONE_ROW_CROSS_JOINS = {"business_summary", "check_fewer_rows_than", "customer_rfm", "mart_tests"}
 
 
 def test_no_python_rows_udfs_or_cartesian_products(spark, data_dir):
@@ -29,3 +33,9 @@ def test_no_python_rows_udfs_or_cartesian_products(spark, data_dir):
         if found:
             problems[name] = found
     assert problems == {}
+
+
+def test_only_the_summary_brings_a_cross_join_to_the_mart_rules(spark, data_dir):
+    rules = [r for r in warehouse.MART_RULES if r.model != "business_summary"]
+    plan = jobs.mart_tests(spark, os.path.join(data_dir, "sf0.001"), rules=rules)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
