@@ -19,14 +19,18 @@ from storefold.operators import history, transforms
 from storefold.operators.rules import Rule, run_rules
 from storefold.plans import (
     approx,
+    attribution,
     audits,
     calendar,
+    finance,
     identity,
     inventory,
+    loads,
     marts,
     measures,
     outlook,
     patterns,
+    planning,
     quality,
     reports,
     shaping,
@@ -454,6 +458,14 @@ def bi_export(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT
     return sinks_bi_export({BI_EXPORT_NAMES[k]: v for k, v in tables.items()}, root)
 
 
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome of every raw sales row; stops with an error if the loaded ones differ from the transactions."""
+    t = _raw(spark, source_dir)
+    outcomes = stored(loads.load_outcomes(t.ledger_invoices, t.erp_sale, t.shop_orders), "load_outcomes")
+    loads.check_loaded(outcomes, _transactions(t))
+    return outcomes
+
+
 def warehouse_build(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, schema: str = "storefold") -> DataFrame:
     """Build every model in dependency order and count its rows: ``layer``, ``model``, ``row_count``.
 
@@ -679,6 +691,39 @@ def sales_forecast(spark: SparkSession, source_dir: str, settings: Settings = DE
     return outlook.sales_forecast(_raw(spark, source_dir).erp_sale, settings.as_of)
 
 
+def purchase_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return attribution.purchase_attribution(_raw(spark, source_dir).table("events"))
+
+
+# ---------------------------------------------------------------- finance and planning
+
+
+def fulfilment_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return finance.fulfilment_metrics(t.erp_sale, t.erp_shipment)
+
+
+def invoice_aging(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return finance.invoice_aging(t.ledger_invoices, t.ledger_contacts, settings.as_of_date)
+
+
+def profit_and_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return finance.profit_and_loss(t.erp_sale, t.erp_sale_line, t.erp_shipment, t.sales_reps)
+
+
+def reorder_plan(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return planning.reorder_plan(t.erp_product, t.erp_stock_movement, settings.as_of)
+
+
+def sales_dashboard(spark: SparkSession, source_dir: str, **filters) -> DataFrame:
+    """``filters`` are those of the page: ``since``, ``until``, ``locations`` and ``reps``."""
+    t = _raw(spark, source_dir)
+    return planning.sales_dashboard(t.erp_sale, t.erp_customer, **filters)
+
+
 # ---------------------------------------------------------------- identity
 
 

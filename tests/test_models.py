@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 import oracle
 from storefold import jobs
 from storefold.plans import (
+    attribution,
     audits,
+    finance,
     identity,
     inventory,
+    loads,
     marts,
     measures,
     outlook,
     patterns,
+    planning,
     quality,
     reports,
     shaping,
@@ -24,7 +28,8 @@ from storefold.plans import (
     unify,
 )
 
-PLAN_MODULES = [staging, unify, marts, reports, audits, inventory, quality, measures, shaping, patterns, identity, outlook, suppliers]
+PLAN_MODULES = [staging, unify, marts, reports, audits, inventory, quality, measures, shaping, patterns, identity, outlook, suppliers,
+                attribution, finance, loads, planning]
 
 
 def _reference_sql():
