@@ -15,13 +15,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefold.operators import history, transforms
+from storefold.functions.columns import ts_lit
+from storefold.operators import history, relationships, transforms
 from storefold.operators.rules import Rule, run_rules
 from storefold.plans import (
     approx,
     attribution,
     audits,
     calendar,
+    customers,
     finance,
     identity,
     inventory,
@@ -31,6 +33,7 @@ from storefold.plans import (
     outlook,
     patterns,
     planning,
+    privacy,
     quality,
     reports,
     shaping,
@@ -43,8 +46,9 @@ from storefold.plans import history as history_plans
 from storefold.session import new_work_dir, stored
 from storefold.settings import DEFAULTS, Settings
 from storefold.sources.catalog import store_table
+from storefold.sources.daily import DailyTable
 from storefold.sources.landing import LANDING_TABLES, extract_load
-from storefold.sources.raw import SOURCE_TABLES, RawTables, list_tables, table_path
+from storefold.sources.raw import REFERENCE_TABLES, SOURCE_TABLES, RawTables, list_tables, table_path
 from storefold.sources.seeds import seed_load, shipped_seed
 from storefold.sources.sinks import bi_export as sinks_bi_export
 from storefold.sources.sinks import materialize, publish_tables
@@ -466,6 +470,42 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return outcomes
 
 
+#: When the daily sales mart is refreshed.
+REFRESH_TIMES = tuple(dt.datetime(y, m, 1) for y, m in ((2025, 7), (2025, 8), (2025, 9), (2026, 1)))
+
+
+def daily_sales_refresh(spark: SparkSession, source_dir: str, run_times: tuple[dt.datetime, ...] = REFRESH_TIMES,
+                        target: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Refresh the stored daily sales mart at each of ``run_times``, from the raw rows loaded before it.
+
+    One row per run: what changed, how many days were rebuilt, and what the mart holds afterwards. ``target`` keeps
+    the mart between scheduled runs; without it a new one begins.
+    """
+    t = _raw(spark, source_dir)
+    mart = DailyTable(spark, target or new_work_dir(spark, "daily_sales"), marts.daily_sales_fact, day="sale_date",
+                      key=["source_system", "transaction_id"], row_day="transaction_date")
+    report = []
+    for time in sorted(run_times):
+        seen = [r.where(F.col("_fivetran_synced") < ts_lit(time)) for r in (t.ledger_invoices, t.erp_sale, t.shop_orders)]
+        changed, days = mart.update(unify.sales_transactions(*seen, settings.systems))
+        held = mart.read().agg(F.coalesce(F.sum("total_transactions"), F.lit(0)), F.coalesce(F.sum("net_revenue"), F.lit(0)).cast("decimal(28,2)"))
+        report.append((time, changed, days, *held.first()))
+    columns = "run_time timestamp_ntz, changed_transactions bigint, rebuilt_days bigint, stored_transactions bigint, stored_net_revenue decimal(28,2)"
+    return spark.createDataFrame(report, columns)
+
+
+def personal_data_erasure(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Write copies of the customer, address and order tables without the personal data of people who asked for its erasure.
+
+    Returns the rows of each copy, the rows concerned and the values removed.
+    """
+    t = _raw(spark, source_dir)
+    marked = privacy.mark_concerned({name: t.table(name) for name in privacy.PERSONAL_COLUMNS})
+    counts = stored(privacy.erasure_counts(marked), "erasure_counts")
+    copies = {name: privacy.erased(rows, name) for name, rows in marked.items()}
+    return publish_tables(copies, target_root or new_work_dir(spark, "erasure")).join(counts, "table_name")
+
+
 def warehouse_build(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, schema: str = "storefold") -> DataFrame:
     """Build every model in dependency order and count its rows: ``layer``, ``model``, ``row_count``.
 
@@ -737,6 +777,21 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return identity.customer_identity_clusters(t.erp_customer, t.shop_customers, t.ledger_contacts)
 
 
+def single_customer_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _raw(spark, source_dir)
+    return customers.single_customer_view(customer_match_crosswalk(spark, source_dir), t.erp_sale, t.shop_orders, t.ledger_invoices)
+
+
+def customer_churn_scores(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return customers.customer_churn_scores(_raw(spark, source_dir).erp_sale, settings.as_of_date)
+
+
+def discover_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References between the columns of all raw tables, found from their values."""
+    t = _raw(spark, source_dir)
+    return relationships.discover_relationships({name: t.table(name) for name in (*SOURCE_TABLES, *REFERENCE_TABLES)})
+
+
 def match_products(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _raw(spark, source_dir)
     return identity.match_products(t.shop_variants, t.erp_product)

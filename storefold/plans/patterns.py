@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -180,24 +180,40 @@ def extend_customer_dimension(erp_customer: DataFrame, extras: DataFrame | None
     )
 
 
-def reconcile_orders(erp_sale: DataFrame, shop_orders: DataFrame, ledger_invoices: DataFrame) -> DataFrame:
-    """Reconcile ERP sales and shop orders with ledger sales invoices by reference.
-
-    Orders meet the sum of their invoices, one row per trimmed reference, so no order fans out. An invoice
-    whose reference is NULL, blank or unknown stays a row of its own.
-    """
-    reference = lambda c: F.when(F.trim(c) != "", F.trim(c))
-    invoices = ledger_invoices.where(is_live() & (F.col("type") == "ACCREC")).select("reference", reference("reference").alias("ref"), "total")
+def _referenced_orders(erp_sale: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Live ERP sales and current shop orders with ``ref``, the reference that their invoices carry."""
     erp = erp_sale.where(is_live()).select(
         F.lit("erp").alias("source_system"), F.col("order_number").alias("source_ref"), money("order_total").alias("order_total")
     )
     shop = staging.current_shop_orders(shop_orders).where(is_live()).select(
         F.lit("shop").alias("source_system"), F.col("name").alias("source_ref"), money("total_price").alias("order_total")
     )
-    orders = erp.unionByName(shop).withColumn("ref", reference("source_ref"))
-    invoiced = invoices.where("ref is not null").groupBy("ref").agg(F.sum("total").cast(DEC28).alias("invoiced_total"))
-    linked = orders.join(invoiced, "ref", "left").drop("ref")
-    only = invoices.join(orders.select("ref").distinct(), "ref", "left_anti").select(
+    return erp.unionByName(shop).withColumn("ref", _reference("source_ref"))
+
+
+def _reference(c: str) -> Column:
+    return F.when(F.trim(c) != "", F.trim(c))
+
+
+def _sales_invoices(ledger_invoices: DataFrame) -> DataFrame:
+    return ledger_invoices.where(is_live() & (F.col("type") == "ACCREC")).withColumn("ref", _reference("reference"))
+
+
+def unlinked_invoices(erp_sale: DataFrame, shop_orders: DataFrame, ledger_invoices: DataFrame) -> DataFrame:
+    """Live sales invoices whose reference is NULL, blank or names no ERP sale or shop order."""
+    known = _referenced_orders(erp_sale, shop_orders).select("ref").distinct()
+    return _sales_invoices(ledger_invoices).join(known, "ref", "left_anti").drop("ref")
+
+
+def reconcile_orders(erp_sale: DataFrame, shop_orders: DataFrame, ledger_invoices: DataFrame) -> DataFrame:
+    """Reconcile ERP sales and shop orders with ledger sales invoices by reference.
+
+    Orders meet the sum of their invoices, one row per trimmed reference, so no order fans out. An invoice
+    whose reference is NULL, blank or unknown stays a row of its own.
+    """
+    invoiced = _sales_invoices(ledger_invoices).where("ref is not null").groupBy("ref").agg(F.sum("total").cast(DEC28).alias("invoiced_total"))
+    linked = _referenced_orders(erp_sale, shop_orders).join(invoiced, "ref", "left").drop("ref")
+    only = unlinked_invoices(erp_sale, shop_orders, ledger_invoices).select(
         F.lit("ledger_only").alias("source_system"), F.col("reference").alias("source_ref"),
         F.lit(None).cast("decimal(18,2)").alias("order_total"), F.col("total").cast(DEC28).alias("invoiced_total"),
     )

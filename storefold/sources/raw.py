@@ -21,6 +21,9 @@ SOURCE_TABLES = (
     "ledger_invoices",
 )
 
+# Tables of reps, addresses, shipments and purchases beside them.
+REFERENCE_TABLES = ("sales_reps", "customer_address", "erp_shipment", "erp_purchase", "erp_purchase_document")
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
