@@ -59,7 +59,7 @@ def single_customer_view(crosswalk: DataFrame, erp_sale: DataFrame, shop_orders:
 # A customer has churned if they buy nothing in so many days.
 CHURN_DAYS = 90
 # Days between the dates in the past that the model learns from, and the number of those dates.
-STEP_DAYS, STEPS = 30, 6
+STEP_DAYS, STEPS = 30, 12
 # Weight, in customers, of the overall share of churned customers in the share of a small class.
 PRIOR = 10.0
 
