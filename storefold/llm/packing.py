@@ -4,8 +4,8 @@ Which lengths share a sequence depends only on how many pieces there are of each
 so the search runs on that histogram, which has at most one entry per token of a sequence.
 It is bin completion: take the largest piece left, enumerate the fillings for the rest of
 its sequence that no other filling dominates, and apply one to as many sequences as the
-counts allow. A first best-fit pass gives the incumbent; branch and bound improves it
-until it meets a lower bound or the node budget ends. The resulting layout says which
+counts allow. A first best-fit pass gives the incumbent; branch and bound improves it, over
+a few good fillings and then over all of them, until it meets a lower bound or the node budget ends. The resulting layout says which
 n-th piece of a length goes where; the pieces number themselves in parallel.
 """
 
@@ -235,6 +235,85 @@ def best_layout(histogram: dict[int, int], capacity: int, max_nodes: int = 20_00
         n, waste, nodes = n + times, waste + times * lost, nodes + 1
 
 
+def undominated(counts: dict[int, int], lengths: list[int], room: int, spare: int, budget: Iterator[int]) -> Iterator[tuple[int, Filling]]:
+    """Every undominated filling for ``room`` that wastes at most ``spare``, as (waste, filling), large pieces first.
+
+    A filling is dominated if another piece at hand still fits, or could take the place of a smaller one.
+    ``lengths`` are in falling order. ``counts`` may change between two fillings if it is put back before the next
+    is asked for. Each step takes one item of ``budget``; the fillings end with it.
+    """
+
+    def dominated(left: int, used: dict[int, int]) -> bool:
+        return any(counts[x] > used.get(x, 0) and any(s < x <= s + left for s in (0, *used)) for x in lengths)
+
+    def extend(at: int, left: int, used: dict[int, int]) -> Iterator[tuple[int, Filling]]:
+        if next(budget, None) is None:
+            return
+        if left <= spare and not dominated(left, used):
+            yield left, tuple(used.items())
+        fitting = range(at, len(lengths))
+        smaller = sum(lengths[i] * counts[lengths[i]] for i in fitting if lengths[i] <= left)
+        for i in fitting:
+            size = lengths[i]
+            if size <= left and counts[size]:
+                if left - smaller > spare:
+                    return  # all that is left could not fill the room
+                for copies in range(min(counts[size], left // size), 0, -1):
+                    yield from extend(i + 1, left - copies * size, used | {size: copies})
+                smaller -= size * counts[size]
+
+    return extend(0, room, {})
+
+
+def improve_layout(layout: list[tuple[int, Filling]], capacity: int, max_steps: int = 20_000) -> list[tuple[int, Filling]]:
+    """A layout of the same pieces with fewer sequences, or ``layout`` if there is none or the steps end first.
+
+    Branch and bound over all undominated fillings, one sequence at a time, so that without the limit the
+    result is the optimum. A branch ends when its waste rules out fewer sequences than the incumbent's.
+    """
+    counts: dict[int, int] = {}
+    for times, filling in layout:
+        for size, copies in filling:
+            counts[size] = counts.get(size, 0) + times * copies
+    lengths = sorted(counts, reverse=True)
+    total, pieces = sum(k * v for k, v in counts.items()), sum(counts.values())
+    enough, best_n = least_sequences(counts, capacity), sum(times for times, _ in layout)
+    budget = iter(range(max_steps))
+    path: list[tuple[int, Filling]] = []  # waste and pieces of each sequence
+    waste = 0
+
+    def around_largest() -> Iterator[tuple[int, Filling]]:
+        """Fillings of the next sequence, its largest piece included."""
+        largest = next(x for x in lengths if counts[x])
+        counts[largest] -= 1
+        for lost, filling in undominated(counts, lengths, capacity - largest, (best_n - 1) * capacity - total - waste, budget):
+            counts[largest] += 1
+            yield lost, ((largest, 1 + dict(filling).get(largest, 0)), *(x for x in filling if x[0] != largest))
+            counts[largest] -= 1
+        counts[largest] += 1
+
+    open_ = [around_largest()] if best_n > enough else []
+    while open_ and best_n > enough:
+        option = next(open_[-1], None)
+        if option is None:
+            open_.pop()
+            sign, (lost, filling) = 1, path.pop() if path else (0, ())
+        else:
+            sign, (lost, filling) = -1, option
+            path.append(option)
+        for size, copies in filling:
+            counts[size] += sign * copies
+            pieces += sign * copies
+        waste -= sign * lost
+        if option is None:
+            continue
+        if not pieces and len(path) < best_n:
+            layout, best_n = [(1, f) for _, f in path], len(path)
+        hopeless = total + waste > (best_n - 1) * capacity
+        open_.append(around_largest() if pieces and not hopeless else iter(()))
+    return layout
+
+
 def pack(pieces: DataFrame, capacity: int = 2048, max_nodes: int = 20_000) -> DataFrame:
     """``pieces`` with the columns ``sequence_id`` and ``offset`` added or replaced.
 
@@ -245,7 +324,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, max_nodes: int = 20_000) -> Da
     pieces = written(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}  # capacity rows at most
     slots, sequence, taken = [], 0, dict.fromkeys(histogram, 0)
-    for times, filling in best_layout(histogram, capacity, max_nodes):
+    for times, filling in improve_layout(best_layout(histogram, capacity, max_nodes), capacity, max_nodes):
         offset = 0
         for length, copies in filling:
             slots.append((length, taken[length], sequence, copies, offset))
