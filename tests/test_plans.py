@@ -12,10 +12,13 @@ EAGER = {
     "landing_extract", "publish_bi_tables", "bi_export", "shop_order_upsert", "stream_shop_daily_revenue",
     "stream_sale_line_landing", "stream_late_row_monitor", "customer_identity_clusters",
     "sale_incremental_merge", "order_status_history", "daily_sales_fact", "check_landing_equality",
-    "warehouse_build", "customer_tier_history",
+    "warehouse_build", "customer_tier_history", "daily_sales_refresh", "personal_data_erasure", "load_reconciliation",
+    "discover_relationships",
 }
 # Jobs that cross-join one-row aggregates (totals, bounds) with their rows; mart_tests reads business_summary.
-ONE_ROW_CROSS_JOINS = {"business_summary", "check_fewer_rows_than", "customer_rfm", "mart_tests"}
+ONE_ROW_CROSS_JOINS = {"business_summary", "check_fewer_rows_than", "customer_rfm", "mart_tests", "customer_churn_scores"}
+# Jobs that compare names in Unicode normal form, for which Spark has no function.
+NORMALISED_NAMES = {"customer_match_crosswalk", "single_customer_view"}
 
 
 def test_no_python_rows_udfs_or_cartesian_products(spark, data_dir):
@@ -28,7 +31,7 @@ def test_no_python_rows_udfs_or_cartesian_products(spark, data_dir):
         found = [op for op in ("BatchEvalPython", "CartesianProduct") if op in plan]
         if "BroadcastNestedLoopJoin" in plan and name not in ONE_ROW_CROSS_JOINS:
             found.append("BroadcastNestedLoopJoin")
-        if "ArrowEvalPython" in plan and name != "customer_match_crosswalk":
+        if "ArrowEvalPython" in plan and name not in NORMALISED_NAMES:
             found.append("ArrowEvalPython")
         if found:
             problems[name] = found
