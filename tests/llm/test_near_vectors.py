@@ -1,9 +1,12 @@
 """Near-duplicate vectors, made up around a few centres, against all pairs."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from storefold.llm import near_vectors
+from storefold.session import work_root
 
 VECTORS = "vec_id long, label string, embedding array<float>, n_links string, kept string"  # the last two clash with result columns
 
@@ -56,3 +59,14 @@ def test_links_and_components_equal_all_pairs(spark, monkeypatch, cell, block):
 
 def test_no_vectors(spark):
     assert near_vectors.near_vectors(spark.createDataFrame([], VECTORS)).collect() == []
+
+
+def test_stored_data_does_not_grow_with_the_number_of_cells(spark, monkeypatch):
+    """Vectors without clusters lie near the border of most cells."""
+    rng = np.random.default_rng(5)
+    vectors = spark.createDataFrame([(i, "a", x.tolist()) for i, x in enumerate(rng.normal(size=(2000, 64)))], VECTORS.split(", n_links")[0])
+    stored = lambda: sum(f.stat().st_size for f in Path(work_root(spark)).rglob("*.parquet"))
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", 50)
+    before = stored()
+    assert near_vectors.near_vectors(vectors).where("kept and n_links = 0").count() == 2000
+    assert stored() - before < 3 * 2000 * 64 * 4
