@@ -48,6 +48,11 @@ class VersionedTable:
         v = self.latest() if version is None else version
         return None if v is None else self.spark.read.parquet(self._version_path(v))
 
+    def read_between(self, first: int, before: int) -> DataFrame | None:
+        """The rows of all committed versions from ``first`` up to, not including, ``before``."""
+        paths = [self._version_path(v) for v in self.committed_versions() if first <= v < before]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def is_committed(self, n: int) -> bool:
         return n in self.committed_versions()
 

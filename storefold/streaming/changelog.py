@@ -96,48 +96,10 @@ def shop_order_upsert(
 
 
 DAILY_SCHEMA = "order_day date, currency string, n_orders bigint, revenue decimal(28,2)"
-# What the state store keeps per order: its current version and how it is counted.
-ORDER_STATE_SCHEMA = (
-    "updated_at timestamp_ntz, synced timestamp_ntz, order_day date, currency string, "
-    "counted boolean, total decimal(18,2)"
-)
-
-
-def _revenue_deltas(key, batches, state):
-    """Per order: adopt the newest version seen so far and emit the revenue change.
-
-    The state store holds the order's current version. A batch version replaces it
-    only if it is newer by (updated_at, _fivetran_synced); then the old version's
-    contribution is withdrawn and the new one's added. Late, older versions and
-    re-deliveries change nothing.
-    """
-    import pandas as pd
-
-    if state.exists:
-        cur = state.get
-        best = {"updated_at": cur[0], "synced": cur[1], "order_day": cur[2], "currency": cur[3],
-                "counted": cur[4], "total": cur[5]}
-    else:
-        best = None
-    old = best
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            cand = (row.updated_at, row.synced)
-            if best is None or cand > (best["updated_at"], best["synced"]):
-                best = {
-                    "updated_at": row.updated_at, "synced": row.synced,
-                    "order_day": row.order_day, "currency": row.currency,
-                    "counted": bool(row.counted), "total": row.total_price,
-                }
-    out = []
-    if best is not old:
-        if old is not None and old["counted"]:
-            out.append((old["order_day"], old["currency"], -1, -old["total"]))
-        if best["counted"]:
-            out.append((best["order_day"], best["currency"], 1, best["total"]))
-        state.update((best["updated_at"], best["synced"], best["order_day"], best["currency"],
-                      best["counted"], best["total"]))
-    yield pd.DataFrame(out, columns=["order_day", "currency", "n_orders", "revenue"])
+# What is kept of an order version; versions are compared field by field.
+VERSION_FIELDS = ["updated_at", "synced", "order_day", "currency", "counted", "total_price"]
+# Every so many batches all current versions are written together, which bounds the files that a batch reads.
+WHOLE_EVERY = 100
 
 
 def shop_daily_revenue(
@@ -146,14 +108,14 @@ def shop_daily_revenue(
 ) -> DataFrame:
     """Daily revenue of current, live, uncancelled shop orders, kept up to date per batch.
 
-    The current version of every order lives in the stream's state store (RocksDB
-    or HDFS-backed, partitioned by order id), and each batch emits only the revenue
-    changes of orders whose current version changed: the old version's contribution
-    is withdrawn and the new one's added, so no version is counted twice and late,
-    older versions contribute nothing. The per-day result is small (days x
-    currencies) and is rewritten as a new version per batch.
+    Each batch writes only the orders whose current version it changed, with the version
+    before. Their revenue is withdrawn for the old version and added for the new one, so no
+    version is counted twice and late, older versions contribute nothing. The per-day
+    result is small (days x currencies) and is rewritten as a new version per batch.
+    A batch reads only what earlier batches wrote, so repeating it gives the same rows.
     """
     daily = VersionedTable(spark, f"{work_root}/daily_revenue")
+    orders = VersionedTable(spark, f"{work_root}/order_versions")
     versions = read_stream(spark, source, max_files_per_trigger).select(
         "id",
         "updated_at",
@@ -163,16 +125,30 @@ def shop_daily_revenue(
         (is_live() & F.col("cancelled_at").isNull()).alias("counted"),
         F.col("total_price").cast("decimal(18,2)").alias("total_price"),
     )
-    deltas = versions.groupBy("id").applyInPandasWithState(
-        _revenue_deltas, DAILY_SCHEMA.replace("decimal(28,2)", "decimal(18,2)"), ORDER_STATE_SCHEMA,
-        "append", "NoTimeout",
-    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if daily.is_committed(batch_id):
             return
+        whole = batch_id % WHOLE_EVERY == 0
         prev = daily.read(daily.latest(before=batch_id))
-        rows = batch.select("order_day", "currency", "n_orders", F.col("revenue").cast("decimal(28,2)"))
+        found = batch.select("id", F.struct(*VERSION_FIELDS).alias("version"), F.lit(True).alias("fresh"))
+        known = orders.read_between((batch_id - 1) // WHOLE_EVERY * WHOLE_EVERY, batch_id)
+        if known is not None:
+            if not whole:
+                ids = batch.select(F.col("id").alias("_id"))
+                known = known.join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+            found = found.unionByName(known.select("id", "version", F.lit(False).alias("fresh")))
+        elif prev is not None:
+            raise RuntimeError(f"{orders.root} lacks the orders counted so far; start again with new folders")
+        changed = found.groupBy("id").agg(
+            F.max("version").alias("version"),
+            F.max(F.when(~F.col("fresh"), F.col("version"))).alias("previous"),
+        )
+        if not whole:
+            changed = changed.where(~F.col("version").eqNullSafe(F.col("previous")))
+        orders.commit(changed, batch_id)
+        changed = orders.read(batch_id)
+        rows = _revenue(changed, "version", 1).unionByName(_revenue(changed, "previous", -1))
         if prev is not None:
             rows = rows.unionByName(prev)
         nxt = (
@@ -183,10 +159,20 @@ def shop_daily_revenue(
         )
         daily.commit(nxt, batch_id)
 
-    run_available(deltas.writeStream.outputMode("append").foreachBatch(apply), checkpoint)
+    run_available(versions.writeStream.outputMode("append").foreachBatch(apply), checkpoint)
     return _or_empty(daily.read(), DAILY_SCHEMA, spark)
 
 
+def _revenue(orders: DataFrame, version: str, sign: int) -> DataFrame:
+    """What one version of each order adds to its day (``sign`` 1) or takes from it (-1)."""
+    return orders.where(f"{version}.counted").select(
+        f"{version}.order_day",
+        f"{version}.currency",
+        F.lit(sign).cast("bigint").alias("n_orders"),
+        (F.col(f"{version}.total_price") * sign).cast("decimal(28,2)").alias("revenue"),
+    )
+
+
 LANDING_COLUMNS = ["id", "sale_id", "product_id", "quantity", "line_total", "_fivetran_synced"]
 
 

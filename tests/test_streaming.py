@@ -78,6 +78,45 @@ def test_shop_daily_revenue_matches_batch_result(spark, scratch):
     assert norm(got) == norm(exp)
 
 
+def test_shop_daily_revenue_versions_across_whole_writes(spark, scratch, monkeypatch):
+    import os
+    monkeypatch.setattr(changelog, "WHOLE_EVERY", 2)
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    run = lambda: {(r.order_day.day, r.currency): (r.n_orders, float(r.revenue)) for r in changelog.shop_daily_revenue(
+        spark, src, f"{scratch}/state", f"{scratch}/ck", max_files_per_trigger=1).collect()}
+    found = []
+    for n, rows in enumerate([*BATCHES, [_order(2, 5, "25.00")], [_order(1, 2, "99.00"), _order(4, 3, "41.00")]]):
+        pq.write_table(pa.Table.from_pylist(rows, ORDER_SCHEMA), f"{src}/part-{n:03d}.parquet")
+        found.append(run())
+    assert found == [
+        {(2, "ZAR"): (1, 10.0), (3, "ZAR"): (1, 20.0)},
+        {(2, "ZAR"): (1, 15.0), (3, "ZAR"): (1, 20.0), (4, "ZAR"): (1, 30.0)},
+        {(2, "ZAR"): (1, 15.0), (3, "ZAR"): (1, 20.0)},
+        {(2, "ZAR"): (1, 15.0), (3, "ZAR"): (1, 20.0)},
+        {(2, "ZAR"): (1, 15.0), (3, "ZAR"): (1, 25.0)},
+        {(2, "ZAR"): (1, 15.0), (3, "ZAR"): (1, 25.0), (5, "ZAR"): (1, 41.0)},
+    ]
+
+
+def test_shop_daily_revenue_takes_little_longer_for_many_orders(spark, scratch):
+    import os
+    import time
+
+    def seconds(name, n):
+        src = f"{scratch}/{name}"
+        os.makedirs(src)
+        table = pa.Table.from_pylist([_order(i % 300, 1, "10.00") for i in range(n)], ORDER_SCHEMA)
+        pq.write_table(table.set_column(0, "id", pa.array(range(n), pa.int64())), f"{src}/part-000.parquet")
+        start = time.monotonic()
+        got = changelog.shop_daily_revenue(spark, src, f"{src}-state", f"{src}-ck")
+        assert got.agg(F.sum("n_orders")).first()[0] == n
+        return time.monotonic() - start
+
+    few = min(seconds("few", 300), seconds("few-again", 300))  # the first run also starts the session
+    assert seconds("many", 60_000) < 5 * few
+
+
 def test_sale_line_landing_drops_redelivered_lines(spark, scratch):
     import os
     from decimal import Decimal
